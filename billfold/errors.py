@@ -34,3 +34,11 @@ class UnusableListError(InputError):
     def __init__(self, publisher: str, lists: Iterable[str]):
         self.lists = tuple(lists)
         super().__init__(f"no usable row for {publisher} in: {', '.join(self.lists)}")
+
+
+class CloseFailedError(RuntimeError):
+    """Some publishers' reports failed. The others are published, and a rerun skips them."""
+
+    def __init__(self, failures: Mapping[str, BaseException]):
+        self.failures = dict(failures)
+        super().__init__("; ".join(f"{name}: {error}" for name, error in failures.items()))

@@ -17,7 +17,6 @@ from billfold.functions.keys import (
     lower_key,
     market_job_key,
     market_name,
-    numbered_job_key,
     order_key,
     text_key,
 )
@@ -62,7 +61,6 @@ __all__ = [
     "month_start",
     "months_apart",
     "move_to_year",
-    "numbered_job_key",
     "order_key",
     "parse_day",
     "parse_money",

@@ -6,46 +6,44 @@ is read on its own, so one column may mix the forms.
 """
 
 import datetime
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from billfold.functions.base import ColumnOrName, column_function, to_column
-from billfold.functions.text import replace_text, strip
+from billfold.functions.text import PADDING, replace_text
 
 _YEAR = r"(?!0000)\d{4}"
+_DAY = rf"\d\d?/\d\d?/(?:{_YEAR}|\d\d)|{_YEAR}-\d\d-\d\d"
 _CLOCK = r"(?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d)?"
-_TIME = rf"\A(?:\d\d?/\d\d?/(?:{_YEAR}|\d\d)|{_YEAR}-\d\d-\d\d)(?: {_CLOCK})?\z"
+_PLAIN_TIME = rf"\A(?:{_DAY})(?: {_CLOCK})?\z"
+_PADDED_TIME = rf"\A{PADDING}({_DAY})(?: {_CLOCK})?{PADDING}\z"
+_DAY_FORMATS = "[yyyy-MM-dd][M/d/yyyy][M/d/yy]"
 
 
 def _iso_day(text: Column) -> Column:
+    """Rearrange an unpadded cell for a cast, which is much faster than a date formatter."""
     day = F.substring_index(text, " ", 1)
     year = F.lpad(F.substring_index(day, "/", -1), 4, "20")
     month_and_day = replace_text(F.substring_index(text, "/", 2), "/", "-")
     return F.when(text.contains("/"), F.concat_ws("-", year, month_and_day)).otherwise(day)
 
 
-def _iso_time(text: Column) -> Column:
-    return F.concat_ws(" ", _iso_day(text), F.split_part(text, F.lit(" "), F.lit(2)))
-
-
-def _rewritten(text: Column, to_iso: Callable[[Column], Column]) -> Column:
-    """ISO text for a well-formed cell. Only the few cells that fail as written are stripped."""
-    stripped = strip(text)
-    return F.when(text.rlike(_TIME), to_iso(text)).when(stripped.rlike(_TIME), to_iso(stripped))
+@column_function
+def parse_day(text: Column) -> Column:
+    """The cell as a date; a time of day is dropped."""
+    padded = F.try_to_timestamp(F.regexp_extract(text, _PADDED_TIME, 1), F.lit(_DAY_FORMATS))
+    plain = F.when(text.rlike(_PLAIN_TIME), _iso_day(text).try_cast("date"))
+    return plain.when(text.rlike(_PADDED_TIME), padded.cast("date"))
 
 
 @column_function
 def parse_time(text: Column) -> Column:
     """The cell as a timestamp without zone."""
-    return _rewritten(text, _iso_time).try_cast("timestamp_ntz")
-
-
-@column_function
-def parse_day(text: Column) -> Column:
-    """The cell as a date; a time of day is dropped."""
-    return _rewritten(text, _iso_day).try_cast("date")
+    clock = F.substring_index(F.concat(F.regexp_extract(text, _CLOCK, 0), F.lit(":00")), ":", 3)
+    since_midnight = F.when(text.contains(":"), clock.try_cast("interval hour to second"))
+    midnight = parse_day(text).cast("timestamp_ntz")
+    return midnight + since_midnight.otherwise(F.expr("INTERVAL '0:00:00' HOUR TO SECOND"))
 
 
 @column_function

@@ -8,7 +8,7 @@ Each list has its own key, and they differ in what they forgive::
     "01,200"      01,200        01,200        01,200      1200
     " "           (empty)       null          null        (empty)
 
-A null key matches nothing.
+A null key matches nothing. Tidy ASCII cells, the great majority, take a shortcut.
 """
 
 from pyspark.sql import Column
@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from billfold.functions.base import ColumnOrName, column_function, to_column
 from billfold.functions.numbers import parse_whole
-from billfold.functions.text import casefold, replace_text, strip
+from billfold.functions.text import CONTENT, casefold, is_ascii, is_tidy, replace_text, strip
 
 # What a market list says for a publication that belongs to no market.
 NO_MARKET = ("", "nan", "None")
 # Stands for the number of a job that has none, so that its revenue is still reported.
 NO_JOB_NUMBER = "<NA>"
 
+_CONTENT_BEFORE_POINT_ZERO = r"(?Us)\A\s*+(?!\.0++\s*+\z)(.+?)(?:\.0++)?(?<!\s)\s*+\z"
+
 
 @column_function
 def lower_key(text: Column) -> Column:
@@ -30,16 +32,22 @@ def lower_key(text: Column) -> Column:
     return F.lower(strip(text))
 
 
+def _folded_part(text: Column, pattern: str, group: int, is_whole_text: Column) -> Column:
+    """What ``pattern`` finds, case-folded. ``is_whole_text`` says cheaply that it finds all."""
+    shortcut = F.when(is_whole_text & is_ascii(text), F.lower(text))
+    return shortcut.when(text.rlike(pattern), casefold(F.regexp_extract(text, pattern, group)))
+
+
 @column_function
 def text_key(text: Column) -> Column:
     """Stripped and case-folded; null if empty."""
-    return F.nullif(casefold(strip(text)), F.lit(""))
+    return _folded_part(text, CONTENT, 0, is_tidy(text))
 
 
 @column_function
 def id_key(text: Column) -> Column:
     """The text key without the ``.0`` that spreadsheets append. Leading zeros count."""
-    return F.nullif(F.regexp_replace(casefold(strip(text)), r"\.0+\z", ""), F.lit(""))
+    return _folded_part(text, _CONTENT_BEFORE_POINT_ZERO, 1, is_tidy(text) & ~text.contains(".0"))
 
 
 @column_function
@@ -48,8 +56,9 @@ def order_key(text: Column) -> Column:
 
     Blank cells share the empty key.
     """
-    bare = replace_text(strip(text), ",", "")
-    general = F.coalesce(parse_whole(bare).cast("string"), casefold(bare), F.lit(""))
+    bare = replace_text(F.regexp_extract(text, CONTENT, 0), ",", "")
+    digits = parse_whole(replace_text(text, ",", "")).cast("string")
+    general = F.coalesce(digits, casefold(bare), F.lit(""))
     return F.when(text.rlike(r"\A[1-9]\d*\z"), text).otherwise(general)
 
 
@@ -66,12 +75,6 @@ def job_digits(number: Column) -> Column:
     return F.coalesce(number.cast("string"), F.lit(NO_JOB_NUMBER))
 
 
-@column_function
-def numbered_job_key(text: Column) -> Column:
-    """The text key of a job number. The stand-in for a missing number matches nothing."""
-    return F.nullif(text_key(text), F.lit(NO_JOB_NUMBER.casefold()))
-
-
 def market_job_key(market: ColumnOrName, digits: ColumnOrName) -> Column:
     """The market, if any, followed directly by the job's digits: markets reuse job numbers."""
     return F.concat_ws("", to_column(market), to_column(digits))

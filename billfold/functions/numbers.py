@@ -5,35 +5,37 @@ Anything else (``1,200``, ``$5``, ``(5)``, ``12d``, ``NaN``) is junk and reads a
 casts accept more than that, so a pattern guards each of them.
 
 Nearly all cells are written plainly. Each reader tries that form first, which is several times
-cheaper than stripping the cell and parsing it as a wide decimal.
+cheaper than extracting the number and parsing it as a wide decimal.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from billfold.functions.base import column_function
-from billfold.functions.text import strip
+from billfold.functions.text import PADDING
 
 MONEY = "decimal(18,4)"
 MONEY_TOTAL = "decimal(28,4)"
 NUMBER_LIMIT = 10**13
 
-_NUMBER = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?0*\d{1,3})?\z"
+_NUMBER = rf"\A{PADDING}([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?0*\d{{1,3}})?){PADDING}\z"
+# The digits of such a cell. A zero loses its exponent, or Spark would find 0e50 too large.
+_NUMERAL = r"[+-]?(?:[0.]++(?!\d)|[\d.]++(?:[eE][+-]?\d+)?)"
 _PLAIN_NUMBER = r"\A-?\d{1,13}+(?:\.\d+)?\z"
 _PLAIN_WHOLE = r"\A\d{1,13}+\z"
 
 
 def _exact(text: Column) -> Column:
-    """Any form of number as a decimal whose 13 integer digits enforce the size limit."""
-    stripped = strip(text)
-    return F.when(stripped.rlike(_NUMBER), stripped.try_cast("decimal(38,25)"))
+    """A cell that matches ``_NUMBER`` as a decimal, whose 13 integer digits limit its size."""
+    return F.regexp_extract(text, _NUMERAL, 0).try_cast("decimal(38,25)")
 
 
 @column_function
 def parse_number(text: Column) -> Column:
     """The cell as a double."""
     plain = F.when(text.rlike(_PLAIN_NUMBER), text.cast("double"))
-    return plain.when(_exact(text).isNotNull(), strip(text).cast("double"))
+    is_number = text.rlike(_NUMBER) & _exact(text).isNotNull()
+    return plain.when(is_number, F.regexp_extract(text, _NUMERAL, 0).cast("double"))
 
 
 @column_function
@@ -41,10 +43,11 @@ def parse_whole(text: Column) -> Column:
     """The cell as a bigint. ``12.0``, ``012`` and ``1.2e1`` give 12; a fraction is junk."""
     exact = _exact(text)
     plain = F.when(text.rlike(_PLAIN_WHOLE), text.cast("bigint"))
-    return plain.when(exact == F.floor(exact), exact.cast("bigint"))
+    return plain.when(text.rlike(_NUMBER) & (exact % 1 == 0), exact.cast("bigint"))
 
 
 @column_function
 def parse_money(text: Column) -> Column:
     """The cell as an exact amount, rounded half away from zero to four places."""
-    return F.when(text.rlike(_PLAIN_NUMBER), text.cast(MONEY)).otherwise(_exact(text).cast(MONEY))
+    plain = F.when(text.rlike(_PLAIN_NUMBER), text.cast(MONEY))
+    return plain.when(text.rlike(_NUMBER), _exact(text).cast(MONEY))

@@ -5,20 +5,10 @@ from pyspark.sql import functions as F
 
 from billfold.functions.base import ColumnOrName, column_function
 
-# The code points with the Unicode property White_Space. Spark's own trim removes only U+0020.
-_WHITE_SPACE_RANGES = (
-    (0x0009, 0x000D),
-    (0x0020, 0x0020),
-    (0x0085, 0x0085),
-    (0x00A0, 0x00A0),
-    (0x1680, 0x1680),
-    (0x2000, 0x200A),
-    (0x2028, 0x2029),
-    (0x202F, 0x202F),
-    (0x205F, 0x205F),
-    (0x3000, 0x3000),
-)
-WHITE_SPACE = "".join(chr(c) for low, high in _WHITE_SPACE_RANGES for c in range(low, high + 1))
+# Any amount of Unicode white space, as a pattern. Spark's own trim removes only U+0020.
+PADDING = r"\p{IsWhiteSpace}*+"
+# What lies between a text's leading and trailing white space. Blank text has no match.
+CONTENT = r"(?Us)\S(?:.*\S)?"
 
 # Words that spreadsheet tools write into a cell that has no value.
 NULL_WORDS = ("NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN", "nan", "None")
@@ -32,22 +22,37 @@ def replace_text(text: Column, old: str, new: str) -> Column:
     return F.replace(text, F.lit(old), F.lit(new))
 
 
+def _starts_visibly(text: Column) -> Column:
+    return text.between("!", "~")
+
+
 @column_function
-def strip(text: Column) -> Column:
-    """The text without leading and trailing white space, tabs and no-break spaces included."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def is_tidy(text: Column) -> Column:
+    """A cheap test that there is nothing to strip: both ends are visible ASCII characters."""
+    return _starts_visibly(text) & F.substring(text.cast("binary"), -1, 1).between(b"!", b"~")
 
 
 @column_function
-def stripped_or_null(text: Column) -> Column:
-    """The stripped text, or null if nothing is left."""
-    return F.nullif(strip(text), F.lit(""))
+def is_ascii(text: Column) -> Column:
+    return F.octet_length(text) == F.length(text)
+
+
+@column_function
+def strip(text: Column) -> Column:
+    """The text without leading and trailing white space, tabs and no-break spaces included."""
+    return F.when(is_tidy(text), text).otherwise(F.regexp_extract(text, CONTENT, 0))
 
 
 @column_function
 def is_blank(text: Column) -> Column:
     """Whether the cell is null or holds only white space. Never null itself."""
-    return text.isNull() | (strip(text) == "")
+    return text.isNull() | (~_starts_visibly(text) & ~text.rlike(CONTENT))
+
+
+@column_function
+def stripped_or_null(text: Column) -> Column:
+    """The stripped text, or null if nothing is left."""
+    return F.when(~is_blank(text), strip(text))
 
 
 @column_function

@@ -60,7 +60,7 @@ _PARSERS = {
     Kind.DAY: parse_day,
     Kind.TIME: parse_time,
 }
-_TEMPORAL_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
+TEMPORAL_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 def _stored_type(rows: DataFrame, name: str) -> T.DataType:
@@ -92,7 +92,7 @@ def read_as(rows: DataFrame, name: str, kind: Kind) -> Column:
         if kind is Kind.WHOLE and isinstance(stored, T.FractionalType):
             valid &= value % 1 == 0
         return F.when(valid, value.try_cast(kind.value))
-    if kind.is_temporal and isinstance(stored, _TEMPORAL_TYPES):
+    if kind.is_temporal and isinstance(stored, TEMPORAL_TYPES):
         return value.cast(kind.value)
     return kind.parse(text_of(rows, name))
 
@@ -103,18 +103,15 @@ def coerce_lenient(rows: DataFrame, kinds: Mapping[str, Kind]) -> DataFrame:
     return rows.withColumns({name: read_as(rows, name, kind) for name, kind in kinds.items()})
 
 
-def coerce_noting_junk(rows: DataFrame, kinds: Mapping[str, Kind], junk: str) -> DataFrame:
-    """``coerce_lenient``, adding the array ``junk`` of lost cells' ``column_name`` and ``raw_text``."""
+def coerce_keeping_junk(rows: DataFrame, kinds: Mapping[str, Kind], junk: str) -> DataFrame:
+    """``coerce_lenient``, adding the struct ``junk`` with the raw text of the cells it lost."""
     raw = {f"_raw_{name}": to_column(text_of(rows, name)) for name in kinds}
     losses = [
-        F.when(
-            col(name).isNull() & ~is_blank(text),
-            F.struct(F.lit(name).alias("column_name"), col(text).alias("raw_text")),
-        )
+        F.when(col(name).isNull() & ~is_blank(text), col(text)).alias(name)
         for name, text in zip(kinds, raw)
     ]
     typed = coerce_lenient(rows.withColumns(raw), kinds)
-    return typed.withColumn(junk, F.array_compact(F.array(*losses))).drop(*raw)
+    return typed.withColumn(junk, F.struct(*losses)).drop(*raw)
 
 
 def coerce_strict(rows: DataFrame, kinds: Mapping[str, Kind]) -> DataFrame:

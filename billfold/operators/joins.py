@@ -12,34 +12,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billfold.functions import col
+from billfold.operators.sizing import fits_broadcast
 from billfold.storage.scratch import materialize
 
-BROADCAST_LIMIT = "spark.billfold.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
-
 KEY = "_key"
 
 _SALT = "_salt"
 _SLOTS_PER_PARTITION = 32
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate: the stored size of a table, and a pessimistic one for a query."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether the lookup is within the session's broadcast limit."""
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
-    return estimated_bytes(lookup) <= limit
-
-
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Equi-join ``rows``, whose keys may be skewed, to a lookup with few rows per key.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. For ``left``, the lookup must
+    have one row per key, so that the join adds no rows.
     """
     if not fits_broadcast(lookup):
         # The estimate ignores filters and grouping. Storing the lookup reveals its true size.
@@ -66,16 +54,13 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     slot = F.pmod(F.xxhash64(*map(col, on)), F.lit(partitions * _SLOTS_PER_PARTITION))
     slot_rows = dict(rows.groupBy(slot).count().collect())
     fair_share = sum(slot_rows.values()) / partitions
-    crowded = {
-        number: math.ceil(count / fair_share)
-        for number, count in slot_rows.items()
-        if count > fair_share
-    }
-    if not crowded:
-        return rows.join(lookup, list(on), how)
-
+    crowded = {at: math.ceil(size / fair_share) for at, size in slot_rows.items() if size > fair_share}
     salts_by_slot = F.map_from_arrays(F.lit(list(crowded)), F.lit(list(crowded.values())))
-    salts = F.coalesce(F.try_element_at(salts_by_slot, slot.cast("int")), F.lit(1))
+    salts = F.coalesce(F.try_element_at(salts_by_slot.cast("map<bigint, int>"), slot), F.lit(1))
+
     salted_rows = rows.withColumn(_SALT, F.pmod(F.spark_partition_id(), salts))
     copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    if how == "left":
+        # Knowing that keys are unique, Spark leaves this join out of the next join's count.
+        copies = copies.dropDuplicates([*on, _SALT])
     return salted_rows.join(copies, [*on, _SALT], how).drop(_SALT)

@@ -8,8 +8,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from billfold.functions import SEQ, ColumnOrName, col, mentions, to_column
+from billfold.functions import SEQ, ColumnOrName, col, id_key, mentions, text_key, to_column
 from billfold.operators.coercion import Kind, coerce_lenient, text_of
 from billfold.operators.joins import KEY
 
@@ -35,7 +36,10 @@ def validly_dated(entries: DataFrame, column: str, kind: Kind = Kind.TIME) -> Da
 
 def key_of(rows: DataFrame, column: str, normalise: KeyFunction) -> Column:
     """The key that ``normalise`` makes of a column of any type."""
-    return normalise(text_of(rows, column))
+    text = text_of(rows, column)
+    if normalise in (text_key, id_key) and isinstance(rows.schema[column].dataType, T.IntegralType):
+        return text  # Digits are their own key.
+    return normalise(text)
 
 
 def first_entry(value: ColumnOrName) -> Column:

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from billfold.functions import NULL_WORDS, SEQ, col, is_blank, lower_key, parse_number
-from billfold.operators.coercion import Kind
+from billfold.functions import NULL_WORDS, SEQ, col, is_blank, lower_key, parse_number, quoted
+from billfold.functions.base import column_function
+from billfold.operators.coercion import TEMPORAL_TYPES, Kind
 from billfold.operators.columns import small_table
 
 
@@ -19,17 +20,7 @@ class _Form(enum.IntEnum):
     INTEGER = 1
     DECIMAL = 2
     BOOLEAN = 4
-    TIME = 8
-    TEXT = 16
-
-
-_FORM_OF_TYPE = (
-    (T.IntegralType, _Form.INTEGER),
-    (T.FractionalType, _Form.DECIMAL),
-    (T.BooleanType, _Form.BOOLEAN),
-    ((T.DateType, T.TimestampType, T.TimestampNTZType), _Form.TIME),
-    (T.DataType, _Form.TEXT),
-)
+    TEXT = 8
 
 
 def profile(rows: DataFrame) -> DataFrame:
@@ -40,10 +31,10 @@ def profile(rows: DataFrame) -> DataFrame:
     gaps are ``float``. Dates written as text are ``str``, and so is a column with one junk cell.
     """
     fields = rows.schema.fields
-    cells = rows.select(F.posexplode(F.array(*map(_cell, fields))).alias("place", "cell"))
-    form = F.coalesce(F.col("cell.form"), _form_of_text(F.col("cell.text")))
+    texts = ", ".join(map(_as_text, fields))
+    cells = rows.selectExpr(f"posexplode(array({texts})) AS (place, cell)")
     counts = (
-        cells.select((col("place") + 1).alias("ordinal"), form.alias("form"))
+        cells.select((col("place") + 1).alias("ordinal"), _form("cell").alias("form"))
         .groupBy("ordinal")
         .agg(
             F.count("*").alias("row_count"),
@@ -52,14 +43,17 @@ def profile(rows: DataFrame) -> DataFrame:
         )
     )
     columns = small_table(
-        rows.sparkSession, ordinal=range(1, len(fields) + 1), column_name=rows.columns
+        rows.sparkSession,
+        ordinal=range(1, len(fields) + 1),
+        column_name=rows.columns,
+        is_temporal=[isinstance(field.dataType, TEMPORAL_TYPES) for field in fields],
     )
     forms, complete = col("forms"), col("missing_count") == 0
     inferred = (
         F.when(complete & (forms == _Form.INTEGER.value), "int")
         .when(forms <= int(_Form.INTEGER | _Form.DECIMAL), "float")
         .when(complete & (forms == _Form.BOOLEAN.value), "bool")
-        .when(forms == _Form.TIME.value, "datetime")
+        .when(col("is_temporal"), "datetime")
         .otherwise("str")
     )
     return (
@@ -104,31 +98,25 @@ def type_violations(rows: DataFrame, kinds: Mapping[str, Kind], groups: Sequence
     )
 
 
-def _cell(field: T.StructField) -> Column:
-    """A text cell's ``text``, or the ``form`` that a typed cell has by its type."""
-    value, text, form = col(field.name), F.lit(None), F.lit(None)
-    if isinstance(field.dataType, T.StringType):
-        text = value
-    else:
-        present = value.isNotNull()
-        if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
-            present &= ~F.isnan(value)
-        by_type = next(form for types, form in _FORM_OF_TYPE if isinstance(field.dataType, types))
-        form = F.when(present, by_type.value)
-    return F.struct(text, form).cast("struct<text: string, form: int>")
+def _as_text(field: T.StructField) -> str:
+    """SQL for a cell as text. All numbers of one type have one form, so a stand-in does."""
+    value = quoted(field.name)
+    if isinstance(field.dataType, T.NumericType):
+        stand_in = "0" if isinstance(field.dataType, T.IntegralType) else "0.0"
+        return f"if({value} IS NULL OR isnan({value}), NULL, '{stand_in}')"
+    return f"CAST({value} AS string)"
 
 
-def _form_of_text(text: Column) -> Column:
-    """The first three tests settle nearly all cells without stripping or parsing them."""
+@column_function
+def _form(text: Column) -> Column:
+    """Words and plain numbers, nearly all cells, are settled without stripping or parsing them."""
+    is_word = text.between("A", "~")
+    number = F.when(text.rlike("[.eE]"), _Form.DECIMAL.value).otherwise(_Form.INTEGER.value)
+    may_be_boolean = ~is_word | F.substring(text, 1, 1).isin(*"tTfF")
     return (
-        F.when(text.isNull() | text.isin(*NULL_WORDS), _Form.MISSING.value)
-        .when(text.rlike(r"\A(?i:(?!true|false)[a-z])"), _Form.TEXT.value)
-        .when(text.rlike(r"\A\d{1,13}\z"), _Form.INTEGER.value)
-        .when(
-            parse_number(text).isNotNull(),
-            F.when(text.rlike("[.eE]"), _Form.DECIMAL.value).otherwise(_Form.INTEGER.value),
-        )
-        .when(is_blank(text), _Form.MISSING.value)
-        .when(lower_key(text).isin("true", "false"), _Form.BOOLEAN.value)
+        F.when(is_blank(text) | text.isin(*NULL_WORDS), _Form.MISSING.value)
+        .when(~is_word & text.rlike(r"\A\d{1,13}+\z"), _Form.INTEGER.value)
+        .when(~is_word & parse_number(text).isNotNull(), number)
+        .when(may_be_boolean & lower_key(text).isin("true", "false"), _Form.BOOLEAN.value)
         .otherwise(_Form.TEXT.value)
     )

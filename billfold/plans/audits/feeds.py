@@ -12,15 +12,18 @@ from billfold.operators.ranking import number_rows
 from billfold.operators.review import fingerprint
 from billfold.publishers import PUBLISHERS, Publisher
 from billfold.sources.inputs import Inputs
-from billfold.sources.schemas import EXPORT_DATE, LINE_FEED, ORDER_FEED
+from billfold.sources.schemas import EXPORT_DATE, LINE_FEED, ORDER_FEED, Table
 
 
 def profile_columns(spark: SparkSession, input_dir: str) -> DataFrame:
     """Profile every column of the four feeds and propose its type, as for a new export."""
     inputs = Inputs(spark, input_dir)
-    feeds = [publisher.feed for publisher in PUBLISHERS.values()]
-    profiles = {feed.name: profile(inputs.raw(feed).select(*feed.columns)) for feed in feeds}
-    return stack(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in profiles.items())
+
+    def profile_feed(feed: Table) -> DataFrame:
+        columns = profile(inputs.raw(feed).select(*feed.columns))
+        return columns.select(F.lit(feed.name).alias("table_name"), "*")
+
+    return stack(profile_feed(publisher.feed) for publisher in PUBLISHERS.values())
 
 
 def declared_type_violations(spark: SparkSession, input_dir: str) -> DataFrame:

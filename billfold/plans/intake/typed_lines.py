@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billfold.functions import SEQ, col
-from billfold.operators.coercion import coerce_noting_junk
+from billfold.operators.coercion import coerce_keeping_junk
 from billfold.sources.inputs import Inputs
 from billfold.sources.schemas import JOB_FEED
 from billfold.storage.publish import output_folder, publish_table
@@ -19,10 +19,11 @@ def typed_job_lines(
     ``junk_cells`` with the raw text of each.
     """
     feed = Inputs(spark, input_dir).raw(JOB_FEED).select(SEQ, *JOB_FEED.columns)
-    typed = coerce_noting_junk(feed, JOB_FEED.kinds, "junk")
+    typed = coerce_keeping_junk(feed, JOB_FEED.kinds, "junk")
     folder = output_folder(spark, output_dir)
 
-    cells = typed.select(SEQ, F.explode_outer("junk").alias("cell")).where(col("cell").isNotNull())
-    publish_table(cells.select(SEQ, "cell.*"), f"{folder}/junk_cells")
-    names = F.nullif(F.concat_ws(",", "junk.column_name"), F.lit(""))
+    cells = typed.select(SEQ, "junk.*").unpivot(SEQ, None, "column_name", "raw_text")
+    publish_table(cells.where(col("raw_text").isNotNull()), f"{folder}/junk_cells")
+    lost = [F.when(col("junk")[name].isNotNull(), name) for name in JOB_FEED.kinds]
+    names = F.nullif(F.concat_ws(",", *lost), F.lit(""))
     return publish_table(typed.withColumn("junk_columns", names).drop("junk"), f"{folder}/lines")

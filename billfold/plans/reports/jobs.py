@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billfold.functions import SEQ, col, numbered_job_key
+from billfold.functions import SEQ, col
 from billfold.operators import programmes, reps
 from billfold.operators.columns import apply_layout
 from billfold.operators.revenue_dates import date_by_calendar
@@ -73,30 +73,32 @@ def flag_strategic_jobs(jobs: DataFrame, lists: Lists) -> DataFrame:
         jobs, lists.strategic_accounts, ALDER.match_keys, ALDER.ad_date, flag
     )
     vetoed = programmes.veto_flag(by_account, flag, "ad_type", "legal")
-    return programmes.force_listed_orders(
-        vetoed, lists.strategic_orders, "job_number_plus", flag, normalise=numbered_job_key
-    )
+    return programmes.force_listed_orders(_numbered(vetoed), lists.strategic_orders, "job_no", flag)
 
 
 def flag_returning_jobs(jobs: DataFrame, lists: Lists) -> DataFrame:
     """Flag jobs that first ran within their listed welcome-back term."""
-    flag = ALDER.welcome_back_flag
     return programmes.flag_welcome_back(
-        jobs, lists.welcome_back, "job_number_plus", ALDER.ad_date, flag, normalise=numbered_job_key
+        _numbered(jobs), lists.welcome_back, "job_no", ALDER.ad_date, ALDER.welcome_back_flag
     )
 
 
+def _numbered(jobs: DataFrame) -> DataFrame:
+    """Add ``job_no``, the bare number that order lists refer to; null for jobs without one."""
+    return jobs.withColumn("job_no", col("job_number_plus").try_cast("bigint"))
+
+
 def attribute_jobs(
     jobs: DataFrame, lists: Lists, as_of: datetime.date, within: Sequence[str] = ()
 ) -> DataFrame:
     """Apply all of Alder's lists to rolled-up jobs, keeping the evidence for each decision."""
-    return (
-        materialize(jobs, "jobs")
-        .transform(reps.attribute_reps, lists.roster, lists.job_agents, ALDER_REPS, within)
-        .transform(flag_strategic_jobs, lists)
+    flagged = (
+        jobs.transform(flag_strategic_jobs, lists)
         .transform(flag_returning_jobs, lists)
         .transform(date_by_calendar, lists.calendar, "period_no", as_of)
     )
+    stored = materialize(flagged, "jobs")
+    return reps.attribute_reps(stored, lists.roster, lists.job_agents, ALDER_REPS, within)
 
 
 def attributed_jobs(inputs: Inputs, as_of: datetime.date = CLOSE_DATE) -> DataFrame:

@@ -186,8 +186,11 @@ def _header_and_records(
 
 
 def read_header(file_name: str, content: bytes, sheet: str | int) -> list[str]:
-    """The stripped cells of a sheet's first row."""
-    return _header_and_records(file_name, content, sheet)[0]
+    """The stripped cells of a sheet's first row; none if the file is unusable."""
+    try:
+        return _header_and_records(file_name, content, sheet)[0]
+    except (Rejection, *_DAMAGE):
+        return []
 
 
 def data_rows(file_name: str, content: bytes, spec: SheetSpec) -> Iterator[Record]:

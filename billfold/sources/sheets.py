@@ -3,6 +3,7 @@
 import functools
 from collections.abc import Callable, Mapping
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import types as T
 from billfold.errors import InputError, MissingInputError
 from billfold.functions import NULL_WORDS, SEQ, col
 from billfold.sources import decoding
-from billfold.sources.decoding import SheetSpec
+from billfold.sources.decoding import SheetSpec, read_header
 from billfold.sources.file_order import number_in_file_order
 from billfold.sources.schemas import Table
 from billfold.storage.scratch import materialize
@@ -71,7 +72,11 @@ def read_workbooks(
         raise MissingInputError(f"no workbook at {path}")
     files = files.selectExpr("'' AS publisher", "path AS file_name", "content AS file_bytes")
 
-    header_of = F.udf(functools.partial(decoding.read_header, sheet=sheet), "array<string>")
+    @F.arrow_udf("array<string>")
+    def header_of(names: pa.Array, contents: pa.Array) -> pa.Array:
+        pairs = zip(names.to_pylist(), contents.to_pylist())
+        return pa.array([read_header(*pair, sheet) for pair in pairs], pa.list_(pa.string()))
+
     header = files.where(col("file_name") == first).select(header_of("file_name", "file_bytes"))
     headers = tuple(dict.fromkeys(filter(None, header.first()[0])))
     spec = SheetSpec(sheet, headers, frozenset(filter(holds_dates, headers)), frozenset(NULL_WORDS))
