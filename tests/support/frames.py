@@ -39,7 +39,7 @@ def query(input_dir: str | Path, statement: str) -> list[tuple]:
 
 def assert_matches_sql(table: DataFrame, input_dir: str | Path, statement: str) -> int:
     """The table has the statement's columns and rows. Returns their number."""
-    expected = connect(input_dir).execute(statement).to_arrow_table()
+    expected = connect(input_dir).sql(statement).to_arrow_table()
     assert table.columns == expected.column_names
     assert_rows(table, list(bag(expected).elements()))
     return expected.num_rows
