@@ -1,4 +1,4 @@
-"""Column references that are safe for any header, and the decorator of cell functions."""
+"""Naming columns safely whatever their header, and the decorator of the cell functions."""
 
 import functools
 from collections.abc import Callable

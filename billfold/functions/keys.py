@@ -23,6 +23,7 @@ NO_MARKET = ("", "nan", "None")
 # Stands for the number of a job that has none, so that its revenue is still reported.
 NO_JOB_NUMBER = "<NA>"
 
+# Stripped text less a final ".0", ".00" and so on. No match if that leaves nothing.
 _CONTENT_BEFORE_POINT_ZERO = r"(?Us)\A\s*+(?!\.0++\s*+\z)(.+?)(?:\.0++)?(?<!\s)\s*+\z"
 
 

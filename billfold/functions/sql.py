@@ -7,7 +7,8 @@ another engine. They share no code with the jobs, and the tests compare the two.
 _SPACE = r"[\s\x0b\x{85}\p{Z}]"
 _NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 _TIME = r"(\d{4}-\d\d-\d\d|\d\d?/\d\d?/(\d\d){1,2})( \d\d?(:\d\d){1,2})?"
-_TIME_FORMATS = [day + clock for day in ("%Y-%m-%d", "%m/%d/%Y") for clock in ("", " %H:%M", " %H:%M:%S")]
+_CLOCK_FORMATS = ("", " %H:%M", " %H:%M:%S")
+_TIME_FORMATS = [day + clock for day in ("%Y-%m-%d", "%m/%d/%Y") for clock in _CLOCK_FORMATS]
 
 
 def stripped(cell: str) -> str:

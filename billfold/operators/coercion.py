@@ -103,15 +103,14 @@ def coerce_lenient(rows: DataFrame, kinds: Mapping[str, Kind]) -> DataFrame:
     return rows.withColumns({name: read_as(rows, name, kind) for name, kind in kinds.items()})
 
 
-def coerce_keeping_junk(rows: DataFrame, kinds: Mapping[str, Kind], junk: str) -> DataFrame:
-    """``coerce_lenient``, adding the struct ``junk`` with the raw text of the cells it lost."""
-    raw = {f"_raw_{name}": to_column(text_of(rows, name)) for name in kinds}
-    losses = [
-        F.when(col(name).isNull() & ~is_blank(text), col(text)).alias(name)
+def coerce_keeping_junk(rows: DataFrame, kinds: Mapping[str, Kind], prefix: str) -> DataFrame:
+    """``coerce_lenient``, keeping the raw text of each lost cell in ``<prefix><column>``."""
+    raw = {prefix + name: to_column(text_of(rows, name)) for name in kinds}
+    losses = {
+        text: F.when(col(name).isNull() & ~is_blank(text), col(text))
         for name, text in zip(kinds, raw)
-    ]
-    typed = coerce_lenient(rows.withColumns(raw), kinds)
-    return typed.withColumn(junk, F.struct(*losses)).drop(*raw)
+    }
+    return coerce_lenient(rows.withColumns(raw), kinds).withColumns(losses)
 
 
 def coerce_strict(rows: DataFrame, kinds: Mapping[str, Kind]) -> DataFrame:

@@ -51,10 +51,12 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     every row to the same place again.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slot = F.pmod(F.xxhash64(*map(col, on)), F.lit(partitions * _SLOTS_PER_PARTITION))
-    slot_rows = dict(rows.groupBy(slot).count().collect())
-    fair_share = sum(slot_rows.values()) / partitions
-    crowded = {at: math.ceil(size / fair_share) for at, size in slot_rows.items() if size > fair_share}
+    # Equal keys of different types, such as int and bigint, must fall into the same slot.
+    keys = [col(name).try_cast(rows.schema[name].dataType) for name in on]
+    slot = F.pmod(F.xxhash64(*keys), F.lit(partitions * _SLOTS_PER_PARTITION))
+    sizes = dict(rows.groupBy(slot).count().collect())
+    fair_share = sum(sizes.values()) / partitions
+    crowded = {at: math.ceil(size / fair_share) for at, size in sizes.items() if size > fair_share}
     salts_by_slot = F.map_from_arrays(F.lit(list(crowded)), F.lit(list(crowded.values())))
     salts = F.coalesce(F.try_element_at(salts_by_slot.cast("map<bigint, int>"), slot), F.lit(1))
 

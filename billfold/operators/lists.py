@@ -37,8 +37,9 @@ def validly_dated(entries: DataFrame, column: str, kind: Kind = Kind.TIME) -> Da
 def key_of(rows: DataFrame, column: str, normalise: KeyFunction) -> Column:
     """The key that ``normalise`` makes of a column of any type."""
     text = text_of(rows, column)
-    if normalise in (text_key, id_key) and isinstance(rows.schema[column].dataType, T.IntegralType):
-        return text  # Digits are their own key.
+    if normalise in (text_key, id_key) and isinstance(rows.schema[column].dataType, T.NumericType):
+        # The text of a number has no padding and no trailing ".0".
+        return F.lower(text)
     return normalise(text)
 
 

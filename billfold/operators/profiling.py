@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from billfold.functions import NULL_WORDS, SEQ, col, is_blank, lower_key, parse_number, quoted
 from billfold.functions.base import column_function
 from billfold.operators.coercion import TEMPORAL_TYPES, Kind
-from billfold.operators.columns import small_table
+from billfold.operators.columns import small_table, stack
 
 
 class _Form(enum.IntEnum):
@@ -23,30 +23,32 @@ class _Form(enum.IntEnum):
     TEXT = 8
 
 
-def profile(rows: DataFrame) -> DataFrame:
-    """Per column: ``column_name``, ``ordinal``, ``row_count``, ``missing_count``, ``inferred_type``.
+def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Describe each column of the named tables, and propose its ``inferred_type``.
 
     The type is what a spreadsheet loader would need to be told: ``int``, ``float``, ``bool``,
-    ``datetime`` or ``str``. Only ``float`` and ``str`` can hold missing cells, so integers with
-    gaps are ``float``. Dates written as text are ``str``, and so is a column with one junk cell.
+    ``datetime`` or ``str``. ``int`` and ``bool`` cannot hold missing cells, so integers with gaps
+    are ``float``. Dates written as text are ``str``, and so is a column with one junk cell.
     """
-    fields = rows.schema.fields
-    texts = ", ".join(map(_as_text, fields))
-    cells = rows.selectExpr(f"posexplode(array({texts})) AS (place, cell)")
-    counts = (
-        cells.select((col("place") + 1).alias("ordinal"), _form("cell").alias("form"))
-        .groupBy("ordinal")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(col("form") == _Form.MISSING.value).alias("missing_count"),
-            F.bit_or("form").alias("forms"),
-        )
-    )
+    fields, cells = [], []
+    for name, rows in tables.items():
+        texts = ", ".join(map(_as_text, rows.schema))
+        exploded = rows.selectExpr(f"posexplode(array({texts})) AS (place, cell)")
+        cells.append(exploded.select(col("place") + len(fields), _form("cell")).toDF("id", "form"))
+        fields += [(name, ordinal, field) for ordinal, field in enumerate(rows.schema, 1)]
     columns = small_table(
-        rows.sparkSession,
-        ordinal=range(1, len(fields) + 1),
-        column_name=rows.columns,
-        is_temporal=[isinstance(field.dataType, TEMPORAL_TYPES) for field in fields],
+        cells[0].sparkSession,
+        id=range(len(fields)),
+        table_name=[name for name, _, _ in fields],
+        column_name=[field.name for _, _, field in fields],
+        ordinal=[ordinal for _, ordinal, _ in fields],
+        is_temporal=[isinstance(field.dataType, TEMPORAL_TYPES) for _, _, field in fields],
+    )
+    by_column = stack(cells).groupBy("id")
+    counts = by_column.agg(
+        F.count("*").alias("row_count"),
+        F.count_if(col("form") == _Form.MISSING.value).alias("missing_count"),
+        F.bit_or("form").alias("forms"),
     )
     forms, complete = col("forms"), col("missing_count") == 0
     inferred = (
@@ -56,16 +58,14 @@ def profile(rows: DataFrame) -> DataFrame:
         .when(col("is_temporal"), "datetime")
         .otherwise("str")
     )
-    return (
-        columns.join(counts, "ordinal", "left")
-        .fillna(0)
-        .select(
-            "column_name",
-            col("ordinal").cast("int"),
-            "row_count",
-            "missing_count",
-            inferred.alias("inferred_type"),
-        )
+    described = columns.join(counts, "id", "left").fillna(0)
+    return described.select(
+        "table_name",
+        "column_name",
+        col("ordinal").cast("int"),
+        "row_count",
+        "missing_count",
+        inferred.alias("inferred_type"),
     )
 
 

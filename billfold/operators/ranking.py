@@ -31,16 +31,23 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: str = SEQ) -> DataFra
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], place: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[ColumnOrName],
+    place: str,
+    weight: str | None = None,
 ) -> DataFrame:
     """Number all rows of each group from 1, without sorting a whole group in one task.
 
     The table is cut into even ranges of its sort order. Rows are numbered within their range
-    and then moved up by the number of their group's rows in earlier ranges.
+    and then moved up by the number of their group's rows in earlier ranges. With a ``weight``
+    column, a row takes that many places and gets the last of them.
     """
+    places = F.sum(col(weight) if weight else F.lit(1))
     key_columns, order = list(map(col, keys)), list(map(to_column, order_by))
     ranges = rows.repartitionByRange(*key_columns, *order)
-    part = F.struct(F.struct(*key_columns).alias("group"), F.spark_partition_id().alias("range"))
+    group = F.struct(*key_columns) if keys else F.lit(0)
+    part = F.struct(group.alias("group"), F.spark_partition_id().alias("range"))
     # Range boundaries come from a sample, so they are fixed by storing the rows.
     parts = materialize(ranges.withColumn("_part", part), "ranges")
 
@@ -52,13 +59,13 @@ def number_rows(
     # At most one group crosses each boundary, so this table has fewer rows than there are ranges.
     offsets = (
         parts.groupBy("_part")
-        .count()
-        .select("_part", F.sum("count").over(earlier).alias("_offset"))
+        .agg(places.alias("places"))
+        .select("_part", F.sum("places").over(earlier).alias("_offset"))
         .where(col("_offset") > 0)
     )
-    in_part = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        parts.withColumn(place, in_part)
+        parts.withColumn(place, places.over(so_far))
         .join(F.broadcast(offsets), "_part", "left")
         .withColumn(place, col(place) + F.zeroifnull("_offset"))
         .drop("_part", "_offset")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billfold.functions import SEQ, col, id_key, month_start, move_to_year, short_date, to_column
+from billfold.functions import SEQ, id_key, month_start, move_to_year, short_date, to_column
 from billfold.operators.coercion import Kind, read_as
 from billfold.operators.columns import (
     column_by_alias,

@@ -1,4 +1,4 @@
-"""Telling whether a table is small enough to broadcast, without reading it."""
+"""Decisions that depend on how large a table is. None of them reads any data."""
 
 from pyspark.sql import DataFrame
 
@@ -15,3 +15,10 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     """Whether the lookup is within the session's broadcast limit."""
     limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
     return estimated_bytes(lookup) <= limit
+
+
+def task_count(rows: DataFrame, bytes_per_task: int) -> int:
+    """Enough tasks for all cores and for the rows' size, within the session's shuffle setting."""
+    spark = rows.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // bytes_per_task)
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -12,18 +12,14 @@ from billfold.operators.ranking import number_rows
 from billfold.operators.review import fingerprint
 from billfold.publishers import PUBLISHERS, Publisher
 from billfold.sources.inputs import Inputs
-from billfold.sources.schemas import EXPORT_DATE, LINE_FEED, ORDER_FEED, Table
+from billfold.sources.schemas import EXPORT_DATE, LINE_FEED, ORDER_FEED
 
 
 def profile_columns(spark: SparkSession, input_dir: str) -> DataFrame:
     """Profile every column of the four feeds and propose its type, as for a new export."""
     inputs = Inputs(spark, input_dir)
-
-    def profile_feed(feed: Table) -> DataFrame:
-        columns = profile(inputs.raw(feed).select(*feed.columns))
-        return columns.select(F.lit(feed.name).alias("table_name"), "*")
-
-    return stack(profile_feed(publisher.feed) for publisher in PUBLISHERS.values())
+    feeds = [publisher.feed for publisher in PUBLISHERS.values()]
+    return profile({feed.name: inputs.raw(feed).drop(SEQ, EXPORT_DATE) for feed in feeds})
 
 
 def declared_type_violations(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -215,7 +215,8 @@ grid AS (
     SELECT publisher,
            unnest(['rep_roster', 'strategic_accounts', 'strategic', 'welcome_back']) AS list_name
     FROM (VALUES ('Alder'), ('Birch'), ('Cedar'), ('Dogwood')) AS publishers(publisher))
-SELECT publisher, g.list_name, count(scope) AS serving_rows, count(*) FILTER (usable) AS usable_rows,
+SELECT publisher, g.list_name, count(scope) AS serving_rows,
+       count(*) FILTER (usable) AS usable_rows,
        count(DISTINCT list_key) FILTER (usable) AS distinct_keys,
        usable_rows = 0 AND (g.list_name = 'strategic_accounts' AND publisher <> 'Dogwood'
            OR g.list_name = 'welcome_back' AND publisher IN ('Alder', 'Birch')) AS blocks_run

@@ -35,7 +35,8 @@ def approx_active_accounts(
     levels = ["market", "fiscal_year"]
     lines = market_lines(Inputs(spark, input_dir)).withColumn("account", id_key(ALDER.account))
     summaries = lines.groupBy(*levels).agg(
-        F.count("account").alias("line_count"), F.hll_sketch_agg("account", _HLL_BITS).alias("sketch")
+        F.count("account").alias("line_count"),
+        F.hll_sketch_agg("account", _HLL_BITS).alias("sketch"),
     )
     summaries = summaries.where(col("fiscal_year").isNotNull() & (col("line_count") > 0))
     stored = publish_table(summaries, f"{output_folder(spark, output_dir)}/summaries")

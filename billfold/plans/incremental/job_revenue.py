@@ -34,7 +34,7 @@ def upsert_job_revenue(
 
 
 def job_revenue_restatements(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show which jobs the newest export ``added`` to, ``changed`` in or ``removed`` from the report.
+    """Show which jobs the newest export added to, changed in or removed from the report.
 
     The reports before and after come out of a single aggregation.
     """

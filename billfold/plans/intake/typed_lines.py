@@ -19,11 +19,13 @@ def typed_job_lines(
     ``junk_cells`` with the raw text of each.
     """
     feed = Inputs(spark, input_dir).raw(JOB_FEED).select(SEQ, *JOB_FEED.columns)
-    typed = coerce_keeping_junk(feed, JOB_FEED.kinds, "junk")
+    typed = coerce_keeping_junk(feed, JOB_FEED.kinds, "junk_")
     folder = output_folder(spark, output_dir)
 
-    cells = typed.select(SEQ, "junk.*").unpivot(SEQ, None, "column_name", "raw_text")
+    junk = {name: col(f"junk_{name}") for name in JOB_FEED.kinds}
+    cells = typed.withColumns(junk).unpivot(SEQ, list(junk), "column_name", "raw_text")
     publish_table(cells.where(col("raw_text").isNotNull()), f"{folder}/junk_cells")
-    lost = [F.when(col("junk")[name].isNotNull(), name) for name in JOB_FEED.kinds]
-    names = F.nullif(F.concat_ws(",", *lost), F.lit(""))
-    return publish_table(typed.withColumn("junk_columns", names).drop("junk"), f"{folder}/lines")
+
+    names = F.concat_ws(",", *[F.when(text.isNotNull(), name) for name, text in junk.items()])
+    lines = typed.select(*feed.columns, F.nullif(names, F.lit("")).alias("junk_columns"))
+    return publish_table(lines, f"{folder}/lines")

@@ -33,8 +33,8 @@ def advertiser_lapse_risk(
     rehearsal = F.add_months(F.lit(cutoff), -_LAPSE_MONTHS)
     examples = _active_accounts(activity.where(col(EXPORT_DATE) < cutoff), rehearsal)
     examples = materialize(examples.withColumn("label", col("lapsed").cast("double")), "examples")
-    scored = score_chance(examples, _active_accounts(activity, F.lit(cutoff)), "risk", penalty=0.003)
-    return scored.select("account", "lapsed", "risk")
+    active = _active_accounts(activity, F.lit(cutoff))
+    return score_chance(examples, active, "risk").select("account", "lapsed", "risk")
 
 
 def advertiser_segments(

@@ -14,6 +14,9 @@ TEST_FROM = datetime.date(2025, 1, 1)
 
 TRAIN, TEST, OPEN = "train", "test", "open"
 
+# A light ridge penalty keeps rare words from getting extreme weights.
+_PENALTY = 0.003
+
 
 def words(text: ColumnOrName) -> Column:
     """The case-folded words of a text; none if it is null."""
@@ -25,7 +28,7 @@ def tagged_values(*names: str) -> Column:
     return F.array(*[F.concat_ws("=", F.lit(name), text_key(name)) for name in names])
 
 
-def score_chance(examples: DataFrame, rows: DataFrame, output: str, penalty: float) -> DataFrame:
+def score_chance(examples: DataFrame, rows: DataFrame, output: str) -> DataFrame:
     """Add the chance of ``label`` 1 to ``rows``, by a logistic regression on ``features``.
 
     If the examples do not show both outcomes, every row gets their smoothed base rate.
@@ -33,7 +36,7 @@ def score_chance(examples: DataFrame, rows: DataFrame, output: str, penalty: flo
     total, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if positives in (0, total):
         return rows.withColumn(output, F.lit((positives + 1) / (total + 2)))
-    regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=30, tol=1e-4)
+    regression = LogisticRegression(regParam=_PENALTY, standardization=False, maxIter=30, tol=1e-4)
     model = regression.fit(examples)
     margin = _dot(F.col("features"), model.coefficients.toArray().tolist()) + model.intercept
     return rows.withColumn(output, 1 / (1 + F.exp(-margin)))

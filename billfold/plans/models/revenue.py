@@ -46,7 +46,9 @@ def expected_line_price(
         F.when(col(EXPORT_DATE) < test_from, TRAIN).otherwise(TEST).alias("data_split"),
         *[value.alias(name) for name, value in features.items()],
     )
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_PRICE_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=list(features), outputCol="features", numFeatures=_PRICE_FEATURES
+    )
     charges = hasher.transform(materialize(charges, "charges"))
     examples = charges.where(col("data_split") == TRAIN).withColumn("label", F.log("price"))
 
@@ -69,14 +71,18 @@ def expected_line_price(
 
 
 def forecast_market_revenue(
-    spark: SparkSession, input_dir: str, fiscal_year: int = 2025, closed_periods: int = 3
+    spark: SparkSession,
+    input_dir: str,
+    fiscal_year: int = 2025,
+    closed_periods: int = 3,
+    billed_periods: int = 9,
 ) -> DataFrame:
     """Forecast Alder's revenue per market for the periods of a year that follow the closed ones.
 
     The history starts two fiscal years earlier. One market's periods are noisy, so the seasons
     and the growth are learned from all markets together, and a market contributes only its
-    level: its revenue over the last twelve periods. ``actual`` is filled for the six periods
-    after the history, and ``last_year`` is the naive forecast to beat.
+    level: its revenue over the last twelve periods. To test the forecast, ``actual`` is filled
+    up to ``billed_periods``, and ``last_year`` is the naive forecast to beat.
     """
     # ``age`` counts periods back from the last closed one, which has age 0.
     age = (fiscal_year - col("fiscal_year")) * _PERIODS + closed_periods - col("period_no")
@@ -93,7 +99,7 @@ def forecast_market_revenue(
     totals = billed.where(age.between(0, 2 * _PERIODS - 1)).groupBy("age").agg(money_sum("revenue"))
     shares = _shares_of_level({age: float(revenue) for age, revenue in totals.collect()})
 
-    ahead = col("target") - closed_periods
+    ahead, is_billed = col("target") - closed_periods, col("target") <= billed_periods
     targets = F.sequence(F.lit(closed_periods + 1).cast("bigint"), F.lit(_PERIODS))
     level = money_sum("revenue", age.between(0, _PERIODS - 1)).cast("double")
     return (
@@ -101,7 +107,7 @@ def forecast_market_revenue(
         .groupBy("market", "target")
         .agg(
             F.max(age >= 0).alias("has_history"),
-            F.when(ahead <= 6, money_sum("revenue", age == -ahead)).alias("actual"),
+            F.when(is_billed, money_sum("revenue", age == -ahead)).alias("actual"),
             money_sum("revenue", age == _PERIODS - ahead).alias("last_year"),
             (level * F.get(F.lit(shares), (ahead - 1).cast("int"))).alias("forecast"),
         )

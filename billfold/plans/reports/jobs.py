@@ -92,13 +92,14 @@ def attribute_jobs(
     jobs: DataFrame, lists: Lists, as_of: datetime.date, within: Sequence[str] = ()
 ) -> DataFrame:
     """Apply all of Alder's lists to rolled-up jobs, keeping the evidence for each decision."""
+    roster, job_agents = lists.roster, lists.job_agents
     flagged = (
         jobs.transform(flag_strategic_jobs, lists)
         .transform(flag_returning_jobs, lists)
         .transform(date_by_calendar, lists.calendar, "period_no", as_of)
     )
-    stored = materialize(flagged, "jobs")
-    return reps.attribute_reps(stored, lists.roster, lists.job_agents, ALDER_REPS, within)
+    # The rep rules and a sorted write each take a further pass, which must not redo the roll-up.
+    return reps.attribute_reps(materialize(flagged, "jobs"), roster, job_agents, ALDER_REPS, within)
 
 
 def attributed_jobs(inputs: Inputs, as_of: datetime.date = CLOSE_DATE) -> DataFrame:
@@ -165,7 +166,8 @@ def job_report_per_workbook(
 
     lines = JOB_FEED.typed(feed.lines.withColumnRenamed("row_no", SEQ))
     lines = lines.select("file_id", SEQ, *JOB_FEED.columns)
-    jobs = attribute_jobs(roll_up_jobs(lines, markets.lines, ["file_id"]), lists, as_of, ["file_id"])
+    jobs = roll_up_jobs(lines, markets.lines, within=["file_id"])
+    jobs = attribute_jobs(jobs, lists, as_of, within=["file_id"])
 
     without_markets = markets.rejected.join(feed.accepted, "file_id", "left_semi")
     publish_table(feed.rejected.unionByName(without_markets), f"{folder}/quarantine")

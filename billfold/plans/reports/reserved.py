@@ -37,7 +37,8 @@ def commission_and_renewal_columns(spark: SparkSession, input_dir: str) -> DataF
     inputs = Inputs(spark, input_dir)
     alder, birch = Lists(inputs, ALDER.name), Lists(inputs, BIRCH.name)
     jobs = rolled_up_jobs(inputs).select(*_sale_columns(ALDER), ALDER_REPS.job, ALDER_REPS.section)
-    jobs = reps.attribute_reps(materialize(jobs, "jobs"), alder.roster, alder.job_agents, ALDER_REPS)
+    jobs = materialize(jobs, "jobs")
+    jobs = reps.attribute_reps(jobs, alder.roster, alder.job_agents, ALDER_REPS)
     orders = reps.tag_roster(rolled_up_orders(inputs), birch.roster, BIRCH_REPS)
     rows = materialize(_sales(jobs, ALDER).unionByName(_sales(orders, BIRCH)), "sales")
 

@@ -210,7 +210,8 @@ FROM (
 
 LINE_STRATEGIC_OWNERS = f"""
 SELECT seq, {flag("flag_source IS NOT NULL")} AS strategic_flag, flag_source,
-       coalesce(CASE flag_source WHEN 'account' THEN account_owner WHEN 'order' THEN order_owner END,
+       coalesce(CASE flag_source WHEN 'account' THEN account_owner
+                                 WHEN 'order' THEN order_owner END,
                 operator_name) AS operator_name
 FROM (
     SELECT seq, operator_name, coalesce(a.owner, n.owner) AS account_owner, o.owner AS order_owner,

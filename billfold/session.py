@@ -7,6 +7,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM only interprets methods longer than this, so wide stages are compiled in pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Running totals keep one state row per order, which must not be limited by the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -111,7 +111,7 @@ def _rich_text(item: ElementTree.Element, ns: str) -> str:
 
 def _column_index(letters: str) -> int:
     if not re.fullmatch("[A-Z]{1,3}", letters):
-        raise ValueError(f"bad cell reference {letters}")
+        raise ValueError(f"bad cell address {letters}")
     return functools.reduce(lambda index, letter: index * 26 + ord(letter) - 64, letters, 0) - 1
 
 
@@ -163,8 +163,8 @@ def _workbook_records(content: bytes, sheet: str | int) -> Iterator[Record]:
     for row in _elements(archive, parts[link_id], f"{ns}row"):
         record = []
         for cell in row.findall(f"{ns}c"):
-            reference = cell.get("r")
-            index = column_index(reference.rstrip("0123456789")) if reference else len(record)
+            address = cell.get("r")
+            index = column_index(address.rstrip("0123456789")) if address else len(record)
             record += [None] * (index + 1 - len(record))
             record[index] = read(cell)
         yield record

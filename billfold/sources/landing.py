@@ -9,10 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billfold.functions import col
+from billfold.functions import SEQ, col
 from billfold.operators.coercion import Kind
 from billfold.operators.joins import join_lookup
-from billfold.operators.ranking import top_per_group
+from billfold.operators.ranking import number_rows, top_per_group
 from billfold.publishers import PUBLISHERS, Publisher
 from billfold.sources.decoding import MISSING_COLUMNS
 from billfold.sources.schemas import Table
@@ -49,6 +49,15 @@ class Load(NamedTuple):
     def rejected(self) -> DataFrame:
         return self.verdicts.where(col("status") != ACCEPTED)
 
+    def as_feed(self) -> DataFrame:
+        """The lines with ``seq`` counting through all files, in the order in which they landed."""
+        order = ["landed_at", "file_name", "file_id"]
+        sizes = self.accepted.select(*order, "data_rows")
+        files = number_rows(sizes, [], order, "end", weight="data_rows")
+        starts = files.select("file_id", (col("end") - col("data_rows")).alias("_start"))
+        lines = join_lookup(self.lines, starts, ["file_id"])
+        return lines.withColumn(SEQ, col("_start") + col("row_no")).drop("_start")
+
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files in ``<folder>/<publisher>/``. A file's id is a hash of publisher and name."""
@@ -86,7 +95,7 @@ def deliveries(files: DataFrame) -> DataFrame:
 
 
 def first_deliveries(delivered: DataFrame) -> DataFrame:
-    """Of each publisher's ``deliveries`` with equal bytes, the earliest; ties go to the least id."""
+    """The earliest of each publisher's ``deliveries`` with equal bytes; ties go by id."""
     order = ["landed_at", "file_id"]
     return top_per_group(delivered, ["publisher", "digest"], order, 1, "_place").drop("_place")
 

@@ -30,7 +30,8 @@ def stream_distinct_lines(
     unseen = copies.where(col("is_new")).select(SEQ, *columns)
     path = f"{output_dir}/lines"
     writer = each_batch(unseen, lambda rows, number: replace_slice(rows, path, "batch", number))
-    return StreamJob([start(writer, output_dir, "lines", interval)], lambda: read_back(unseen, path))
+    query = start(writer, output_dir, "lines", interval)
+    return StreamJob([query], lambda: read_back(unseen, path))
 
 
 def stream_file_intake(files: DataFrame, output_dir: str, interval: str | None = None) -> StreamJob:

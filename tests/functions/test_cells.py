@@ -20,7 +20,14 @@ EXAMPLES = {
     fn.strip: {" a b\t": "a b", "\xa0é\n": "é", "a\nb": "a\nb", "\t ": "", "": "", None: None},
     fn.is_blank: {None: True, "": True, "\xa0\t": True, " a": False, "é": False},
     fn.lower_key: {" Weiß ": "weiß", " ": "", None: None},
-    fn.text_key: {" Weiß ": "weiss", "ẞ": "ss", "ΟΔΟΣ": "οδοσ", "Iı": "iı", "7.0": "7.0", " ": None},
+    fn.text_key: {
+        " Weiß ": "weiss",
+        "ẞ": "ss",
+        "ΟΔΟΣ": "οδοσ",
+        "Iı": "iı",
+        "7.0": "7.0",
+        " ": None,
+    },
     fn.id_key: {
         "12.00": "12",
         " AC-2.0\t": "ac-2",
@@ -48,7 +55,12 @@ EXAMPLES = {
     fn.yes_no: {"1": "Y", " TRUE": "Y", "Y": "N", "1.0": "N", None: "N"},
     fn.parse_whole: {"12": 12, "12.0": 12, "\xa0012 ": 12, "1.2e1": 12, "-3": -3, "1.5": None}
     | dict.fromkeys(JUNK_NUMBERS),
-    fn.parse_number: {"1.5": 1.5, " +.1": 0.1, "5.": 5.0, "25E-31": 25e-31} | dict.fromkeys(JUNK_NUMBERS),
+    fn.parse_number: {
+        "1.5": 1.5,
+        " +.1": 0.1,
+        "5.": 5.0,
+        "25E-31": 25e-31,
+    } | dict.fromkeys(JUNK_NUMBERS),
     fn.parse_money: {
         "0.00005": Decimal("0.0001"),
         " -0.00005": Decimal("-0.0001"),

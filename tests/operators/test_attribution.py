@@ -9,7 +9,12 @@ from billfold.functions import order_key
 from billfold.operators import programmes, reps
 from billfold.operators.categories import assign_categories
 from billfold.operators.columns import small_table
-from billfold.operators.conflicts import find_conflicts, repair_conflicts, with_marks, without_ruling
+from billfold.operators.conflicts import (
+    find_conflicts,
+    repair_conflicts,
+    with_marks,
+    without_ruling,
+)
 from billfold.operators.lists import validly_dated
 from billfold.operators.revenue_dates import date_by_calendar, date_by_month, publisher_calendar
 from tests.support.frames import assert_rows
@@ -49,7 +54,8 @@ def in_order(rows, *columns):
 def test_the_roster_matches_in_any_case_but_never_the_house(table):
     rows = table("rep", (" STRAUSS\t",), ("House",), ("Other",), (None,))
     roster = table("agent_names", ("Strauß",), ("strauss",), ("house",), (None,))
-    assert in_order(reps.tag_roster(rows, roster, RULES), "label") == [("MSP",), *[("Non-MSP",)] * 3]
+    tagged = reps.tag_roster(rows, roster, RULES)
+    assert in_order(tagged, "label") == [("MSP",), *[("Non-MSP",)] * 3]
 
 
 def test_a_placeholder_goes_to_the_last_listed_agent_or_else_to_the_house(table):
@@ -81,7 +87,9 @@ def test_the_desk_override_applies_only_in_runs_that_have_a_placeholder(table):
 
 
 def test_listed_agents_outrank_the_whole_section_override(table):
-    rows = table("job rep section", ("1", "a", "Notices"), ("2", "b", "Old Notices"), ("3", "c", None))
+    rows = table(
+        "job rep section", ("1", "a", "Notices"), ("2", "b", "Old Notices"), ("3", "c", None)
+    )
     agents = table("order_number salesperson", ("1", "p"), ("1", None), (" 3", "q"))
     decided = reps.reassign_listed(reps.override_section(rows, RULES), agents, RULES)
     assert in_order(decided, "rep") == [("p",), ("House",), ("c",)]
@@ -125,13 +133,16 @@ def test_account_matching_checks_its_arguments_before_reading_data(table):
 
 def test_a_veto_needs_the_word_to_be_there(table):
     rows = table("flag kind", (1, "ILLEGALS"), (1, "Display"), (1, None))
-    assert in_order(programmes.veto_flag(rows, "flag", "kind", "legal"), "flag") == [(0,), (1,), (1,)]
+    vetoed = programmes.veto_flag(rows, "flag", "kind", "legal")
+    assert in_order(vetoed, "flag") == [(0,), (1,), (1,)]
 
 
 def test_a_listed_order_changes_the_owner_only_of_rows_that_it_flags(table):
     flags = [("a", 1), ("a", 0), (" A", None), ("b", 0), ("c", None), (None, 0)]
     rows = table("order flag rep", *[(*row, "own") for row in flags])
-    listed = table("order_number salesperson", ("a", "p"), ("a", "q"), ("b", "r"), ("b", None), (None, "s"))
+    listed = table(
+        "order_number salesperson", ("a", "p"), ("a", "q"), ("b", "r"), ("b", None), (None, "s")
+    )
     forced = programmes.force_listed_orders(rows, listed, "order", "flag", "rep")
     expected = [(1, "own"), (1, "q"), (1, "q"), (1, "own"), (None, "own"), (0, "own")]
     assert in_order(forced, "flag", "rep") == expected
@@ -155,10 +166,13 @@ def test_an_expired_welcome_back_term_hides_a_later_one(table):
 
 
 def test_only_a_codes_first_category_counts(table):
-    classes = table("class_code ad_category", ("a", None), ("a", "Auto"), ("B ", "Homes"), ("b", "Jobs"))
+    classes = table(
+        "class_code ad_category", ("a", None), ("a", "Auto"), ("B ", "Homes"), ("b", "Jobs")
+    )
     rows = table("code old", ("a", "kept"), ("b", "kept"), (None, None))
-    assert in_order(assign_categories(rows, classes, "code", "new"), "new") == [("Other",), ("Homes",), ("Other",)]
-    assert in_order(assign_categories(rows, classes, "code", "old"), "old") == [("kept",), ("Homes",), (None,)]
+    for column in ("new", "old"):
+        rows = assign_categories(rows, classes, "code", column)
+    assert in_order(rows, "new", "old") == [("Other", "kept"), ("Homes", "Homes"), ("Other", None)]
 
 
 def test_the_last_validly_dated_calendar_row_dates_a_period(table):
@@ -178,7 +192,9 @@ def test_a_ruling_repairs_only_orders_in_conflict(table):
         *[("6", "Y"), ("6", "N")],
         *[(None, "Y"), (" ", "Yes")],
     )
-    rulings = table("order_number immigration_order", ("01200", "true"), ("1200", "0"), ("5", "0"), ("", "Y"))
+    rulings = table(
+        "order_number immigration_order", ("01200", "true"), ("1200", "0"), ("5", "0"), ("", "Y")
+    )
     repaired = repair_conflicts(lines, rulings, "order", "flag")
     flags = ["Y", "Y", "Y", "y", "Y ", "nan", "Y", "N", "N", "N"]
     assert in_order(repaired, "flag") == [(flag,) for flag in flags]

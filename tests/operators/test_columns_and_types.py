@@ -82,5 +82,7 @@ def test_the_profile_proposes_the_narrowest_type_that_holds_every_cell(spark):
         "date": ([date(2025, 1, 1), None], 1, "datetime"),
     }
     rows = columns.small_table(spark, **{name: case[0] for name, case in cases.items()})
-    expected = [(name, at, 2, *case[1:]) for at, (name, case) in enumerate(cases.items(), 1)]
-    assert_rows(profile(rows), expected)
+    expected = [
+        ("feed", name, at, 2, *case[1:]) for at, (name, case) in enumerate(cases.items(), 1)
+    ]
+    assert_rows(profile({"feed": rows}), expected)

@@ -1,6 +1,7 @@
 """The iterative operators against brute force, with their work spread over several tasks."""
 
 import random
+import string
 from collections import defaultdict
 
 import pytest
@@ -46,7 +47,9 @@ def test_components_join_a_long_chain_and_a_hub_across_tasks(spark, many_tasks):
 def test_parents_are_followed_into_their_loop(spark, shape):
     chance = random.Random(1)
     parent = {
-        "random": {node: chance.choice([node, *chance.sample(range(200), 30)]) for node in range(200)},
+        "random": {
+            node: chance.choice([node, *chance.sample(range(200), 30)]) for node in range(200)
+        },
         "long tail into a loop": {node: node + 1 for node in range(70)} | {70: 62},
         "ring": {node: (node + 1) % 81 for node in range(81)} | {-1: 40},
     }[shape]
@@ -79,17 +82,17 @@ def test_crowded_blocks_are_refined_without_losing_close_names(spark, levels):
     # All names differ only in their last three letters, and only those of one number share any.
     names = [name(n, n + 3000, n + 6000) for n in range(2500)]
     listed = [name(n, n + 9000, n + 12000) for n in range(2500)]
-    found = similarity.names_within_two_edits(small_table(spark, a=names), small_table(spark, b=listed))
+    found = similarity.names_within_two_edits(
+        small_table(spark, a=names), small_table(spark, b=listed)
+    )
     assert_rows(found, [(a, b, 2) for a, b in zip(names, listed)])
     assert len(levels) > 1
 
 
 def test_similar_names_are_found_among_many_that_share_a_suffix(spark, levels):
     chance = random.Random(1)
-    firms = [
-        "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=9)) + " memorial chapel & sons, limited"
-        for _ in range(1200)
-    ]
+    founders = ["".join(chance.choices(string.ascii_lowercase, k=9)) for _ in range(1200)]
+    firms = [f"{founder} memorial chapel & sons, limited" for founder in founders]
     names = [*firms, *[misspelt(firm, 1, chance) for firm in firms[:300]], "ab", "", "aaa", "aaaa"]
     found = similarity.similar_names(small_table(spark, name=[*names, None]), 0.8).collect()
     true = similar_pairs(names, 0.8)

@@ -52,12 +52,16 @@ def test_orders_drop_exact_zeros_and_null_keys_but_keep_negatives(spark):
     lines = arrow_table("order_feed", [{"order_no": order, "net": net} for order, net in amounts])
     orders = roll_up_orders(ORDER_FEED.typed(spark.createDataFrame(lines)))
     assert "net" not in orders.columns
-    assert_rows(orders, [(2, 2, -3, 2)], "order_no", "order_no_plus", "sum_of_net", "count_of_matches")
+    assert_rows(
+        orders, [(2, 2, -3, 2)], "order_no", "order_no_plus", "sum_of_net", "count_of_matches"
+    )
 
 
 @given(
     st.lists(
-        st.tuples(st.sampled_from(["a", "b", None]), st.integers(-9, 9), st.sampled_from([None, "x", "y"])),
+        st.tuples(
+            st.sampled_from(["a", "b", None]), st.integers(-9, 9), st.sampled_from([None, "x", "y"])
+        ),
         min_size=30,
     ),
     st.integers(1, 7),
@@ -66,7 +70,11 @@ def test_the_roll_up_is_the_same_under_any_partitioning(spark, lines, partitions
     expected = []
     for key in {key for key, _, _ in lines} - {None}:
         amounts, notes = zip(*[line[1:] for line in lines if line[0] == key])
-        expected.append((key, sum(amounts), len(amounts), amounts[0], next(filter(None, notes), None)))
+        expected.append(
+            (key, sum(amounts), len(amounts), amounts[0], next(filter(None, notes), None))
+        )
     numbered = [(seq, key, Decimal(amount), note) for seq, (key, amount, note) in enumerate(lines)]
-    table = spark.createDataFrame(numbered, "seq long, `Order #` string, net decimal, `% disc.` string")
+    table = spark.createDataFrame(
+        numbered, "seq long, `Order #` string, net decimal, `% disc.` string"
+    )
     assert_rows(roll_up(table.repartition(partitions), ["Order #"], "net", "total"), expected)

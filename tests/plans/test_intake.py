@@ -53,8 +53,18 @@ def test_every_file_gets_the_first_verdict_that_applies(spark, folder, output):
 
 
 def test_job_lines_are_the_same_however_the_file_stores_them(spark, folder, output):
-    native = {"job_number": 7, "child_acct_no": 41, "first_issue_date": date(2025, 3, 1), "revenue": 1.5}
-    written = {"job_number": "7.0", "child_acct_no": "41", "first_issue_date": "3/1/25", "revenue": " 1.50"}
+    native = {
+        "job_number": 7,
+        "child_acct_no": 41,
+        "first_issue_date": date(2025, 3, 1),
+        "revenue": 1.5,
+    }
+    written = {
+        "job_number": "7.0",
+        "child_acct_no": "41",
+        "first_issue_date": "3/1/25",
+        "revenue": " 1.50",
+    }
     junk = {"job_number": 1.5, "child_acct_no": " 007", "first_issue_date": "TBD", "revenue": "N/A"}
     mirrored = [row[::-1] for row in sheet(JOB_FEED, [written, {}, junk])]
     folder.add(
@@ -72,7 +82,9 @@ def test_job_lines_are_the_same_however_the_file_stores_them(spark, folder, outp
         [(file, *line) for file in (1, 2, 3) for line in lines],
         *("file_id", "row_no", *native),
     )
-    assert_rows(spark.read.parquet(f"{output}/quarantine"), [(4, "unreadable")], "file_id", "status")
+    assert_rows(
+        spark.read.parquet(f"{output}/quarantine"), [(4, "unreadable")], "file_id", "status"
+    )
 
 
 def test_one_bad_number_quarantines_a_whole_order_file_with_its_place(spark, folder, output):
@@ -88,7 +100,9 @@ def test_one_bad_number_quarantines_a_whole_order_file_with_its_place(spark, fol
 def test_line_exports_keep_long_notes_whole(spark, folder):
     line = {"order_urn": "007", "booking_notes": 'a "b",\r\n\\' * 30_000, "insert_net_price": "$5"}
     folder.add(landed_files=[landed(1, "Cedar", csv_file(sheet(LINE_FEED, [line])), "CSV")])
-    assert_rows(intake.ingest_line_exports(spark, folder), [("007", line["booking_notes"], None)], *line)
+    assert_rows(
+        intake.ingest_line_exports(spark, folder), [("007", line["booking_notes"], None)], *line
+    )
 
 
 def test_invoice_files_are_loaded_once_across_resends_reruns_and_stops(spark, folder, output):
@@ -96,11 +110,18 @@ def test_invoice_files_are_loaded_once_across_resends_reruns_and_stops(spark, fo
         return bag(intake.ingest_invoice_workbooks(spark, folder, output), "file_id", "revenue")
 
     assert load() == bag([])
-    copies = [landed(file, "Dogwood", invoices(5, 5), day=day) for file, day in [(1, 2), (2, 1), (3, 1)]]
+    copies = [
+        landed(file, "Dogwood", invoices(5, 5), day=day) for file, day in [(1, 2), (2, 1), (3, 1)]
+    ]
     folder.add(landed_files=[*copies, landed(4, "Dogwood", invoices(9, "junk"))])
     assert load() == bag([(2, 5), (2, 5)])
 
-    folder.add(landed_files=[landed(5, "Dogwood", invoices(5, 5), day=3), landed(6, "Dogwood", invoices(7), day=3)])
+    folder.add(
+        landed_files=[
+            landed(5, "Dogwood", invoices(5, 5), day=3),
+            landed(6, "Dogwood", invoices(7), day=3),
+        ]
+    )
     with stopped_at(keyed_table, "commit_json"):
         load()
     assert load() == load() == bag([(2, 5), (2, 5), (6, 7)])

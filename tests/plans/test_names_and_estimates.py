@@ -14,7 +14,7 @@ from billfold.sources.sql import accounts_of, agents_of
 from tests.support.brute_force import close_pairs, similar_pairs
 from tests.support.frames import assert_rows, bag, query
 from tests.support.messy import messy_folder
-from tests.support.tables import job_line
+from tests.support.tables import account, job_line
 
 
 @pytest.fixture(scope="module")
@@ -23,15 +23,18 @@ def varied(tmp_path_factory):
     chance = random.Random(1)
     numbers = [chance.choice([1, 2, *chance.sample(range(10**5), 60)]) for _ in range(20_000)]
     return messy_folder(tmp_path_factory.mktemp("varied")).add(
-        job_feed=[job_line(n, 1, child_acct_no=str(n), fiscal_year=chance.choice("45")) for n in numbers],
+        job_feed=[
+            job_line(n, 1, child_acct_no=str(n), fiscal_year=chance.choice("45")) for n in numbers
+        ],
         order_feed=[{"order_no": n, "net": round(chance.gauss(50, 90), 4)} for n in numbers],
         line_feed=[{"order_urn": str(n), "po_number": str(n % 900)} for n in numbers],
     )
 
 
 def near_misses(input_dir, name: str, condition: str, listed: str) -> list[tuple]:
-    jobs = f"SELECT {name}, count(*), {total('sum_of_revenue')} FROM ({JOB_MATCHES}) WHERE {condition}"
-    totals = {key: rest for key, *rest in query(input_dir, f"{jobs} GROUP BY 1") if key}
+    jobs = f"""SELECT {name}, count(*), {total("sum_of_revenue")} FROM ({JOB_MATCHES})
+               WHERE {condition} GROUP BY 1"""
+    totals = {key: rest for key, *rest in query(input_dir, jobs) if key}
     candidates = defaultdict(list)
     for key, match, distance in close_pairs(totals, [k for (k,) in query(input_dir, listed) if k]):
         candidates[key].append((distance, match))
@@ -45,14 +48,64 @@ def test_near_misses_of_the_strategic_list(spark, sample_dir):
     assert_rows(identity.near_miss_strategic_names(spark, sample_dir), expected)
 
 
+def test_only_unmatched_jobs_and_validly_dated_names_count_as_near_misses(spark, folder):
+    names = [
+        "Weiß Cafe",
+        " WEISS CAFE",
+        "Wiess Café",
+        "Weiss Café",
+        "Old Milk",
+        "Elm Bat",
+        " ",
+        None,
+    ]
+    folder.add(
+        job_feed=[
+            *[job_line(job, 5, child_acct_name=name) for job, name in enumerate(names)],
+            job_line(99, 5, child_acct_name="Weiss Cafe", child_acct_no="41"),
+        ],
+        strategic_accounts=[
+            account("Alder", "1/1/20", complete_name="Weiss Café", account_number="41"),
+            account("Alder", "1/1/30", complete_name="Weiss Cafes"),
+            account("Alder", "TBD", complete_name="Old Mill"),
+            account("Birch", "1/1/30", complete_name="Elm Bar"),
+        ],
+    )
+    expected = [
+        ("weiss cafe", "weiss cafes", 1, 2, 2, 10),
+        ("wiess café", "weiss café", 2, 1, 1, 5),
+    ]
+    assert_rows(identity.near_miss_strategic_names(spark, folder), expected)
+
+
+def test_similar_names_are_pooled_across_feeds_and_a_pair_may_lie_on_the_threshold(spark, folder):
+    folder.add(
+        job_feed=[{"child_acct_name": name} for name in ("ab😀def", " AB😀DEF", "ab", "", None)],
+        order_feed=[{"customer_name": "ab😀defg"}],
+        invoice_feed=[{"child_acct": "ab😀dex"}, {"child_acct": "AB"}],
+    )
+    assert_rows(identity.similar_advertiser_names(spark, folder), [("ab😀def", "ab😀defg", 0.8)])
+
+
 def test_near_misses_of_the_roster_prefer_the_nearest_and_then_the_least_agent(spark, folder):
-    reps = ["Bell, Bx", "BELL, BX ", "Bell, Bo", "Blel, Bu", "Hause, House", "Assigned, Not", "X", None]
+    reps = [
+        "Bell, Bx",
+        "BELL, BX ",
+        "Bell, Bo",
+        "Blel, Bu",
+        "Hause, House",
+        "Assigned, Not",
+        "X",
+        None,
+    ]
     agents = ["Bell, Bo", "Bell, Bo", "Bell, Bu", "Ball, Bo", "House, House", "Assigned, Nat", None]
     folder.add(
         job_feed=[job_line(job, 5, full_name_lf=rep) for job, rep in enumerate(reps)],
         rep_roster=[{"agent_names": agent, "systems": "Alder"} for agent in agents],
     )
-    misses = near_misses(folder, text_key("full_name_lf"), "NOT (rostered OR placeholder)", agents_of("Alder"))
+    misses = near_misses(
+        folder, text_key("full_name_lf"), "NOT (rostered OR placeholder)", agents_of("Alder")
+    )
     expected = [("bell, bx", "bell, bo", 1, 2, 10), ("blel, bu", "bell, bu", 2, 1, 5)]
     assert bag([(*miss[:3], *miss[4:]) for miss in misses]) == bag(expected)
     assert_rows(identity.near_miss_roster_names(spark, folder), expected)
@@ -60,7 +113,9 @@ def test_near_misses_of_the_roster_prefer_the_nearest_and_then_the_least_agent(s
 
 def test_similar_names_are_all_true_and_nearly_complete(spark, sample_dir):
     feeds = [f"SELECT {text_key(p.advertiser)} FROM {p.feed.name}" for p in PUBLISHERS.values()]
-    true = similar_pairs([name for (name,) in query(sample_dir, " UNION ".join(feeds)) if name], 0.8)
+    true = similar_pairs(
+        [name for (name,) in query(sample_dir, " UNION ".join(feeds)) if name], 0.8
+    )
     rows = identity.similar_advertiser_names(spark, sample_dir).collect()
     found = {(a, b): score for a, b, score in rows}
     assert found.items() <= true.items()
@@ -76,9 +131,13 @@ def test_active_accounts_are_estimated_from_small_summaries(spark, varied, outpu
             WHERE fiscal_year IS NOT NULL AND account IS NOT NULL
             GROUP BY ROLLUP (market, fiscal_year)""",
     )
-    estimated = {row[:4]: row[4] for row in estimates.approx_active_accounts(spark, varied, output).collect()}
+    estimated = {
+        row[:4]: row[4] for row in estimates.approx_active_accounts(spark, varied, output).collect()
+    }
     assert estimated == pytest.approx({row[:4]: row[4] for row in exact}, rel=0.05, abs=2)
-    assert all(len(row.sketch) < 10_000 for row in spark.read.parquet(f"{output}/summaries").collect())
+    assert all(
+        len(row.sketch) < 10_000 for row in spark.read.parquet(f"{output}/summaries").collect()
+    )
 
 
 def test_order_value_percentiles_are_real_values_close_to_their_place(spark, varied):
@@ -88,8 +147,11 @@ def test_order_value_percentiles_are_real_values_close_to_their_place(spark, var
         values = by_medium.pop(row.medium)
         assert row[1:4] == (len(values), values[0], values[-1])
         for fraction, estimate in zip((0.25, 0.5, 0.75, 0.9, 0.99), row[4:], strict=True):
-            places = range(bisect.bisect_left(values, estimate), bisect.bisect_right(values, estimate))
-            assert min(abs(at + 1 - fraction * len(values)) for at in places) <= 0.005 * len(values) + 1
+            places = range(
+                bisect.bisect_left(values, estimate), bisect.bisect_right(values, estimate)
+            )
+            error = min(abs(at + 1 - fraction * len(values)) for at in places)
+            assert error <= 0.005 * len(values) + 1
     assert not by_medium
 
 
@@ -97,7 +159,9 @@ def test_dominant_keys_are_found_and_rare_ones_left_out(spark, varied):
     reported = {row[:3]: row[3:] for row in estimates.approx_dominant_keys(spark, varied).collect()}
     for publisher in PUBLISHERS.values():
         for column in (publisher.order, publisher.advertiser):
-            keys = query(varied, f"SELECT {id_key(f'{column}::VARCHAR')} FROM {publisher.feed.name}")
+            keys = query(
+                varied, f"SELECT {id_key(f'{column}::VARCHAR')} FROM {publisher.feed.name}"
+            )
             for key, count in Counter(key for (key,) in keys if key).items():
                 found = reported.pop((publisher.feed.name, column, key), None)
                 if found is None:
@@ -117,6 +181,8 @@ def test_column_cardinalities_are_close_and_never_impossible(spark, varied):
             UNPIVOT INCLUDE NULLS (cell FOR name IN (COLUMNS(* EXCLUDE (seq, export_date))))
             GROUP BY 1, 2""",
     )
-    estimated = {row[:3]: row[3] for row in estimates.approx_column_cardinality(spark, varied).collect()}
+    estimated = {
+        row[:3]: row[3] for row in estimates.approx_column_cardinality(spark, varied).collect()
+    }
     assert estimated == pytest.approx({row[:3]: row[3] for row in exact}, rel=0.05, abs=2)
     assert all(min(filled, 1) <= count <= filled for (_, _, filled), count in estimated.items())

@@ -34,7 +34,12 @@ def alder_workbook(lines: list[dict], market: str | None = "East") -> bytes:
 
 
 def test_the_job_report_applies_its_rules_in_order_and_counts_the_matches(spark, folder, output):
-    live = {"child_acct_no": "41", "first_issue_date": "3/1/25", "period_no": "1", "fiscal_year": "2023"}
+    live = {
+        "child_acct_no": "41",
+        "first_issue_date": "3/1/25",
+        "period_no": "1",
+        "fiscal_year": "2023",
+    }
     folder.add(
         job_feed=[
             job_line(1, 5, **live, full_name_lf="Assigned, Not"),
@@ -98,7 +103,9 @@ def test_a_list_without_usable_rows_stops_the_job(spark, folder, job, table):
         (reports.invoice_report, "invoice_feed", "seq"),
     ],
 )
-def test_a_missing_column_is_named_before_anything_is_written(spark, folder, output, job, table, column):
+def test_a_missing_column_is_named_before_anything_is_written(
+    spark, folder, output, job, table, column
+):
     folder.drop_column(table, column)
     with pytest.raises(MissingColumnsError, match=column):
         job(spark, folder, output)
@@ -119,13 +126,28 @@ def test_report_files_are_in_key_order_and_replace_earlier_ones(spark, folder, o
         reports.invoice_report(spark, folder.replace(invoice_feed=[{}] * count), output)
     parts = sorted(Path(output, "report").glob("*.parquet"))
     assert len(parts) > 1
-    assert [seq for part in parts for seq in pq.read_table(part)["seq"].to_pylist()] == [*range(1, 301)]
+    stored = [seq for part in parts for seq in pq.read_table(part)["seq"].to_pylist()]
+    assert stored == list(range(1, 301))
 
 
 def test_the_csv_export_is_ordered_headed_and_keeps_text_exactly(spark, folder, output, many_tasks):
-    names = ['The "Inn", Ltd', " padded\t", "a\nb", "a\r\nb", "a\rb", "\\", "#1", "NA", "歡迎😀", "", None]
+    names = [
+        'The "Inn", Ltd',
+        " padded\t",
+        "a\nb",
+        "a\r\nb",
+        "a\rb",
+        "\\",
+        "#1",
+        "NA",
+        "歡迎😀",
+        "",
+        None,
+    ]
     numbers = [3**place for place in range(len(names))]
-    folder.add(order_feed=[{"order_no": n, "net": 1.5, "customer_name": c} for n, c in zip(numbers, names)])
+    folder.add(
+        order_feed=[{"order_no": n, "net": 1.5, "customer_name": c} for n, c in zip(numbers, names)]
+    )
     assert_rows(
         reports.export_ordered_report(spark, folder, output),
         [(at + 1, numbers[at], name or None) for at, name in enumerate(names)],
@@ -142,7 +164,9 @@ def test_the_csv_export_is_ordered_headed_and_keeps_text_exactly(spark, folder,
 
 
 def test_a_report_runs_on_spreadsheets_under_their_original_headers(spark, tmp_path):
-    line = job_line(7, 5, child_acct_no=41, first_issue_date=date(2025, 3, 1), period_no=3, full_name_lf="Bo")
+    line = job_line(
+        7, 5, child_acct_no=41, first_issue_date=date(2025, 3, 1), period_no=3, full_name_lf="Bo"
+    )
     accounts = ["Account Number", "Complete Name", "Company", "Strategic End Date", "Salesperson"]
     files = {
         "job_feed.xlsx": alder_workbook([line]),
@@ -204,7 +228,9 @@ def test_a_close_can_read_all_feeds_from_landed_files(spark, folder, output):
 
 def test_a_failing_publisher_harms_no_other_output_and_alone_is_rerun(spark, folder, output):
     def close(month: int):
-        return reports.month_end_close(spark, folder, output, date(2025, month, 1), ["Birch", "Dogwood"])
+        return reports.month_end_close(
+            spark, folder, output, date(2025, month, 1), ["Birch", "Dogwood"]
+        )
 
     assert_rows(close(9), [("Birch", 0, 0, 0, 0), ("Dogwood", 0, 0, None, None)])
     september = files_under(output)

@@ -28,13 +28,19 @@ def test_text_survives_every_way_of_storing_it(table):
 
 
 def test_columns_are_found_by_stripped_header_and_the_left_of_two_counts():
-    table = [["Day\t", "Extra", *[None] * 30, " Name", "Name"], ["d", "x", *[None] * 30, "left", "right"]]
+    table = [
+        ["Day\t", "Extra", *[None] * 30, " Name", "Name"],
+        ["d", "x", *[None] * 30, "left", "right"],
+    ]
     assert rows(workbook({"Raw": table})) == rows(csv_file(table), "a.csv") == [["left", "d"]]
 
 
 def test_a_row_needs_a_value_under_a_wanted_header():
     table = [[*HEADER, "Extra"], [], ["NA", "", "x"], [" "], [None, " NA"]]
-    assert rows(workbook({"Raw": table})) == rows(csv_file(table), "a.csv") == [[" ", None], [None, " NA"]]
+    assert rows(workbook({"Raw": table})) == rows(csv_file(table), "a.csv") == [
+        [" ", None],
+        [None, " NA"],
+    ]
 
 
 @pytest.mark.parametrize(

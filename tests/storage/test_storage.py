@@ -51,7 +51,8 @@ def test_a_keyed_table_merges_null_keys_and_reads_on_from_its_last_snapshot(spar
         table().merge(small_table(spark, key=[key, None], n=[1, 10]), add_up, step=step)
     assert_rows(table().read(), [("a", 2), ("b", 1), ("c", 1), (None, 40)])
     assert table().notes == {"step": 3}
-    assert {Path(file).parent.name for file in table().read().inputFiles()} == {"version=2", "version=3"}
+    folders_read = {Path(file).parent.name for file in table().read().inputFiles()}
+    assert folders_read == {"version=2", "version=3"}
 
 
 def test_an_update_that_stops_before_its_commit_is_invisible_and_redone(spark, output):

@@ -41,22 +41,37 @@ def after_the_table_was_written():
     return stopped_at(keyed_table, "commit_json", after_it_ran=True)
 
 
-def test_an_order_is_withdrawn_at_zero_and_returns_with_all_its_lines(spark, inbox, deliver, output):
+def test_an_order_is_withdrawn_at_zero_and_returns_with_all_its_lines(
+    spark, inbox, deliver, output
+):
     def run():
-        return streaming.stream_order_revenue(streaming.watch_feed(spark, inbox, ORDER_FEED), output).finish()
-
-    charge = {"seq": 20, "order_no": 1, "net": 5.0, "customer_name": "late", "publication_date": "3/1/25"}
+        lines = streaming.watch_feed(spark, inbox, ORDER_FEED)
+        return streaming.stream_order_revenue(lines, output).finish()
+
+    charge = {
+        "seq": 20,
+        "order_no": 1,
+        "net": 5.0,
+        "customer_name": "late",
+        "publication_date": "3/1/25",
+    }
     deliver("order_feed", charge, {**charge, "seq": 21, "net": -5.0}, {"seq": 22, "net": 9.0})
     assert_rows(run(), [])
-    deliver("order_feed", {"seq": 10, "order_no": 1, "net": 2.0, "customer_name": "early", "export_date": APRIL})
+    deliver(
+        "order_feed",
+        {"seq": 10, "order_no": 1, "net": 2.0, "customer_name": "early", "export_date": APRIL},
+    )
     with after_the_table_was_written():
         run()
     assert_rows(run(), [(1, 2, 3, "early", date(2025, 3, 1), APRIL)])
 
 
-def test_a_late_line_counts_in_its_own_week_and_undated_ones_are_set_aside(spark, inbox, deliver, output):
+def test_a_late_line_counts_in_its_own_week_and_undated_ones_are_set_aside(
+    spark, inbox, deliver, output
+):
     def run():
-        return streaming.stream_weekly_revenue(streaming.watch_feed(spark, inbox, INVOICE_FEED), output).finish()
+        lines = streaming.watch_feed(spark, inbox, INVOICE_FEED)
+        return streaming.stream_weekly_revenue(lines, output).finish()
 
     deliver("invoice_feed", {"issue_date": "11/19/24", "revenue": 1.0}, {"issue_date": "TBD"})
     run()
@@ -69,13 +84,16 @@ def test_a_late_line_counts_in_its_own_week_and_undated_ones_are_set_aside(spark
 
 def test_owner_revenue_counts_a_replayed_batch_once(spark, folder, inbox, deliver, output):
     def run():
-        lines, lists = streaming.watch_feed(spark, inbox, LINE_FEED), Lists(Inputs(spark, folder), "Cedar")
+        lines = streaming.watch_feed(spark, inbox, LINE_FEED)
+        lists = Lists(Inputs(spark, folder), "Cedar")
         return streaming.stream_owner_revenue(lines, lists, output).finish()
 
     folder.replace(strategic_accounts=[])
     with pytest.raises(UnusableListError):
         run()
-    folder.add(strategic_accounts=[account("Cedar", "1/1/26", account_number="41", salesperson="Bo")] * 2)
+    folder.add(
+        strategic_accounts=[account("Cedar", "1/1/26", account_number="41", salesperson="Bo")] * 2
+    )
     line = {"insert_date": "3/9/25", "insert_net_price": "2", "operator_name": " BO"}
     deliver("line_feed", {**line, "customer_urn": "41", "operator_name": "keyer"}, {})
     run()
@@ -87,16 +105,25 @@ def test_owner_revenue_counts_a_replayed_batch_once(spark, folder, inbox, delive
 
 def test_an_alert_follows_file_order_rather_than_arrival(spark, folder, inbox, deliver, output):
     def run():
-        lines, lists = streaming.watch_feed(spark, inbox, LINE_FEED), Lists(Inputs(spark, folder), "Cedar")
+        lines = streaming.watch_feed(spark, inbox, LINE_FEED)
+        lists = Lists(Inputs(spark, folder), "Cedar")
         return streaming.stream_conflict_watch(lines, lists, output).finish()
 
     def line(seq, order, flag, export=JANUARY):
         return {"seq": seq, "order_urn": order, "immigration_ad": flag, "export_date": export}
 
     folder.add(order_lists=[listing("immigration", "2.0")])
-    deliver("line_feed", line(20, "1", "Y"), line(30, "1", "N"), line(31, "2", "Y"), line(32, None, "Y"))
+    deliver(
+        "line_feed", line(20, "1", "Y"), line(30, "1", "N"), line(31, "2", "Y"), line(32, None, "Y")
+    )
     assert_rows(run(), [("1", "Y", 30, "N", JANUARY, 2)])
-    deliver("line_feed", line(10, "01", "n"), line(9, "1", None), line(41, "2", "N"), line(42, "", "?", FEBRUARY))
+    deliver(
+        "line_feed",
+        line(10, "01", "n"),
+        line(9, "1", None),
+        line(41, "2", "N"),
+        line(42, "", "?", FEBRUARY),
+    )
     with after_the_table_was_written():
         run()
     assert_rows(run(), [("1", "N", 20, "Y", JANUARY, 4), ("", "Y", 42, "?", FEBRUARY, 2)])
@@ -130,8 +157,28 @@ def test_the_register_names_the_earliest_copy_whenever_it_arrives(spark, inbox,
     assert_rows(
         run(),
         [
-            ("Alder", hashlib.sha256(good).hexdigest(), 3, "export 3.csv", first, ninth, 2, "accepted", 1),
-            ("Birch", hashlib.sha256(bad).hexdigest(), 2, "export 2.xlsx", first, first, 1, "unreadable", None),
+            (
+                "Alder",
+                hashlib.sha256(good).hexdigest(),
+                3,
+                "export 3.csv",
+                first,
+                ninth,
+                2,
+                "accepted",
+                1,
+            ),
+            (
+                "Birch",
+                hashlib.sha256(bad).hexdigest(),
+                2,
+                "export 2.xlsx",
+                first,
+                first,
+                1,
+                "unreadable",
+                None,
+            ),
         ],
     )
     assert_rows(spark.read.parquet(f"{output}/quarantine"), [(2,)], "file_id")

@@ -22,7 +22,9 @@ def close_pairs(names: Iterable[str], listed: Iterable[str]) -> list[tuple[str,
 
 
 def similar_pairs(names: Iterable[str], threshold: float) -> dict[tuple[str, str], float]:
-    pieces = {name: {name[i : i + 3] for i in range(len(name) - 2)} for name in names if len(name) > 2}
+    pieces = {
+        name: {name[i : i + 3] for i in range(len(name) - 2)} for name in names if len(name) > 2
+    }
     pairs = itertools.combinations(sorted(pieces), 2)
     scores = (((a, b), len(pieces[a] & pieces[b]) / len(pieces[a] | pieces[b])) for a, b in pairs)
     return {pair: score for pair, score in scores if score >= threshold}

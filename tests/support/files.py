@@ -15,14 +15,16 @@ _PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 
 
 class RawCell(str):
-    """A cell's XML after its reference, such as ``t="e"><v>#N/A</v>``."""
+    """A cell's XML after its address, such as ``t="e"><v>#N/A</v>``."""
 
 
 def _letters(index: int) -> str:
     return (_letters(index // 26 - 1) if index >= 26 else "") + chr(65 + index % 26)
 
 
-def workbook(sheets: dict[str, Sequence[Sequence]], text: str = "shared", settings: str = "") -> bytes:
+def workbook(
+    sheets: dict[str, Sequence[Sequence]], text: str = "shared", settings: str = ""
+) -> bytes:
     """An ``.xlsx`` file. ``text`` is stored ``shared``, ``inline`` or in ``styled`` pieces."""
     shared = []
 
@@ -53,11 +55,14 @@ def workbook(sheets: dict[str, Sequence[Sequence]], text: str = "shared", settin
         # Parts are numbered against tab order, as they are after a sheet has been moved.
         target = f"worksheets/sheet{len(sheets) - place}.xml"
         data = "".join(row(number, values) for number, values in enumerate(rows, 1))
-        parts[f"xl/{target}"] = f'<worksheet xmlns="{_MAIN}"><sheetData>{data}</sheetData></worksheet>'
+        body = f"<sheetData>{data}</sheetData>"
+        parts[f"xl/{target}"] = f'<worksheet xmlns="{_MAIN}">{body}</worksheet>'
         tabs += f'<sheet name={quoteattr(name)} sheetId="{place + 1}" r:id="s{place}"/>'
         links += f'<Relationship Id="s{place}" Type="{_LINKS}/worksheet" Target="{target}"/>'
     parts["xl/text.xml"] = f'<sst xmlns="{_MAIN}">{"".join(shared)}</sst>'
-    parts["xl/_rels/workbook.xml.rels"] = f'<Relationships xmlns="{_PACKAGE}">{links}</Relationships>'
+    parts["xl/_rels/workbook.xml.rels"] = (
+        f'<Relationships xmlns="{_PACKAGE}">{links}</Relationships>'
+    )
     parts["xl/workbook.xml"] = (
         f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">{settings}<sheets>{tabs}</sheets></workbook>'
     )
@@ -79,7 +84,9 @@ def sheet(table: Table, lines: Sequence[dict]) -> list[list]:
     return [list(table.headers.values()), *[list(map(line.get, table.columns)) for line in lines]]
 
 
-def landed(file_id: int, publisher: str, content: bytes, suffix: str = "xlsx", day: int = 1) -> dict:
+def landed(
+    file_id: int, publisher: str, content: bytes, suffix: str = "xlsx", day: int = 1
+) -> dict:
     return {
         "file_id": file_id,
         "publisher": publisher,

@@ -9,9 +9,8 @@ from tests.support.frames import assert_rows
 def test_every_job_is_listed_and_takes_its_parameters_as_options():
     parser = cli.build_parser()
     assert all(job.__name__ in parser.format_help() for job in [*cli.BATCH_JOBS, *cli.STREAM_JOBS])
-    options = parser.parse_args(
-        "month_end_close --input in --as-of 2026-01-31 --publishers Alder Birch --from-files".split()
-    )
+    command = "month_end_close --input in --as-of 2026-01-31 --publishers Alder Birch --from-files"
+    options = parser.parse_args(command.split())
     assert options.as_of == date(2026, 1, 31)
     assert options.publishers == ["Alder", "Birch"] and options.from_files
 
