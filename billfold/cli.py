@@ -73,6 +73,8 @@ def build_parser() -> argparse.ArgumentParser:
             "--output", required=job in STREAM_JOBS, help="the folder that results are kept in"
         )
         command.add_argument("--show", type=int, default=5, help="rows to print (default: 5)")
+        if job in STREAM_JOBS:
+            command.add_argument("--batch-bytes", type=int, help="the most input for one batch")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name != "output_dir" and parameter.annotation in _OPTION_BY_TYPE:
                 command.add_argument(
@@ -95,15 +97,21 @@ def run_batch(
 
 
 def run_stream(
-    spark: SparkSession, job: Callable, input_dir: str, output_dir: str, **options: object
+    spark: SparkSession,
+    job: Callable,
+    input_dir: str,
+    output_dir: str,
+    batch_bytes: int | None = None,
+    **options: object,
 ) -> DataFrame:
     """Run a streaming job on the files that appear in its feed's folder, or in ``landing``."""
     publisher = STREAM_JOBS[job]
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
     if publisher:
         feed = publisher.feed
-        stream = streaming.watch_feed(spark, f"{input_dir}/{feed.name}.parquet", feed)
+        stream = streaming.watch_feed(spark, f"{input_dir}/{feed.name}.parquet", feed, **limit)
     else:
-        stream = watch_landing_folder(spark, f"{input_dir}/landing")
+        stream = watch_landing_folder(spark, f"{input_dir}/landing", **limit)
     if "lists" in inspect.signature(job).parameters:
         options["lists"] = Lists(Inputs(spark, input_dir), publisher.name)
     return job(stream, output_dir=output_dir, **options).finish()

@@ -83,17 +83,22 @@ def text_of(rows: DataFrame, name: str) -> ColumnOrName:
 
 
 def read_as(rows: DataFrame, name: str, kind: Kind) -> Column:
-    """A column as values of ``kind``. Blank and junk cells become null."""
+    """A column as values of ``kind``. Blank and junk cells become null.
+
+    Values that are stored with the right type already are taken as they are, whatever their size.
+    """
     stored, value = _stored_type(rows, name), col(name)
     if kind is Kind.MONEY and stored.simpleString() in (MONEY, MONEY_TOTAL):
         return value
+    if kind is Kind.WHOLE and isinstance(stored, T.IntegralType):
+        return value.cast(kind.value)
+    if kind.is_temporal and isinstance(stored, TEMPORAL_TYPES):
+        return value.cast(kind.value)
     if kind.is_numeric and isinstance(stored, T.NumericType):
         valid = (value > -NUMBER_LIMIT) & (value < NUMBER_LIMIT)
-        if kind is Kind.WHOLE and isinstance(stored, T.FractionalType):
+        if kind is Kind.WHOLE:
             valid &= value % 1 == 0
         return F.when(valid, value.try_cast(kind.value))
-    if kind.is_temporal and isinstance(stored, TEMPORAL_TYPES):
-        return value.cast(kind.value)
     return kind.parse(text_of(rows, name))
 
 

@@ -22,6 +22,7 @@ class Publisher:
         order, account, advertiser, rep, ad_date, amount: The feed columns with those roles.
             ``account`` is None if the feed has no account numbers.
         layout: The report's columns, in order, with the headers that dashboards know them by.
+            Some are only reserved; a report leaves out those that it does not compute.
         report_key: The column that identifies a report row and orders the report.
         report_amount: The report's revenue column.
         strategic_flag, welcome_back_flag: The report's programme flags, if it has them.

@@ -63,6 +63,7 @@ class Table:
         return coerce_lenient(rows, self.kinds)
 
 
+# Alder's export: its columns, their kinds, and their headers in its workbooks.
 JOB_FEED = Table(
     "job_feed",
     (
@@ -86,6 +87,7 @@ JOB_FEED = Table(
     sheet="Raw",
 )
 
+# Birch's export: its columns, their kinds, and their headers in its workbooks.
 ORDER_FEED = Table(
     "order_feed",
     (
@@ -108,6 +110,7 @@ ORDER_FEED = Table(
     strict=True,
 )
 
+# Cedar's export: its columns and their kinds. Its CSV headers are the column names.
 LINE_FEED = Table(
     "line_feed",
     (
@@ -178,6 +181,7 @@ LINE_FEED = Table(
     ),
 )
 
+# Dogwood's export: its columns, their kinds, and their headers in its workbooks.
 INVOICE_FEED = Table(
     "invoice_feed",
     (
@@ -208,6 +212,7 @@ INVOICE_FEED = Table(
     strict=True,
 )
 
+# The hand-kept lists: the columns that jobs read, and their headers in the spreadsheets.
 PUB_MARKETS = Table(
     "pub_markets",
     (Field("pub", Kind.TEXT, "Pub"), Field("market", Kind.TEXT, "Market")),

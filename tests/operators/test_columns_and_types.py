@@ -44,6 +44,11 @@ def test_doubles_are_read_by_the_same_rules_as_text(spark):
     assert_rows(typed, [(12, Decimal(12)), (None, Decimal("1.0001")), *[(None, None)] * 4])
 
 
+def test_a_stored_integer_is_never_junk(spark):
+    rows = columns.small_table(spark, order_no=[2**62])
+    assert_rows(coerce_lenient(rows, {"order_no": Kind.WHOLE}), [(2**62,)])
+
+
 def test_strict_typing_allows_blanks_but_fails_on_junk(spark):
     def typed(*cells):
         return coerce_strict(columns.small_table(spark, ad_no=cells), {"ad_no": Kind.WHOLE})

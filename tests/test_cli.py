@@ -32,6 +32,7 @@ def test_refused_input_gives_a_message_and_a_failing_status(spark, tmp_path, cap
 def test_the_landing_folder_is_watched_from_the_command_line(spark, tmp_path, output, capsys):
     (tmp_path / "landing" / "Alder").mkdir(parents=True)
     (tmp_path / "landing" / "Alder" / "may.csv").write_bytes(csv_file(sheet(JOB_FEED, [])))
-    assert cli.main(["stream_file_intake", "--input", str(tmp_path), "--output", output]) == 0
+    places = ["--input", str(tmp_path), "--output", output]
+    assert cli.main(["stream_file_intake", *places, "--batch-bytes", "1000"]) == 0
     shown = capsys.readouterr().out
     assert "may.csv" in shown and "accepted" in shown
