@@ -28,13 +28,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     contractions = []
     for number in itertools.count():
         ranks = {f"{end}_rank": F.xxhash64(end, F.lit(number)) for end in "ab"}
-        ranked = edges.select("a", "b").distinct().withColumns(ranks)
+        # Ranges keep the edges of a small hub in one task and split those of a huge one.
+        ranked = edges.select("a", "b").repartitionByRange("b", "a").withColumns(ranks)
         roots = ranked.mapInArrow(local_components, f"node {node_type}, root {node_type}")
         roots = materialize(roots, "roots")
         chosen = roots.groupBy("node").agg(F.min("root").alias("component"))
         contractions.append(chosen)
         links = join_lookup(roots, chosen, ["node"]).where(col("root") != col("component"))
-        edges = materialize(links.select("root", "component").toDF("a", "b"), "edges")
+        edges = materialize(links.select("root", "component").distinct().toDF("a", "b"), "edges")
         if edges.isEmpty():
             break
 

@@ -34,13 +34,13 @@ def misspelt(name: str, edits: int, chance: random.Random) -> str:
 
 
 def test_components_join_a_long_chain_and_a_hub_across_tasks(spark, many_tasks):
-    chain, star = range(400), range(1000, 1400)
+    chain, star = random.Random(1).sample(range(400), 400), range(1000, 1400)
     edges = [*zip(chain, chain[1:]), *[(star[200], leaf) for leaf in star], (2000, 2000), (1, 0)]
     a, b = zip(*edges)
     members = defaultdict(list)
     for node, component in connected_components(small_table(spark, a=a, b=b)).collect():
         members[component].append(node)
-    assert sorted(map(sorted, members.values())) == [list(chain), list(star), [2000]]
+    assert sorted(map(sorted, members.values())) == [sorted(chain), list(star), [2000]]
 
 
 @pytest.mark.parametrize("shape", ["random", "long tail into a loop", "ring"])
