@@ -67,7 +67,7 @@ def ingest_invoice_workbooks(
     """
     folder = output_folder(spark, output_dir)
     register = KeyedTable(spark, f"{folder}/register", ["file_id"])
-    files = Inputs(spark, input_dir).landed_files().where(col("publisher") == DOGWOOD.name)
+    files = Inputs(spark, input_dir).landed_files(DOGWOOD.name)
     if register.exists:
         unseen = files.select("file_id").join(register.read(), "file_id", "left_anti")
         if not unseen.isEmpty():
@@ -93,7 +93,7 @@ def _append(files: DataFrame, publisher: Publisher, register: KeyedTable, folder
 def _reload(
     spark: SparkSession, input_dir: str, output_dir: str | None, publisher: Publisher
 ) -> DataFrame:
-    load = load_files(Inputs(spark, input_dir).landed_files(), publisher)
+    load = load_files(Inputs(spark, input_dir).landed_files(publisher.name), publisher)
     folder = output_folder(spark, output_dir)
     publish_table(load.rejected, f"{folder}/quarantine")
     return publish_table(_typed_lines(load, publisher), f"{folder}/lines")

@@ -161,7 +161,7 @@ def job_report_per_workbook(
     inputs, folder = Inputs(spark, input_dir), output_folder(spark, output_dir)
     lists = Lists(inputs, ALDER.name)
     lists.require_usable(*ALDER.essential_lists)
-    files = inputs.landed_files()
+    files = inputs.landed_files(ALDER.name)
     feed, markets = load_files(files, ALDER), load_files(files, ALDER, PUB_MARKETS)
 
     lines = JOB_FEED.typed(feed.lines.withColumnRenamed("row_no", SEQ))

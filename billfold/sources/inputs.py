@@ -52,15 +52,19 @@ class Inputs:
         entries = self.raw(STACKED_ORDER_LISTS).where(col("list_name") == table.name)
         return require_columns(entries, table.columns, STACKED_ORDER_LISTS.name)
 
-    def landed_files(self) -> DataFrame:
-        """The export files that have arrived, one row each."""
-        folder, stored = f"{self.folder}/landing", f"{self.folder}/landed_files.parquet"
-        if exists(self.spark, folder):
-            return read_landing_folder(self.spark, folder)
-        if not exists(self.spark, stored):
-            raise MissingInputError(f"neither {folder} nor {stored} exists")
-        files = require_columns(self.spark.read.parquet(stored), _LANDED_FILE_COLUMNS, stored)
-        return files.select(*_LANDED_FILE_COLUMNS)
+    def landed_files(self, publisher: str | None = None) -> DataFrame:
+        """The export files that have arrived, one row each: all, or those of one publisher."""
+        landing, stored = f"{self.folder}/landing", f"{self.folder}/landed_files.parquet"
+        if publisher and exists(self.spark, f"{landing}/{publisher}"):
+            files = read_landing_folder(self.spark, f"{landing}/{publisher}")
+        elif exists(self.spark, landing):
+            files = read_landing_folder(self.spark, landing)
+        elif exists(self.spark, stored):
+            files = require_columns(self.spark.read.parquet(stored), _LANDED_FILE_COLUMNS, stored)
+        else:
+            raise MissingInputError(f"neither {landing} nor {stored} exists")
+        files = files.select(*_LANDED_FILE_COLUMNS)
+        return files.where(col("publisher") == publisher) if publisher else files
 
     def _find(self, table: Table) -> str | None:
         paths = (f"{self.folder}/{table.name}.{suffix}" for suffix in _SUFFIXES)
