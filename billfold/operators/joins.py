@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billfold.functions import col
+from billfold.functions import SEQ, col
 from billfold.operators.sizing import fits_broadcast
 from billfold.storage.scratch import materialize
 
@@ -47,7 +47,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
 
     Keys are hashed into a fixed number of slots, and one narrow pass counts the rows per slot.
     A slot with more than one task's share of the rows gets that many salts, and only its part
-    of the lookup is copied. The salt is the row's source partition, so a retried task sends
+    of the lookup is copied. The salt is a hash of the row's identifier (``seq``, or else its first
+    column) and its source partition. That separates even identical rows, and a retried task sends
     every row to the same place again.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -60,7 +61,9 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     salts_by_slot = F.map_from_arrays(F.lit(list(crowded)), F.lit(list(crowded.values())))
     salts = F.coalesce(F.try_element_at(salts_by_slot.cast("map<bigint, int>"), slot), F.lit(1))
 
-    salted_rows = rows.withColumn(_SALT, F.pmod(F.spark_partition_id(), salts))
+    identifier = [SEQ] if SEQ in rows.columns else [c for c in rows.columns if c not in on][:1]
+    lot = F.xxhash64(F.spark_partition_id(), *map(col, identifier))
+    salted_rows = rows.withColumn(_SALT, F.pmod(lot, salts).cast("int"))
     copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     if how == "left":
         # Knowing that keys are unique, Spark leaves this join out of the next join's count.
