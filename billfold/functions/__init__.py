@@ -1,7 +1,7 @@
 """Column expressions. All are built from Spark's own functions and run in the JVM."""
 
 from billfold.functions.aggregates import SEQ, first_present, first_sighting, money_sum
-from billfold.functions.base import ColumnOrName, col, quoted, to_column
+from billfold.functions.base import ColumnOrName, col, let, quoted, to_column
 from billfold.functions.dates import (
     month_start,
     months_apart,
@@ -52,6 +52,7 @@ __all__ = [
     "id_key",
     "is_blank",
     "job_digits",
+    "let",
     "lower_key",
     "mark",
     "market_job_key",

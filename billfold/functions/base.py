@@ -25,6 +25,14 @@ def to_column(column: ColumnOrName) -> Column:
     return col(column) if isinstance(column, str) else column
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once per row.
+
+    Spark otherwise repeats an expression wherever it is used, even for each element of an array.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def column_function(build: Callable[[Column], Column]) -> Callable[[ColumnOrName], Column]:
     """Let a function of one column also take a column name.
 

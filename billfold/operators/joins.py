@@ -2,18 +2,16 @@
 
 Billing data is skewed: a standing order, a house account or the blank key can hold a third of
 all lines. Some lookups are tiny and others grow with the business. ``join_lookup`` therefore
-checks the lookup's size, broadcasts it if it is small, and otherwise salts the crowded keys.
+measures the lookup, broadcasts it if it is small, and otherwise salts the crowded keys.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billfold.functions import SEQ, col
-from billfold.operators.sizing import fits_broadcast
-from billfold.storage.scratch import materialize
+from billfold.operators.sizing import StoredLookup, shuffle_partitions
 
 KEY = "_key"
 
@@ -22,22 +20,23 @@ _SLOTS_PER_PARTITION = 32
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
+    rows: DataFrame, lookup: DataFrame | StoredLookup, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Equi-join ``rows``, whose keys may be skewed, to a lookup with few rows per key.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. For ``left``, the lookup must
-    have one row per key, so that the join adds no rows.
+    have one row per key, so that the join adds no rows. Pass a ``StoredLookup`` to use one lookup
+    in several joins.
     """
-    if not fits_broadcast(lookup):
-        # The estimate ignores filters and grouping. Storing the lookup reveals its true size.
-        lookup = materialize(lookup, "lookup")
-        if not fits_broadcast(lookup):
-            return salted_join(rows, lookup, on, how)
-    return rows.join(F.broadcast(lookup), list(on), how)
+    stored = lookup if isinstance(lookup, StoredLookup) else StoredLookup(lookup)
+    if stored.fits_broadcast:
+        return rows.join(stored.hinted(), list(on), how)
+    return salted_join(rows, stored.rows, on, how)
 
 
-def look_up(rows: DataFrame, key: Column, lookup: DataFrame, how: str = "left") -> DataFrame:
+def look_up(
+    rows: DataFrame, key: Column, lookup: DataFrame | StoredLookup, how: str = "left"
+) -> DataFrame:
     """``join_lookup`` on a computed key, which the lookup holds in its column ``KEY``."""
     return join_lookup(rows.withColumn(KEY, key), lookup, [KEY], how).drop(KEY)
 
@@ -51,13 +50,11 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     column) and its source partition. That separates even identical rows, and a retried task sends
     every row to the same place again.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     # Equal keys of different types, such as int and bigint, must fall into the same slot.
     keys = [col(name).try_cast(rows.schema[name].dataType) for name in on]
     slot = F.pmod(F.xxhash64(*keys), F.lit(partitions * _SLOTS_PER_PARTITION))
-    sizes = dict(rows.groupBy(slot).count().collect())
-    fair_share = sum(sizes.values()) / partitions
-    crowded = {at: math.ceil(size / fair_share) for at, size in sizes.items() if size > fair_share}
+    crowded = _crowded_slots(rows, slot, partitions)
     salts_by_slot = F.map_from_arrays(F.lit(list(crowded)), F.lit(list(crowded.values())))
     salts = F.coalesce(F.try_element_at(salts_by_slot.cast("map<bigint, int>"), slot), F.lit(1))
 
@@ -68,4 +65,13 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     if how == "left":
         # Knowing that keys are unique, Spark leaves this join out of the next join's count.
         copies = copies.dropDuplicates([*on, _SALT])
-    return salted_rows.join(copies, [*on, _SALT], how).drop(_SALT)
+    # Left to itself, Spark would broadcast a large lookup that happens to compress well.
+    return salted_rows.join(copies.hint("merge"), [*on, _SALT], how).drop(_SALT)
+
+
+def _crowded_slots(rows: DataFrame, slot: Column, partitions: int) -> dict[int, int]:
+    """The salts of each slot with more than a task's share. Fewer than ``partitions`` have that."""
+    sizes = rows.groupBy(slot.alias("slot")).count()
+    fair_share = sizes.agg(F.sum("count") / partitions).scalar()
+    crowded = sizes.select("slot", F.ceil(col("count") / fair_share).alias("salts"))
+    return dict(crowded.where(col("salts") > 1).collect())

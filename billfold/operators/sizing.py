@@ -1,24 +1,73 @@
-"""Decisions that depend on how large a table is. None of them reads any data."""
+"""Decisions that depend on how large a table is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from billfold.functions import col
+from billfold.storage.scratch import materialize
 
 BROADCAST_LIMIT = "spark.billfold.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 2**20
 
+_SLOT_BYTES = 8
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate: the stored size of a table, and a pessimistic one for a query."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session wants after a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether the lookup is within the session's broadcast limit."""
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
-    return estimated_bytes(lookup) <= limit
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's size estimate: the compressed size of a table, and a pessimistic one for a query."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def task_count(rows: DataFrame, bytes_per_task: int) -> int:
     """Enough tasks for all cores and for the rows' size, within the session's shuffle setting."""
     spark = rows.sparkSession
     wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // bytes_per_task)
-    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(wanted, shuffle_partitions(spark))
+
+
+class StoredLookup:
+    """A table in scratch space whose size in memory was counted while it was written.
+
+    File sizes cannot bound a broadcast, because repetitive text compresses a hundredfold.
+    """
+
+    def __init__(self, lookup: DataFrame):
+        counted = Observation()
+        cells = [_bytes_in_memory(col(field.name), field.dataType) for field in lookup.schema]
+        size = F.sum(sum(cells, F.lit(_SLOT_BYTES))).alias("bytes")
+        self.rows = materialize(lookup.observe(counted, size), "lookup")
+        self.size: int = counted.get["bytes"] or 0
+
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the table is within the session's broadcast limit."""
+        limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT))
+        return self.size <= int(limit)
+
+    def hinted(self) -> DataFrame:
+        """The rows, marked for a broadcast join if they fit and for a merge join if not."""
+        return self.rows.hint("broadcast" if self.fits_broadcast else "merge")
+
+
+def _bytes_in_memory(value: Column, kind: T.DataType) -> Column:
+    """A value's slot in an uncompressed row, and whatever that slot points to."""
+    slot = F.lit(_SLOT_BYTES).cast("bigint")
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, T.ArrayType):
+        content = F.aggregate(
+            value, slot, lambda total, item: total + _bytes_in_memory(item, kind.elementType)
+        )
+    elif isinstance(kind, T.MapType):
+        keys = _bytes_in_memory(F.map_keys(value), T.ArrayType(kind.keyType))
+        content = keys + _bytes_in_memory(F.map_values(value), T.ArrayType(kind.valueType))
+    elif isinstance(kind, T.StructType):
+        content = sum((_bytes_in_memory(value[part.name], part.dataType) for part in kind), slot)
+    else:
+        return slot
+    return slot + F.zeroifnull(content)

@@ -3,7 +3,7 @@
 import contextlib
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +57,18 @@ def materialize(rows: DataFrame, label: str = "table") -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint,
     the table has a known size, and later passes read only the columns they need.
     """
-    path = scratch_path(rows.sparkSession, label)
+    return _store(rows, scratch_path(rows.sparkSession, label))
+
+
+def materialize_result(
+    spark: SparkSession, compute: Callable[[], DataFrame], label: str = "result"
+) -> DataFrame:
+    """Store what ``compute`` returns, and free the scratch tables that it made on the way."""
+    path = scratch_path(spark, label)
+    with scratch_scope(spark):
+        return _store(compute(), path)
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
