@@ -12,6 +12,7 @@ from billfold.storage.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _application_folders: dict[str, TemporaryFolder] = {}
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch_folder", default=None)
 
@@ -63,10 +64,18 @@ def materialize(rows: DataFrame, label: str = "table") -> DataFrame:
 def materialize_result(
     spark: SparkSession, compute: Callable[[], DataFrame], label: str = "result"
 ) -> DataFrame:
-    """Store what ``compute`` returns, and free the scratch tables that it made on the way."""
-    path = scratch_path(spark, label)
-    with scratch_scope(spark):
-        return _store(compute(), path)
+    """Store what ``compute`` returns, and free the scratch tables that it made on the way.
+
+    Meanwhile Spark frees each step's shuffle files when the step ends, instead of at some later
+    garbage collection. A long job then needs the disk space of its largest step, not of all.
+    """
+    path, before = scratch_path(spark, label), spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        with scratch_scope(spark):
+            return _store(compute(), path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def _store(rows: DataFrame, path: str) -> DataFrame:
