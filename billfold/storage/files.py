@@ -1,4 +1,4 @@
-"""Small bookkeeping files, on whatever file system Spark is configured to reach."""
+"""Folders and small bookkeeping files, on whatever file system Spark is configured to reach."""
 
 import json
 import uuid
@@ -6,6 +6,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from billfold.storage.in_tasks import REPLACED
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
@@ -19,6 +21,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full form of a path, with its scheme, as Spark's readers report it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file was last changed, in milliseconds since 1970."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is absent."""
     file_system, location = _locate(spark, folder)
@@ -37,16 +51,21 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a small JSON file, creating its folder."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, creating its folder."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location)
     try:
-        stream.write(json.dumps(content, indent=2).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a small JSON file, creating its folder."""
+    write_bytes(spark, path, json.dumps(content, indent=2).encode())
+
+
 def commit_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a JSON file that appears whole or not at all, and never replaces another."""
     folder, _, name = path.rpartition("/")
@@ -69,3 +88,49 @@ class TemporaryFolder:
     def remove(self) -> None:
         self._file_system.delete(self._location, True)
         self._file_system.cancelDeleteOnExit(self._location)
+
+
+class DraftFolder:
+    """A hidden folder beside ``target`` that takes its place if the block ends well.
+
+    The folder that it replaces is set aside, not deleted. If the block fails, the draft goes.
+    """
+
+    def __init__(self, spark: SparkSession, target: str):
+        parent, _, name = qualified(spark, target).rpartition("/")
+        unique = f"{name}.{uuid.uuid4().hex}"
+        self._file_system, self._target = _locate(spark, target)
+        self._draft = _locate(spark, f"{parent}/.{unique}")[1]
+        self._aside = _locate(spark, f"{parent}/{REPLACED}/{unique}")[1]
+
+    def __enter__(self) -> str:
+        return self._draft.toString()
+
+    def __exit__(self, failure: type | None, *_: object) -> None:
+        files = self._file_system
+        if failure:
+            files.delete(self._draft, True)
+            return
+        files.mkdirs(self._aside.getParent())
+        if not files.rename(self._target, self._aside):
+            raise OSError(f"{self._target} cannot be replaced")
+        if not files.rename(self._draft, self._target):
+            files.rename(self._aside, self._target)
+            raise OSError(f"{self._draft} cannot be put in place")
+
+
+class OwnFolders:
+    """The folders that this run has made, which are the only ones that it may remove."""
+
+    def __init__(self):
+        self._paths: set[str] = set()
+
+    def add(self, path: str) -> None:
+        self._paths.add(path)
+
+    def remove(self, spark: SparkSession, path: str) -> None:
+        """Delete the folder if this run made it, and otherwise leave it alone."""
+        if path in self._paths:
+            self._paths.remove(path)
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)

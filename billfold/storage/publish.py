@@ -1,12 +1,19 @@
-"""Sinks for finished tables."""
+"""Sinks for finished tables.
 
+A table that replaces another is written beside it and swapped in when it is whole, so a failed
+write leaves the earlier one as it was. What was replaced moves to the folder ``_replaced`` beside
+it. Nothing there is read again, and the storage's retention rules may clear it.
+"""
+
+import functools
 import os
-import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from billfold.functions import col
-from billfold.storage.files import list_names
+from billfold.storage.files import DraftFolder, exists, qualified
+from billfold.storage.in_tasks import slice_folder, withdraw_slices
 from billfold.storage.scratch import scratch_path
 
 # RFC 4180 quoting, with Spark's trimming of padded text turned off.
@@ -18,7 +25,6 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_UNSAFE_IN_PATHS = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
 def output_folder(spark: SparkSession, output_dir: str | os.PathLike | None) -> str:
@@ -38,13 +44,13 @@ def publish_table(rows: DataFrame, path: str, sliced_by: str | None = None) -> D
     Unless they are sliced, sorted rows give files that are sorted too when taken in name order.
     """
     writer = _slice_writer(rows, sliced_by, "static") if sliced_by else rows.write
-    writer.mode("overwrite").parquet(path)
+    _replace(rows.sparkSession, path, writer.parquet)
     return read_back(rows, path)
 
 
 def publish_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder of headed UTF-8 CSV files at ``path``."""
-    rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    _replace(rows.sparkSession, path, rows.write.options(**_CSV_OPTIONS).csv)
 
 
 def replace_slice(rows: DataFrame, path: str, column: str, value: object) -> None:
@@ -52,7 +58,8 @@ def replace_slice(rows: DataFrame, path: str, column: str, value: object) -> Non
 
     The table is created if absent, and no rows clear the slice.
     """
-    rows.drop(column).write.mode("overwrite").parquet(f"{path}/{_slice_folder(column, value)}")
+    folder = f"{path}/{slice_folder(column, value)}"
+    _replace(rows.sparkSession, folder, rows.drop(column).write.parquet)
 
 
 def replace_slices(
@@ -60,25 +67,28 @@ def replace_slices(
 ) -> DataFrame:
     """Replace a table's slices for the values of ``column`` in ``rows``; return the whole table.
 
-    Slices whose value occurs in ``covering`` but not in ``rows`` are cleared. The table is
-    created if absent.
+    Slices whose value occurs in ``covering`` but not in ``rows`` are withdrawn, all in one job. The
+    table is created if absent. Spark stages the new slices and swaps them in when all are whole.
     """
-    earlier = set(list_names(rows.sparkSession, path))
+    spark = rows.sparkSession
+    had_slices = exists(spark, path)
     _slice_writer(rows, column, "dynamic").mode("overwrite").parquet(path)
-    if earlier and covering is not None:
+    if had_slices and covering is not None:
         emptied = covering.select(col(column)).subtract(rows.select(col(column)).distinct())
-        for (value,) in emptied.toLocalIterator():
-            if _slice_folder(column, value) in earlier:
-                replace_slice(rows.limit(0), path, column, value)
+        withdraw = functools.partial(withdraw_slices, table=qualified(spark, path))
+        emptied.mapInArrow(withdraw, emptied.schema).count()
     return read_back(rows, path)
 
 
+def _replace(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    if exists(spark, path):
+        with DraftFolder(spark, path) as draft:
+            write(draft)
+    else:
+        write(path)
+
+
 def _slice_writer(rows: DataFrame, column: str, overwrite_mode: str) -> DataFrameWriter:
     """Rebalancing makes one file of a small slice and spreads a large one over many tasks."""
     writer = rows.hint("rebalance", col(column)).write.partitionBy(column)
     return writer.option("partitionOverwriteMode", overwrite_mode)
-
-
-def _slice_folder(column: str, value: object) -> str:
-    """The folder name that Spark gives a partition."""
-    return f"{column}={_UNSAFE_IN_PATHS.sub(lambda match: f'%{ord(match[0]):02X}', str(value))}"

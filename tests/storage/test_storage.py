@@ -1,16 +1,17 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from billfold.errors import MissingInputError
 from billfold.operators.columns import small_table
 from billfold.storage import keyed_table
-from billfold.storage.files import exists
+from billfold.storage.files import OwnFolders, exists
 from billfold.storage.keyed_table import KeyedTable
 from billfold.storage.publish import publish_table, read_back, replace_slice, replace_slices
-from billfold.storage.scratch import materialize, scratch_scope, shared_folder
+from billfold.storage.scratch import materialize, materialize_result, scratch_scope, shared_folder
 from tests.support.frames import assert_rows
 from tests.support.stops import stopped_at
 
@@ -24,6 +25,14 @@ def test_publishing_replaces_earlier_output(spark, output):
     assert_rows(publish_table(spark.range(1), output), [(0,)])
 
 
+def test_a_failed_write_leaves_the_earlier_table(spark, output):
+    publish_table(spark.range(2), output)
+    failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('on purpose')) AS id")
+    with pytest.raises(Exception, match="on purpose"):
+        publish_table(failing, output)
+    assert_rows(spark.read.parquet(output), [(0,), (1,)])
+
+
 def test_one_slice_is_replaced_without_rewriting_the_others(spark, output):
     rows = small_table(spark, sheet=["Q1/Q2: 50%", "Notes", "Old"], n=[1, 2, 3])
     replace_slices(rows, output, "sheet")
@@ -55,6 +64,32 @@ def test_a_keyed_table_merges_null_keys_and_reads_on_from_its_last_snapshot(spar
     assert folders_read == {"version=2", "version=3"}
 
 
+def test_a_small_merge_reads_and_rewrites_only_part_of_a_large_table(spark, output, many_tasks):
+    table = KeyedTable(spark, output, ["key"], versions_per_snapshot=2)
+    table.upsert(spark.range(200_000).selectExpr("id AS key", "1L AS n"))
+    last_file = max(Path(output, "version=0").glob("*.parquet"))
+    # Made-up damage to the pages of the highest keys: a merge that read them would fail.
+    content, footer = last_file.read_bytes(), pq.read_metadata(last_file).serialized_size + 8
+    last_file.write_bytes(content[:4] + bytes(len(content) - footer - 4) + content[-footer:])
+    last_file.with_name(f".{last_file.name}.crc").unlink()
+
+    for _ in range(3):
+        table.merge(small_table(spark, key=[7, 90_000], n=[1, 1]), add_up)
+    assert_rows(table.matching(small_table(spark, key=[7, 8])), [(7, 4), (8, 1)])
+    folders_read = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert folders_read == {"version=0", "version=3"}
+
+
+def test_superseded_versions_go_if_this_run_wrote_them(spark, output, monkeypatch):
+    table = KeyedTable(spark, output, ["key"], versions_per_snapshot=2)
+    table.upsert(small_table(spark, key=["earlier run"]))
+    monkeypatch.setattr(keyed_table, "_versions_written", OwnFolders())
+    for key in "abc":
+        table.upsert(small_table(spark, key=[key]))
+    assert sorted(path.name[-1] for path in Path(output).glob("version=*")) == ["0", "2", "3"]
+    assert table.read().count() == 4
+
+
 def test_an_update_that_stops_before_its_commit_is_invisible_and_redone(spark, output):
     one = small_table(spark, key=["a"], n=[1])
     KeyedTable(spark, output, ["key"]).upsert(one)
@@ -82,6 +117,17 @@ def test_a_scratch_scope_frees_only_its_own_tables(spark):
     assert exists(spark, outside) and not exists(spark, inside)
 
 
+def test_a_result_outlives_the_scratch_tables_that_it_came_from(spark):
+    steps = []
+
+    def compute():
+        steps.append(materialize(spark.range(3)))
+        return steps[0].where("id > 1")
+
+    assert_rows(materialize_result(spark, compute), [(2,)])
+    assert not exists(spark, steps[0].inputFiles()[0])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
