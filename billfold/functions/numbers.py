@@ -5,7 +5,7 @@ Anything else (``1,200``, ``$5``, ``(5)``, ``12d``, ``NaN``) is junk and reads a
 casts accept more than that, so a pattern guards each of them.
 
 Nearly all cells are written plainly. Each reader tries that form first, which is several times
-cheaper than extracting the number and parsing it as a wide decimal.
+cheaper than checking and extracting a number of any spelling.
 """
 
 from pyspark.sql import Column
@@ -18,36 +18,50 @@ MONEY = "decimal(18,4)"
 MONEY_TOTAL = "decimal(28,4)"
 NUMBER_LIMIT = 10**13
 
-_NUMBER = rf"\A{PADDING}([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?0*\d{{1,3}})?){PADDING}\z"
-# The digits of such a cell. A zero loses its exponent, or Spark would find 0e50 too large.
-_NUMERAL = r"[+-]?(?:[0.]++(?!\d)|[\d.]++(?:[eE][+-]?\d+)?)"
+_NUMBER = rf"\A{PADDING}[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?{PADDING}\z"
+# What lies between such a cell's padding.
+_NUMERAL = r"[-+.\deE]++"
 _PLAIN_NUMBER = r"\A-?\d{1,13}+(?:\.\d+)?\z"
 _PLAIN_WHOLE = r"\A\d{1,13}+\z"
+# A double is rounded, so these settle what it cannot: whether a number is zero, lies just below
+# the limit, or has at most the 13 significant digits that a whole one can have.
+_ZERO = r"\A[^1-9eE]*+(?:[eE]|\z)"
+_STARTS_WITH_NINE = r"\A[^1-9]*+9"
+_FEW_DIGITS = r"\A[^1-9eE]*+(?:\d\.?){0,13}+[0.]*+(?!\d)"
+_LEAST_AMOUNT = 1e-5
 
 
-def _exact(text: Column) -> Column:
-    """A cell that matches ``_NUMBER`` as a decimal, whose 13 integer digits limit its size."""
-    return F.regexp_extract(text, _NUMERAL, 0).try_cast("decimal(38,25)")
+def _numeral(text: Column) -> Column:
+    return F.regexp_extract(text, _NUMERAL, 0)
+
+
+def _is_number(text: Column) -> Column:
+    size = F.abs(_numeral(text).try_cast("double"))
+    rounded_up = (size == NUMBER_LIMIT) & text.rlike(_STARTS_WITH_NINE)
+    return text.rlike(_NUMBER) & ((size < NUMBER_LIMIT) | rounded_up)
 
 
 @column_function
 def parse_number(text: Column) -> Column:
     """The cell as a double."""
     plain = F.when(text.rlike(_PLAIN_NUMBER), text.cast("double"))
-    is_number = text.rlike(_NUMBER) & _exact(text).isNotNull()
-    return plain.when(is_number, F.regexp_extract(text, _NUMERAL, 0).cast("double"))
+    return plain.when(_is_number(text), _numeral(text).try_cast("double"))
 
 
 @column_function
 def parse_whole(text: Column) -> Column:
-    """The cell as a bigint. ``12.0``, ``012`` and ``1.2e1`` give 12; a fraction is junk."""
-    exact = _exact(text)
+    """The cell as a bigint. ``12.0``, ``012`` and ``1.2e1`` give 12; any fraction is junk."""
+    value = _numeral(text).try_cast("double")
+    is_whole = text.rlike(_NUMBER) & text.rlike(_FEW_DIGITS) & (value % 1 == 0)
+    in_range = text.rlike(_ZERO) | F.abs(value).between(1, NUMBER_LIMIT - 1)
     plain = F.when(text.rlike(_PLAIN_WHOLE), text.cast("bigint"))
-    return plain.when(text.rlike(_NUMBER) & (exact % 1 == 0), exact.cast("bigint"))
+    return plain.when(is_whole & in_range, value.try_cast("bigint"))
 
 
 @column_function
 def parse_money(text: Column) -> Column:
     """The cell as an exact amount, rounded half away from zero to four places."""
+    # Rounding a decimal takes time in proportion to its exponent, which may have any length.
+    is_dust = F.abs(_numeral(text).try_cast("double")) < _LEAST_AMOUNT
     plain = F.when(text.rlike(_PLAIN_NUMBER), text.cast(MONEY))
-    return plain.when(text.rlike(_NUMBER), _exact(text).cast(MONEY))
+    return plain.when(_is_number(text), F.when(is_dust, "0").otherwise(_numeral(text)).cast(MONEY))

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from billfold import functions as fn
 
 JUNK_NUMBERS = ["1,200", "$5", "(5)", "12d", "NaN", "Infinity", "1e13", "-1e13", "1e999", "٣", "."]
-JUNK_NUMBERS += ["1e", "0x10", "1 2", "1e-999999999", "", " ", None]
+JUNK_NUMBERS += ["1e", "0x10", "1 2", "1e99999999999", "", " ", None]
 JUNK_DATES = ["2025-02-29", " 2/30/24", "13/1/25", "2025-3-1", "3/1/025", "2025-03-01T09:30", "TBD"]
 JUNK_DATES += ["3/1/25 24:00", "3/1/25 9:60", "3/1/25  9:30", "0000-01-01", "45000", "", None]
 
@@ -54,18 +54,24 @@ EXAMPLES = {
     fn.mark: {" y": "Y", "Yes": "YES", "NaN": None, " ": None, None: None},
     fn.yes_no: {"1": "Y", " TRUE": "Y", "Y": "N", "1.0": "N", None: "N"},
     fn.parse_whole: {"12": 12, "12.0": 12, "\xa0012 ": 12, "1.2e1": 12, "-3": -3, "1.5": None}
-    | dict.fromkeys(JUNK_NUMBERS),
+    | {"0e1000": 0, f"1{'0' * 1200}e-1200": 1, "-9999999999999.000": 1 - 10**13}
+    | dict.fromkeys(["1e-30", "1e-999999999", f"1.{'0' * 40}1", *JUNK_NUMBERS]),
     fn.parse_number: {
         "1.5": 1.5,
         " +.1": 0.1,
         "5.": 5.0,
         "25E-31": 25e-31,
+        "1e-999999999": 0.0,
+        f" 9999999999999.{'9' * 40}": 1e13,
     } | dict.fromkeys(JUNK_NUMBERS),
     fn.parse_money: {
         "0.00005": Decimal("0.0001"),
         " -0.00005": Decimal("-0.0001"),
         "0.000049999": Decimal(0),
         "0e50": Decimal(0),
+        "1e-999999999": Decimal(0),
+        f" 0.00004{'9' * 40}": Decimal(0),
+        f"15{'0' * 1200}e-1201": Decimal("1.5"),
         "1234e-2": Decimal("12.34"),
         "9999999999999.99995": Decimal(10**13),
     }
