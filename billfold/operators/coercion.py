@@ -118,17 +118,24 @@ def coerce_keeping_junk(rows: DataFrame, kinds: Mapping[str, Kind], prefix: str)
     return coerce_lenient(rows.withColumns(raw), kinds).withColumns(losses)
 
 
-def coerce_strict(rows: DataFrame, kinds: Mapping[str, Kind]) -> DataFrame:
-    """Apply declared types. Blank cells become null; junk fails the job, quoting the cell."""
-    require_columns(rows, kinds)
-
-    def checked(name: str, kind: Kind) -> Column:
-        text = to_column(text_of(rows, name))
-        complaint = F.concat(F.lit(f"{name} is declared {kind.name.lower()} but holds "), text)
-        failure = F.when(~is_blank(text), F.raise_error(complaint))
-        return F.coalesce(read_as(rows, name, kind), failure)
+def coerce_strict(
+    rows: DataFrame, kinds: Mapping[str, Kind], table: str = "the table"
+) -> DataFrame:
+    """Apply declared types. Blank cells become null; junk is refused, quoting a cell per column.
 
-    return rows.withColumns({name: checked(name, kind) for name, kind in kinds.items()})
+    The check is a pass of its own, so it covers columns that the job goes on to ignore. Store the
+    rows first if they are costly.
+    """
+    junk = coerce_keeping_junk(rows, kinds, "_junk_")
+    examples = junk.agg(*[F.min(col(f"_junk_{name}")) for name in kinds]).first()
+    problems = {
+        name: f"declared {kind.name.lower()}, holds {example}"
+        for (name, kind), example in zip(kinds.items(), examples)
+        if example is not None
+    }
+    if problems:
+        raise MistypedColumnsError(table, problems)
+    return coerce_lenient(rows, kinds)
 
 
 def require_numeric_storage(rows: DataFrame, kinds: Mapping[str, Kind], table: str) -> DataFrame:

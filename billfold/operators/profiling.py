@@ -21,6 +21,7 @@ class _Form(enum.IntEnum):
     DECIMAL = 2
     BOOLEAN = 4
     TEXT = 8
+    DATE = 16
 
 
 def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -44,21 +45,8 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         ordinal=[ordinal for _, ordinal, _ in fields],
         is_temporal=[isinstance(field.dataType, TEMPORAL_TYPES) for _, _, field in fields],
     )
-    by_column = stack(cells).groupBy("id")
-    counts = by_column.agg(
-        F.count("*").alias("row_count"),
-        F.count_if(col("form") == _Form.MISSING.value).alias("missing_count"),
-        F.bit_or("form").alias("forms"),
-    )
-    forms, complete = col("forms"), col("missing_count") == 0
-    inferred = (
-        F.when(complete & (forms == _Form.INTEGER.value), "int")
-        .when(forms <= int(_Form.INTEGER | _Form.DECIMAL), "float")
-        .when(complete & (forms == _Form.BOOLEAN.value), "bool")
-        .when(col("is_temporal"), "datetime")
-        .otherwise("str")
-    )
-    described = columns.join(counts, "id", "left").fillna(0)
+    inferred = _plain_type().when(col("is_temporal"), "datetime").otherwise("str")
+    described = columns.join(_count_forms(stack(cells), ["id"]), "id", "left").fillna(0)
     return described.select(
         "table_name",
         "column_name",
@@ -69,6 +57,18 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def propose_types(cells: DataFrame, column: Sequence[str]) -> DataFrame:
+    """``profile`` for spreadsheets: from one row per ``cell``, a row per value of ``column``.
+
+    Gives ``row_count``, ``missing_count`` and ``inferred_type``. Where all cells that are present
+    are marked as ``dated``, the type is ``datetime64[ns]``.
+    """
+    form = F.when(col("dated") & ~is_blank("cell"), _Form.DATE.value).otherwise(_form("cell"))
+    inferred = _plain_type().when(col("forms") == _Form.DATE.value, "datetime64[ns]")
+    counts = _count_forms(cells.withColumn("form", form), column)
+    return counts.withColumn("inferred_type", inferred.otherwise("str")).drop("forms")
+
+
 def type_violations(rows: DataFrame, kinds: Mapping[str, Kind], groups: Sequence[str]) -> DataFrame:
     """Test text columns against their declared numeric kinds, per group and ``column_name``.
 
@@ -98,6 +98,24 @@ def type_violations(rows: DataFrame, kinds: Mapping[str, Kind], groups: Sequence
     )
 
 
+def _count_forms(cells: DataFrame, column: Sequence[str]) -> DataFrame:
+    return cells.groupBy(*column).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(col("form") == _Form.MISSING.value).alias("missing_count"),
+        F.bit_or("form").alias("forms"),
+    )
+
+
+def _plain_type() -> Column:
+    """The cases of a column's counted forms that are a number or a truth value."""
+    forms, complete = col("forms"), col("missing_count") == 0
+    return (
+        F.when(complete & (forms == _Form.INTEGER.value), "int")
+        .when(forms <= int(_Form.INTEGER | _Form.DECIMAL), "float")
+        .when(complete & (forms == _Form.BOOLEAN.value), "bool")
+    )
+
+
 def _as_text(field: T.StructField) -> str:
     """SQL for a cell as text. All numbers of one type have one form, so a stand-in does."""
     value = quoted(field.name)

@@ -9,14 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from billfold.functions import col
 from billfold.publishers import ALDER, BIRCH, CEDAR, DOGWOOD, Publisher
 from billfold.sources.inputs import Inputs
-from billfold.sources.landing import (
-    Load,
-    deliveries,
-    first_deliveries,
-    judge_files,
-    load_files,
-    only_files,
-)
+from billfold.sources.landing import Load, deliveries, first_deliveries, judge_files, load_files
 from billfold.storage.keyed_table import KeyedTable
 from billfold.storage.publish import output_folder, publish_table, replace_slice
 from billfold.storage.scratch import materialize
@@ -63,28 +56,29 @@ def ingest_invoice_workbooks(
 
     Each run that finds new files writes one slice of ``lines`` and then enters the files in
     ``register``. A run that stops in between is redone into the same slice, so no line is
-    loaded twice.
+    loaded twice. New content under a name that was used before is a new file.
     """
     folder = output_folder(spark, output_dir)
     register = KeyedTable(spark, f"{folder}/register", ["file_id"])
     files = Inputs(spark, input_dir).landed_files(DOGWOOD.name)
+    arrivals = deliveries(files)
     if register.exists:
-        unseen = files.select("file_id").join(register.read(), "file_id", "left_anti")
-        if not unseen.isEmpty():
-            _append(only_files(files, unseen), DOGWOOD, register, folder)
-    else:
-        _append(files, DOGWOOD, register, folder)
+        arrivals = arrivals.join(register.read(), "file_id", "left_anti")
+    arrivals = materialize(arrivals, "arrivals")
+    if not (register.exists and arrivals.isEmpty()):
+        _append(files, arrivals, DOGWOOD, register, folder)
     lines = spark.read.parquet(f"{folder}/lines")
     return lines.where(col("load") < register.next_version).drop("load")
 
 
-def _append(files: DataFrame, publisher: Publisher, register: KeyedTable, folder: str) -> None:
-    arrivals = materialize(deliveries(files), "arrivals")
+def _append(
+    files: DataFrame, arrivals: DataFrame, publisher: Publisher, register: KeyedTable, folder: str
+) -> None:
     originals = first_deliveries(arrivals)
     if register.exists:
         known = register.read().select("digest").distinct()
         originals = originals.join(known, "digest", "left_anti")
-    load = load_files(only_files(files, originals), publisher)
+    load = load_files(files, publisher, only=originals)
     replace_slice(load.rejected, f"{folder}/quarantine", "load", register.next_version)
     replace_slice(_typed_lines(load, publisher), f"{folder}/lines", "load", register.next_version)
     register.upsert(arrivals)

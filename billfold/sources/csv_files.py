@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from billfold.errors import InputError
 from billfold.functions import NULL_WORDS, SEQ, col
 from billfold.operators.columns import strip_headers
 from billfold.sources.file_order import number_in_file_order
 from billfold.storage.scratch import materialize
 
+# The text of a record that does not fit its header. Spark would silently cut off its extra cells.
+_MISFIT = "_misfit"
+_QUOTED_CELL = r'(?:\A[\r\n]*+|(?<=,))"(?:[^"]++|"")*+"'
+
 
 def read_csv(
     spark: SparkSession,
@@ -24,30 +29,39 @@ def read_csv(
 
     Files are UTF-8 with doubled quotes, and are taken in name order. All must have the same
     header. Columns are text unless there is a ``schema`` or the option ``inferSchema=True``.
-    Empty cells and ``null_words`` are null. Files that have a ``seq`` column keep theirs.
+    Empty cells and ``null_words`` are null. Files that have a ``seq`` column keep theirs. A short
+    record is padded with nulls, and one that is longer than the header fails the read.
 
     A file whose cells may hold line breaks is read by one task. Without them, set
-    ``line_breaks_in_cells`` to false and large files are split.
+    ``line_breaks_in_cells`` to false and large files are split. Either way it is parsed once.
     """
     reader = spark.read.options(
         header=True, escape='"', enforceSchema=False, multiLine=line_breaks_in_cells, **options
     )
-    scan = reader.csv(path, schema=schema)
+    fields = (schema or reader.csv(path).schema).fields
+    with_misfit = T.StructType([*fields, T.StructField(_MISFIT, T.StringType())])
+    scan = reader.csv(path, with_misfit, columnNameOfCorruptRecord=_MISFIT)
     cells = [
         F.when(~col(field.name).isin(list(null_words)), col(field.name)).alias(field.name)
         if null_words and isinstance(field.dataType, T.StringType)
         else col(field.name)
-        for field in scan.schema
+        for field in fields
     ]
-    if SEQ in scan.columns:
-        return strip_headers(scan.select(*cells).withColumn(SEQ, col(SEQ).cast("bigint")))
-
+    commas = F.regexp_count(F.regexp_replace(_MISFIT, _QUOTED_CELL, ""), F.lit(","))
     placed = scan.select(
         *cells,
+        F.when(commas >= len(fields), col(_MISFIT)).alias("_overlong"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_position"),
     )
     # Positions depend on how splits are packed into tasks, so they are fixed by storing them.
-    numbered = number_in_file_order(materialize(placed, "csv"), ["_file", "_split"], "_position")
-    return strip_headers(numbered.select(SEQ, *map(col, scan.columns)))
+    rows = materialize(placed, "csv")
+    if overlong := rows.where(col("_overlong").isNotNull()).select("_file", "_overlong").first():
+        raise InputError("{}: a record is longer than its header: {:.200}".format(*overlong))
+
+    names = [field.name for field in fields]
+    if SEQ in names:
+        return strip_headers(rows.select(*map(col, names)).withColumn(SEQ, col(SEQ).cast("bigint")))
+    numbered = number_in_file_order(rows, ["_file", "_split"], "_position")
+    return strip_headers(numbered.select(SEQ, *map(col, names)))

@@ -1,38 +1,40 @@
-"""Turning the bytes of one workbook or CSV file into rows of text cells.
+"""Turning workbooks and CSV files into rows of text cells.
 
 This runs inside Spark tasks, one file at a time, and only decodes. Typing, judging and loading
-the rows is Spark's work; see ``billfold.sources.sheets``. Rows are streamed, so a task holds
-no more than a file's bytes and its shared strings.
+the rows is Spark's work; see ``billfold.sources.sheets``. Rows are streamed in batches, and their
+cells are picked with Arrow.
 """
 
 import csv
-import datetime
-import functools
 import io
 import itertools
-import posixpath
-import re
 import zipfile
 import zlib
-from collections.abc import Callable, Iterator, Mapping
-from typing import NamedTuple
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from typing import BinaryIO, NamedTuple
 from xml.etree import ElementTree
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from billfold.sources.workbook import DateNumber, Number, Record, Workbook
+from billfold.storage.in_tasks import open_file
 
 UNREADABLE = "unreadable"
 NO_SHEET = "no_sheet"
 MISSING_COLUMNS = "missing_columns"
 
-DECODED_FIELDS = (
-    pa.field("row_no", pa.int64()),
-    pa.field("cells", pa.list_(pa.string())),
-    pa.field("problem", pa.string()),
-    pa.field("detail", pa.string()),
+_TEXTS = pa.list_(pa.string())
+_OUTCOME = {"problem": pa.string(), "detail": pa.string()}
+DECODED = pa.schema({"part": pa.int32(), "row_no": pa.int64(), "cells": _TEXTS, **_OUTCOME})
+EXPLORED = pa.schema(
+    {"sheet_no": pa.int32(), "sheet_name": pa.string(), "headers": _TEXTS, "cells": _TEXTS}
+    | {"dated": pa.list_(pa.bool_()), **_OUTCOME}
 )
 
 _ROWS_PER_BATCH = 4096
-_ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
+_LONGEST_CELL = 2**31 - 1
 # What the standard library raises for damaged archives, XML, CSV and encodings.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -47,8 +49,6 @@ _DAMAGE = (
     ValueError,
 )
 
-Record = list[str | None]
-
 
 class SheetSpec(NamedTuple):
     """What to take from a file.
@@ -70,184 +70,156 @@ class Rejection(Exception):
     """A file that yields no table. The arguments are the problem and a detail."""
 
 
-class _Number(str):
-    """The stored digits of a numeric workbook cell."""
-
-    epoch = datetime.datetime(1899, 12, 30)
-
-    def as_time(self) -> str:
-        """The number as days since the epoch, or unchanged (and so junk) if that is no time."""
+class Export:
+    """One file, given by its bytes or by its location. A workbook is opened once for all sheets."""
+
+    def __init__(self, name: str, source: bytes | str):
+        self._is_csv, self._source = name.lower().endswith(".csv"), source
+        self._workbook: Workbook | None = None
+
+    @property
+    def workbook(self) -> Workbook:
+        self._workbook = self._workbook or Workbook(_open(self._source))
+        return self._workbook
+
+    @property
+    def sheet_names(self) -> list[str | None]:
+        return [None] if self._is_csv else self.workbook.sheet_names
+
+    def sheet(self, sheet: str | int) -> tuple[list[str], Iterator[list[Record]]]:
+        """The stripped cells of a sheet's first row, and its other rows in batches."""
+        if self._is_csv:
+            csv.field_size_limit(_LONGEST_CELL)
+            text = io.TextIOWrapper(_open(self._source), encoding="utf-8-sig", newline="")
+            records = csv.reader(text, strict=True)
+        else:
+            places = [at for at, name in enumerate(self.sheet_names) if sheet in (at, name)]
+            if not places:
+                raise Rejection(NO_SHEET, f"the workbook has no sheet {sheet!r}")
+            records = self.workbook.records(places[0])
+        header = [(cell or "").strip() for cell in next(records, [])]
+
+        def batches() -> Iterator[list[Record]]:
+            while batch := list(itertools.islice(records, _ROWS_PER_BATCH)):
+                if self._is_csv and (longest := max(map(len, batch))) > len(header):
+                    raise csv.Error(f"a record has {longest} cells for {len(header)} headers")
+                yield batch
+
+        return header, batches()
+
+    def data_rows(self, spec: SheetSpec) -> Iterator[pa.ListArray]:
+        """Batches of the rows that have a value under some wanted header. Missing cells are null.
+
+        A ``Rejection`` may follow rows that were already yielded: damage can lie anywhere.
+        """
         try:
-            elapsed = datetime.timedelta(seconds=round(float(self) * 86400))
-            return (self.epoch + elapsed).isoformat(" ")
-        except (OverflowError, ValueError):
-            return self
-
-
-class _Number1904(_Number):
-    epoch = datetime.datetime(1904, 1, 1)
-
-
-def _csv_records(content: bytes) -> Iterator[Record]:
-    csv.field_size_limit(max(len(content), csv.field_size_limit()))
-    text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
-    return csv.reader(text, strict=True)
-
-
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag == tag:
-                yield element
-                element.clear()
-
-
-def _rich_text(item: ElementTree.Element, ns: str) -> str:
-    """Text that is stored whole or in styled runs, without its phonetic guides."""
-    runs = [item, *item.findall(f"{ns}r")]
-    text = "".join([run.findtext(f"{ns}t", "") for run in runs])
-    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
-
-
-def _column_index(letters: str) -> int:
-    if not re.fullmatch("[A-Z]{1,3}", letters):
-        raise ValueError(f"bad cell address {letters}")
-    return functools.reduce(lambda index, letter: index * 26 + ord(letter) - 64, letters, 0) - 1
-
-
-def _cell_reader(ns: str, shared: list[str], number: type[_Number]) -> Callable:
-    value_tag = f"{ns}v"
-
-    def read(cell: ElementTree.Element) -> str | None:
-        kind, stored = cell.get("t", "n"), cell.findtext(value_tag)
-        if kind == "inlineStr":
-            return "".join([_rich_text(item, ns) for item in cell.findall(f"{ns}is")])
-        if not stored or kind == "e":
-            return None
-        if kind == "s":
-            return shared[int(stored)]
-        if kind == "n":
-            return number(stored)
-        if kind == "b":
-            return str(stored == "1")
-        if kind == "d":
-            return stored.replace("T", " ").removesuffix("Z").partition(".")[0]
-        return stored
-
-    return read
-
-
-def _workbook_records(content: bytes, sheet: str | int) -> Iterator[Record]:
-    archive = zipfile.ZipFile(io.BytesIO(content))
-    if damaged := archive.testzip():
-        raise zipfile.BadZipFile(f"{damaged} is damaged")
-    book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
-    ns = book.tag.removesuffix("workbook")
-
-    parts, shared = {}, []
-    for link in ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels")):
-        part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
-        parts[link.attrib["Id"]] = part
-        if link.attrib["Type"].endswith("/sharedStrings"):
-            shared = [_rich_text(item, ns) for item in _elements(archive, part, f"{ns}si")]
-
-    tabs = enumerate(book.iter(f"{ns}sheet"))
-    tab = next((tab for place, tab in tabs if sheet in (place, tab.get("name"))), None)
-    if tab is None:
-        raise Rejection(NO_SHEET, f"the workbook has no sheet {sheet!r}")
-    link_id = {name.rpartition("}")[2]: value for name, value in tab.items()}["id"]
-
-    uses_1904 = any(pr.get("date1904") in ("1", "true") for pr in book.iter(f"{ns}workbookPr"))
-    read = _cell_reader(ns, shared, _Number1904 if uses_1904 else _Number)
-    column_index = functools.cache(_column_index)
-    for row in _elements(archive, parts[link_id], f"{ns}row"):
-        record = []
-        for cell in row.findall(f"{ns}c"):
-            address = cell.get("r")
-            index = column_index(address.rstrip("0123456789")) if address else len(record)
-            record += [None] * (index + 1 - len(record))
-            record[index] = read(cell)
-        yield record
-
-
-def _header_and_records(
-    file_name: str, content: bytes, sheet: str | int
-) -> tuple[list[str], Iterator[Record]]:
-    is_csv = file_name.lower().endswith(".csv")
-    records = _csv_records(content) if is_csv else _workbook_records(content, sheet)
-    header = [(cell or "").strip() for cell in next(records, [])]
-
-    def no_longer_than_header(record: Record) -> Record:
-        if len(record) > len(header):
-            raise csv.Error(f"a record has {len(record)} cells for {len(header)} headers")
-        return record
-
-    return header, map(no_longer_than_header, records) if is_csv else records
-
-
-def read_header(file_name: str, content: bytes, sheet: str | int) -> list[str]:
+            header, batches = self.sheet(spec.sheet)
+            if absent := [name for name in spec.headers if name not in header]:
+                # Damage further down outranks absent headers, so the rest must still be read.
+                for _ in batches:
+                    pass
+                raise Rejection(MISSING_COLUMNS, "|".join(absent))
+            dates = [] if self._is_csv else list(map(header.index, spec.date_headers))
+            for batch in batches:
+                for place, record in itertools.product(dates, batch):
+                    if place < len(record) and isinstance(record[place], Number):
+                        record[place] = self.workbook.as_time(record[place])
+                cells, filled = _pick(batch, list(map(header.index, spec.headers)), spec.null_words)
+                yield cells.filter(filled)
+        except _DAMAGE as error:
+            raise _unreadable(error) from error
+
+
+def read_header(file_name: str, source: bytes | str, sheet: str | int) -> list[str]:
     """The stripped cells of a sheet's first row; none if the file is unusable."""
     try:
-        return _header_and_records(file_name, content, sheet)[0]
+        return Export(file_name, source).sheet(sheet)[0]
     except (Rejection, *_DAMAGE):
         return []
 
 
-def data_rows(file_name: str, content: bytes, spec: SheetSpec) -> Iterator[Record]:
-    """The rows that have a value under some wanted header, with missing cells as None.
-
-    A ``Rejection`` may follow rows that were already yielded: damage can lie anywhere.
-    """
-    try:
-        header, records = _header_and_records(file_name, content, spec.sheet)
-        if absent := [name for name in spec.headers if name not in header]:
-            # Damage further down outranks absent headers, so the rest must still be read.
-            for _ in records:
-                pass
-            raise Rejection(MISSING_COLUMNS, "|".join(absent))
-
-        places = [header.index(name) for name in spec.headers]
-        dates = [place for place, name in enumerate(spec.headers) if name in spec.date_headers]
-        missing = {None, "", *spec.null_words}
-        for record in records:
-            record += [None] * (len(header) - len(record))
-            cells = [None if record[place] in missing else record[place] for place in places]
-            for place in dates:
-                if isinstance(cells[place], _Number):
-                    cells[place] = cells[place].as_time()
-            if any(cells):
-                yield cells
-    except _DAMAGE as error:
-        raise Rejection(UNREADABLE, f"{type(error).__name__}: {error}") from error
-
-
-def _decoded_columns(file_name: str, content: bytes, spec: SheetSpec | None) -> Iterator[list]:
-    """Values for ``DECODED_FIELDS``: batches of data rows, then the file's closing row."""
-    problem = detail = None
-    try:
-        if spec is None:
-            raise Rejection(UNREADABLE, "the publisher is unknown")
-        rows, row_no = data_rows(file_name, content, spec), 1
-        while batch := list(itertools.islice(rows, _ROWS_PER_BATCH)):
-            nulls = [None] * len(batch)
-            yield [range(row_no, row_no + len(batch)), batch, nulls, nulls]
-            row_no += len(batch)
-    except Rejection as rejection:
-        problem, detail = rejection.args
-    yield [[None], [None], [problem], [detail]]
-
-
 def decode_batches(
-    batches: Iterator[pa.RecordBatch], specs: Mapping[str, SheetSpec]
+    batches: Iterator[pa.RecordBatch], specs: Mapping[str, Sequence[SheetSpec]]
+) -> Iterator[pa.RecordBatch]:
+    """Files to the ``DECODED`` rows of their publisher's specs, each with a closing row."""
+
+    def decode(export: Export, publisher: str) -> Iterator[dict]:
+        if publisher not in specs:
+            yield {"part": [0], "problem": [UNREADABLE], "detail": ["the publisher is unknown"]}
+        for part, spec in enumerate(specs.get(publisher, [])):
+            row_no, problem, detail = 1, None, None
+            try:
+                for cells in export.data_rows(spec):
+                    numbers = np.arange(row_no, row_no + len(cells))
+                    yield {"part": [part] * len(cells), "row_no": numbers, "cells": cells}
+                    row_no += len(cells)
+            except Rejection as rejection:
+                problem, detail = rejection.args
+            yield {"part": [part], "problem": [problem], "detail": [detail]}
+
+    return _each_file(batches, decode, DECODED)
+
+
+def explore_batches(
+    batches: Iterator[pa.RecordBatch], null_words: frozenset[str]
+) -> Iterator[pa.RecordBatch]:
+    """Files to ``EXPLORED`` rows: each sheet's headers, its data rows, and any problem."""
+
+    def explore(export: Export, _: str) -> Iterator[dict]:
+        try:
+            for number, name in enumerate(export.sheet_names, 1):
+                header, record_batches = export.sheet(number - 1)
+                yield {"sheet_no": [number], "sheet_name": [name], "headers": [header]}
+                places = [place if text else _LONGEST_CELL for place, text in enumerate(header)]
+                for batch in record_batches:
+                    cells, filled = _pick(batch, places, null_words)
+                    kept = itertools.compress(batch, filled)
+                    rows = {"sheet_no": [number] * filled.sum(), "cells": cells.filter(filled)}
+                    if name is not None:
+                        rows["dated"] = [[isinstance(c, DateNumber) for c in row] for row in kept]
+                    yield rows
+        except _DAMAGE as error:
+            yield {name: [text] for name, text in zip(_OUTCOME, _unreadable(error).args)}
+
+    return _each_file(batches, explore, EXPLORED)
+
+
+def _each_file(
+    batches: Iterator[pa.RecordBatch],
+    read: Callable[[Export, str], Iterator[dict]],
+    added: pa.Schema,
 ) -> Iterator[pa.RecordBatch]:
-    """Decode each file by its publisher's spec, repeating all its columns but ``file_bytes``."""
+    """What ``read`` gives for each file, beside all the file's columns but ``file_bytes``."""
     for files in batches:
         carried = files.drop_columns(["file_bytes"])
-        names, publishers = files["file_name"].to_pylist(), files["publisher"].to_pylist()
-        for index, content in enumerate(files["file_bytes"]):
-            spec = specs.get(publishers[index])
-            for columns in _decoded_columns(names[index], content.as_py(), spec):
-                decoded = carried.take(pa.repeat(index, len(columns[0])))
-                for field, values in zip(DECODED_FIELDS, columns):
-                    decoded = decoded.append_column(field, pa.array(values, field.type))
-                yield decoded
+        for index, file in enumerate(carried.to_pylist()):
+            content = files["file_bytes"][index].as_py()
+            export = Export(file["file_name"], file["file_path"] if content is None else content)
+            for columns in read(export, file["publisher"]):
+                count = max(map(len, columns.values()))
+                rows = carried.take(pa.repeat(index, count))
+                for field in added:
+                    values = columns.get(field.name, pa.nulls(count, field.type))
+                    rows = rows.append_column(field, pa.array(values, field.type))
+                yield rows
+
+
+def _pick(
+    records: list[Record], places: list[int], null_words: frozenset[str]
+) -> tuple[pa.ListArray, np.ndarray]:
+    """Each record's cells at these places, missing ones as null, and whether it has any."""
+    rows = pa.array(records, _TEXTS)
+    bounds = rows.offsets.to_numpy()[:, None]
+    wanted = bounds[:-1] + np.array(places, np.int64)
+    cells = rows.values.take(pa.array(wanted.ravel(), mask=(wanted >= bounds[1:]).ravel()))
+    cells = pc.if_else(pc.is_in(cells, pa.array(["", *null_words])), None, cells)
+    filled = cells.is_valid().to_numpy(zero_copy_only=False).reshape(wanted.shape).any(axis=1)
+    return pa.ListArray.from_arrays(np.arange(len(bounds)) * len(places), cells), filled
+
+
+def _open(source: bytes | str) -> BinaryIO:
+    return io.BytesIO(source) if isinstance(source, bytes) else open_file(source)
+
+
+def _unreadable(error: Exception) -> Rejection:
+    return Rejection(UNREADABLE, f"{type(error).__name__}: {error}")

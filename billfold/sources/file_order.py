@@ -2,24 +2,22 @@
 
 from collections.abc import Sequence
 
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billfold.functions import SEQ, col
 from billfold.operators.joins import join_lookup
+from billfold.operators.ranking import number_rows
 
 
 def number_in_file_order(rows: DataFrame, piece: Sequence[str], position: str) -> DataFrame:
     """Number stored rows from 1, without gaps and without sorting them.
 
     ``piece`` names the columns that identify and order the files, or the splits of files.
-    Within a piece, ``position`` must rise in steps of one. Only one row per piece is collected,
-    which is no more than Spark already holds in order to scan them.
+    Within a piece, ``position`` must rise in steps of one.
     """
     sizes = rows.groupBy(*piece).agg(F.count("*").alias("size"), F.max(position).alias("last"))
-    pieces = sizes.toArrow().sort_by([(name, "ascending") for name in piece])
-    shifts = pc.subtract(pc.cumulative_sum(pieces["size"]), pieces["last"])
-    lookup = rows.sparkSession.createDataFrame(pieces.select(piece).append_column("_shift", shifts))
-    shifted = join_lookup(rows, lookup, piece, "inner")
+    ends = number_rows(sizes, [], piece, "end", weight="size")
+    shifts = ends.select(*piece, (col("end") - col("last")).alias("_shift"))
+    shifted = join_lookup(rows, shifts, piece)
     return shifted.withColumn(SEQ, col(position) + col("_shift")).drop("_shift")

@@ -1,22 +1,25 @@
 """An input folder: the feeds, lists and landed files that jobs read.
 
-A table ``name`` is stored as ``name.parquet``, ``name.csv`` or ``name.xlsx``. Each may be one
-file or a folder of files. Columns may go by their table names or by their original headers.
-Landed files lie in ``landing/<publisher>/``, or as rows of ``landed_files.parquet``.
+A table ``name`` is stored as ``name.parquet``, ``name.csv`` or ``name.xlsx``, unless ``InputFiles``
+chooses another file. Each may be one file or a folder of files. Columns may go by their table
+names or by their original headers. Landed files lie at any depth of ``landing/<publisher>/``, or
+as rows of ``landed_files.parquet``.
 """
 
 import os
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billfold.errors import MissingInputError
+from billfold.errors import MissingInputError, MistypedColumnsError
 from billfold.functions import SEQ, col
-from billfold.operators.coercion import coerce_strict, require_numeric_storage
+from billfold.operators.coercion import Kind, coerce_lenient, coerce_strict, require_numeric_storage
 from billfold.operators.columns import require_columns
 from billfold.operators.revenue_dates import PERIOD_ALIASES
 from billfold.sources.csv_files import read_csv
 from billfold.sources.landing import read_landing_folder
-from billfold.sources.schemas import STACKED_ORDER_LISTS, Table
+from billfold.sources.schemas import EXPORT_DATE, FEEDS, STACKED_ORDER_LISTS, TABLES, Table
 from billfold.sources.sheets import read_workbooks
 from billfold.storage.files import exists
 
@@ -24,14 +27,47 @@ _SUFFIXES = ("parquet", "csv", "xlsx")
 _LANDED_FILE_COLUMNS = ("file_id", "publisher", "file_name", "landed_at", "file_bytes")
 
 
+@dataclass(frozen=True)
+class InputFiles(os.PathLike):
+    """An input folder, with choices about its files. Any job takes this in place of the path.
+
+    Attributes:
+        folder: The input folder.
+        files: By table name, the file that holds it: a full path, or one within the folder.
+        sheets: By table name, its workbook sheet: a name, or a place in tab order from 0.
+        split_csv: Promises that no cell of a CSV feed holds a line break, so that many tasks can
+            read one file.
+    """
+
+    folder: str | os.PathLike
+    files: Mapping[str, str] = field(default_factory=dict)
+    sheets: Mapping[str, str | int] = field(default_factory=dict)
+    split_csv: bool = False
+
+    def __post_init__(self):
+        if unknown := sorted({*self.files, *self.sheets} - {table.name for table in TABLES}):
+            raise MissingInputError(f"no table is called {', '.join(unknown)}")
+
+    def __fspath__(self) -> str:
+        return os.fspath(self.folder)
+
+
 class Inputs:
-    """Opens the tables of one input folder, each once, and checks their columns."""
+    """Opens the tables of one input folder, each once, and checks their columns.
 
-    def __init__(self, spark: SparkSession, folder: str | os.PathLike):
+    With ``by_export``, feeds must tell for each line the ``export_date`` that brought it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | os.PathLike, by_export: bool = False):
         self.spark = spark
         self.folder = os.fspath(folder).rstrip("/")
+        self._choices = folder if isinstance(folder, InputFiles) else InputFiles(folder)
+        self._by_export = by_export
         self._opened: dict[str, DataFrame] = {}
 
+    def has(self, table: Table) -> bool:
+        return self._find(table) is not None
+
     def raw(self, table: Table) -> DataFrame:
         """A table as it is stored, under its column names.
 
@@ -46,27 +82,33 @@ class Inputs:
         return table.typed(self.raw(table))
 
     def order_list(self, table: Table) -> DataFrame:
-        """An order-level list: its part of the stacked table if there is one, else its own."""
-        if STACKED_ORDER_LISTS.name not in self._opened and not self._find(STACKED_ORDER_LISTS):
+        """An order-level list: its chosen file, its part of the stacked table, or else its own."""
+        if table.name in self._choices.files or not self.has(STACKED_ORDER_LISTS):
             return self.raw(table)
         entries = self.raw(STACKED_ORDER_LISTS).where(col("list_name") == table.name)
-        return require_columns(entries, table.columns, STACKED_ORDER_LISTS.name)
+        return require_columns(entries, table.required_columns, STACKED_ORDER_LISTS.name)
+
+    def landed_files(self, publisher: str | None = None, by_content: bool = True) -> DataFrame:
+        """The export files that have arrived, one row each: all, or those of one publisher.
 
-    def landed_files(self, publisher: str | None = None) -> DataFrame:
-        """The export files that have arrived, one row each: all, or those of one publisher."""
+        ``by_content`` is as for ``read_landing_folder``.
+        """
         landing, stored = f"{self.folder}/landing", f"{self.folder}/landed_files.parquet"
-        if publisher and exists(self.spark, f"{landing}/{publisher}"):
-            files = read_landing_folder(self.spark, f"{landing}/{publisher}")
-        elif exists(self.spark, landing):
-            files = read_landing_folder(self.spark, landing)
+        if exists(self.spark, landing):
+            files = read_landing_folder(self.spark, landing, publisher, by_content)
         elif exists(self.spark, stored):
             files = require_columns(self.spark.read.parquet(stored), _LANDED_FILE_COLUMNS, stored)
+            files = files.select(*_LANDED_FILE_COLUMNS)
         else:
             raise MissingInputError(f"neither {landing} nor {stored} exists")
-        files = files.select(*_LANDED_FILE_COLUMNS)
         return files.where(col("publisher") == publisher) if publisher else files
 
     def _find(self, table: Table) -> str | None:
+        if chosen := self._choices.files.get(table.name):
+            path = chosen if chosen.startswith("/") or ":/" in chosen else f"{self.folder}/{chosen}"
+            if not exists(self.spark, path):
+                raise MissingInputError(f"{path}, the file of {table.name}, does not exist")
+            return path.rstrip("/")
         paths = (f"{self.folder}/{table.name}.{suffix}" for suffix in _SUFFIXES)
         return next((path for path in paths if exists(self.spark, path)), None)
 
@@ -75,27 +117,41 @@ class Inputs:
         if path is None:
             raise MissingInputError(f"{self.folder} holds no {table.name} ({', '.join(_SUFFIXES)})")
         rows = _under_column_names(self._read(path, table), table)
-        require_columns(rows, [SEQ] * table.ordered + table.columns, table.name)
+        require_columns(rows, [SEQ] * table.ordered + table.required_columns, table.name)
+        if self._by_export and table in FEEDS:
+            rows = _with_export_days(rows, table.name)
         if not table.strict:
             return rows
         if path.endswith(".parquet"):
             return require_numeric_storage(rows, table.numeric_kinds, table.name)
-        return coerce_strict(rows, table.numeric_kinds)
+        return coerce_strict(rows, table.numeric_kinds, table.name)
 
     def _read(self, path: str, table: Table) -> DataFrame:
         if path.endswith(".parquet"):
             return self.spark.read.parquet(path)
-        if path.endswith(".csv"):
-            return read_csv(self.spark, path)
-        kinds = {name: field.kind for field in table.fields for name in (field.name, field.header)}
+        if path.lower().endswith(".csv") and table in FEEDS:
+            return read_csv(self.spark, path, line_breaks_in_cells=not self._choices.split_csv)
+        kinds = {name: each.kind for each in table.fields for name in (each.name, each.header)}
+        kinds |= {SEQ: Kind.WHOLE, EXPORT_DATE: Kind.DAY}
 
         def holds_dates(header: str) -> bool:
             return header not in PERIOD_ALIASES and kinds.get(header, table.undeclared).is_temporal
 
-        return read_workbooks(self.spark, path, table.sheet, holds_dates)
+        sheet = self._choices.sheets.get(table.name, table.sheet)
+        return read_workbooks(self.spark, path, sheet, holds_dates)
 
 
 def _under_column_names(rows: DataFrame, table: Table) -> DataFrame:
     present = rows.columns
     names = {header: name for name, header in table.headers.items() if name not in present}
     return rows.toDF(*[names.get(header.strip(), header) for header in present]) if names else rows
+
+
+def _with_export_days(lines: DataFrame, feed: str) -> DataFrame:
+    """The lines with ``export_date`` as a day. A line that belongs to no export is refused."""
+    if dict(require_columns(lines, [EXPORT_DATE], feed).dtypes)[EXPORT_DATE] == Kind.DAY.value:
+        return lines
+    dated = coerce_lenient(lines, {EXPORT_DATE: Kind.DAY})
+    if undated := dated.where(col(EXPORT_DATE).isNull()).count():
+        raise MistypedColumnsError(feed, {EXPORT_DATE: f"{undated} cells hold no day"})
+    return dated

@@ -1,9 +1,11 @@
 """Judging and loading the export files that publishers deliver.
 
 Landed files are a DataFrame with ``file_id``, ``publisher``, ``file_name``, ``landed_at`` and
-``file_bytes``. A bad file never fails a job: it gets a verdict and gives no lines.
+``file_bytes``. Those of a folder also have a ``file_path`` and a ``digest``, and the large ones
+have no bytes. A bad file never fails a job: it gets a verdict and gives no lines.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,10 +15,13 @@ from billfold.functions import SEQ, col
 from billfold.operators.coercion import Kind
 from billfold.operators.joins import join_lookup
 from billfold.operators.ranking import number_rows, top_per_group
+from billfold.operators.sizing import StoredLookup
 from billfold.publishers import PUBLISHERS, Publisher
 from billfold.sources.decoding import MISSING_COLUMNS
+from billfold.sources.listing import empty_files, read_files, watch_files
 from billfold.sources.schemas import Table
 from billfold.sources.sheets import decode_sheets, sheet_spec
+from billfold.storage.files import exists, qualified
 from billfold.storage.scratch import materialize
 
 ACCEPTED = "accepted"
@@ -25,8 +30,8 @@ BAD_VALUE = "bad_value"
 LANDED_FILES_SCHEMA = (
     "file_id bigint, publisher string, file_name string, landed_at timestamp_ntz, file_bytes binary"
 )
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_ROW_COLUMNS = ("row_no", "cells", "problem", "detail", "bad_cell")
+_WATCHED = "watched_folder"
+_ROW_COLUMNS = ("part", "row_no", "cells", "problem", "detail", "bad_cell")
 
 
 class Load(NamedTuple):
@@ -59,33 +64,52 @@ class Load(NamedTuple):
         return lines.withColumn(SEQ, col("_start") + col("row_no")).drop("_start")
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in ``<folder>/<publisher>/``. A file's id is a hash of publisher and name."""
-    return _as_landed(spark.read.load(folder, "binaryFile", recursiveFileLookup=True))
+def read_landing_folder(
+    spark: SparkSession, folder: str, publisher: str | None = None, by_content: bool = True
+) -> DataFrame:
+    """The files at any depth of a folder, each with the first folder under that as its publisher.
+
+    A file's id is a hash of its path within the folder and of its content, so a name that is used
+    again is a new delivery. Unless ``by_content``, the path alone makes the id. Naming a
+    ``publisher`` spares the listing of the others' folders.
+    """
+    own_folder = f"{folder}/{publisher}"
+    listed = own_folder if publisher and exists(spark, own_folder) else folder
+    return _as_landed(read_files(spark, listed), folder, by_content)
 
 
 def watch_landing_folder(spark: SparkSession, folder: str, **options: object) -> DataFrame:
-    """``read_landing_folder`` as a stream that picks up new files as they arrive."""
-    stream = spark.readStream.load(
-        folder, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True, **options
-    )
-    return _as_landed(stream)
+    """``read_landing_folder`` as a stream of new files. See ``unstreamed_files`` for empty ones."""
+    files = _as_landed(watch_files(spark, folder, **options), folder)
+    return files.withMetadata("file_id", {_WATCHED: folder})
+
 
+def unstreamed_files(stream: DataFrame, spark: SparkSession) -> DataFrame | None:
+    """The empty files, if any, of the folder that a stream watches. Spark leaves them out."""
+    folder = stream.schema["file_id"].metadata.get(_WATCHED)
+    empty = empty_files(spark, folder) if folder else None
+    return None if empty is None else _as_landed(empty, folder)
 
-def _as_landed(files: DataFrame) -> DataFrame:
-    steps = F.split("path", "/")
-    publisher, name = F.element_at(steps, -2), F.element_at(steps, -1)
+
+def _as_landed(files: DataFrame, folder: str, by_content: bool = True) -> DataFrame:
+    root = qualified(files.sparkSession, folder).rstrip("/")
+    place = F.substr("file_path", F.lit(len(root) + 2))
+    identity = F.xxhash64(place, "digest") if by_content else F.xxhash64(place)
     return files.select(
-        F.shiftrightunsigned(F.xxhash64(publisher, name), 1).alias("file_id"),
-        publisher.alias("publisher"),
-        name.alias("file_name"),
-        col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-        col("content").alias("file_bytes"),
+        F.shiftrightunsigned(identity, 1).alias("file_id"),
+        F.regexp_extract(place, "^([^/]*)/", 1).alias("publisher"),
+        F.substring_index("file_path", "/", -1).alias("file_name"),
+        "landed_at",
+        "file_bytes",
+        "file_path",
+        "digest",
     )
 
 
 def with_digest(files: DataFrame) -> DataFrame:
-    """Add ``digest``, the SHA-256 by which a resent file is recognised under any name."""
+    """The files with ``digest``, the SHA-256 by which a resent one is recognised under any name."""
+    if "digest" in files.columns:
+        return files
     return files.withColumn("digest", F.sha2("file_bytes", 256))
 
 
@@ -100,11 +124,6 @@ def first_deliveries(delivered: DataFrame) -> DataFrame:
     return top_per_group(delivered, ["publisher", "digest"], order, 1, "_place").drop("_place")
 
 
-def only_files(files: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The files whose ``file_id`` occurs in ``wanted``."""
-    return join_lookup(files, wanted.select("file_id"), ["file_id"], "left_semi")
-
-
 def judge_files(files: DataFrame) -> DataFrame:
     """Check every file against its publisher's feed, in one pass.
 
@@ -117,35 +136,57 @@ def judge_files(files: DataFrame) -> DataFrame:
     * ``reason``: what a person needs to know to mend a rejected file;
     * ``bad_row`` and ``bad_column``: where the first bad value stands.
     """
-    return _verdicts(_decode(files, {name: each.feed for name, each in PUBLISHERS.items()}))
+    return _verdicts(_decode(files, {name: [each.feed] for name, each in PUBLISHERS.items()}))
 
 
-def load_files(files: DataFrame, publisher: Publisher, table: Table | None = None) -> Load:
-    """Load a publisher's feed, or another ``table``, from that publisher's files.
+def load_files(files: DataFrame, publisher: Publisher, only: DataFrame | None = None) -> Load:
+    """Load a publisher's feed from that publisher's files, or ``only`` from those of some ids."""
+    return load_sheets(files, publisher.name, [publisher.feed], only)[0]
 
-    Each file is decoded once. Its rows are stored until its verdict is known.
+
+def load_sheets(
+    files: DataFrame, publisher: str, tables: Sequence[Table], only: DataFrame | None = None
+) -> list[Load]:
+    """Load each of several tables that a publisher's files hold side by side.
+
+    Each file is decoded once, and its rows are stored until its verdict is known. The bytes of
+    files are never shuffled: if the ids are too many to broadcast, the rows are filtered instead.
     """
-    table = table or publisher.feed
-    own_files = files.where(col("publisher") == publisher.name)
-    decoded = materialize(_decode(own_files, {publisher.name: table}), "decoded")
+
+    def decode(chosen: DataFrame) -> DataFrame:
+        own_files = chosen.where(col("publisher") == publisher)
+        return materialize(_decode(own_files, {publisher: tables}), "decoded")
+
+    if only is None:
+        decoded = decode(files)
+    elif (ids := StoredLookup(only.select("file_id"))).fits_broadcast:
+        decoded = decode(join_lookup(files, ids, ["file_id"], "left_semi"))
+    else:
+        decoded = join_lookup(decode(files), ids, ["file_id"], "left_semi")
+    return [_load(decoded.where(col("part") == part), table) for part, table in enumerate(tables)]
+
+
+def _load(decoded: DataFrame, table: Table) -> Load:
     faulty = decoded.where(col("problem").isNotNull() | col("bad_cell").isNotNull())
     rows = decoded.where(col("row_no").isNotNull())
     rows = join_lookup(rows, faulty.select("file_id").distinct(), ["file_id"], "left_anti")
     lines = rows.selectExpr(
         *decoded.drop(*_ROW_COLUMNS).columns,
         "row_no",
-        *[f"cells[{place}] AS {name}" for place, name in enumerate(table.columns)],
+        *[f"get(cells, {place}) AS {name}" for place, name in enumerate(table.columns)],
     )
     return Load(_verdicts(decoded), lines)
 
 
-def _decode(files: DataFrame, tables: dict[str, Table]) -> DataFrame:
+def _decode(files: DataFrame, tables: dict[str, Sequence[Table]]) -> DataFrame:
     """Decoded rows, each with the ``bad_cell``, if any, for which a strict table rejects it."""
-    decoded = decode_sheets(files, {name: sheet_spec(table) for name, table in tables.items()})
+    decoded = decode_sheets(files, {name: list(map(sheet_spec, tables[name])) for name in tables})
     bad_cell = F.lit(None).cast("struct<header: string, kind: string, text: string>")
-    for name, table in tables.items():
-        if table.strict:
-            bad_cell = F.when(col("publisher") == name, _first_junk(table)).otherwise(bad_cell)
+    for name in tables:
+        for part, table in enumerate(tables[name]):
+            if table.strict:
+                applies = (col("publisher") == name) & (col("part") == part)
+                bad_cell = F.when(applies, _first_junk(table)).otherwise(bad_cell)
     return decoded.withColumn("bad_cell", bad_cell)
 
 

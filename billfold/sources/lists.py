@@ -64,6 +64,8 @@ class Lists:
 
     def sizes(self, *names: str) -> dict[str, int]:
         """The number of rows in each of the named lists, counted in one pass."""
+        if not names:
+            return {}
         rows = stack(getattr(self, name).select(F.lit(name).alias("list")) for name in names)
         return dict.fromkeys(names, 0) | dict(rows.groupBy("list").count().collect())
 

@@ -11,11 +11,15 @@ EXPORT_DATE = "export_date"
 
 @dataclass(frozen=True)
 class Field:
-    """A column: its name in tables, its kind, and its header in files if that differs."""
+    """A column: its name in tables, its kind, and its header in files if that differs.
+
+    An ``optional`` column may be absent. The jobs that do need it say so themselves.
+    """
 
     name: str
     kind: Kind = Kind.TEXT
     header: str = ""
+    optional: bool = False
 
     def __post_init__(self):
         object.__setattr__(self, "header", self.header or self.name)
@@ -45,6 +49,10 @@ class Table:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def required_columns(self) -> list[str]:
+        return [field.name for field in self.fields if not field.optional]
+
     @property
     def headers(self) -> dict[str, str]:
         return {field.name: field.header for field in self.fields}
@@ -222,7 +230,11 @@ PUB_MARKETS = Table(
 
 REP_ROSTER = Table(
     "rep_roster",
-    (Field("agent_names", Kind.TEXT, "Agent Names"), Field("systems", Kind.TEXT, "System(s)")),
+    (
+        Field("agent_names", Kind.TEXT, "Agent Names"),
+        Field("systems", Kind.TEXT, "System(s)"),
+        Field("full_name", Kind.TEXT, "Full Name", optional=True),
+    ),
     ordered=False,
 )
 
@@ -233,7 +245,7 @@ STRATEGIC_ACCOUNTS = Table(
         Field("complete_name", Kind.TEXT, "Complete Name"),
         Field("company", Kind.TEXT, "Company"),
         Field("strategic_end_date", Kind.TIME, "Strategic End Date"),
-        Field("salesperson", Kind.TEXT, "Salesperson"),
+        Field("salesperson", Kind.TEXT, "Salesperson", optional=True),
     ),
 )
 
@@ -272,7 +284,7 @@ STRATEGIC_ORDERS = Table(
     (
         Field("order_number", Kind.TEXT, "Order Number"),
         Field("company", Kind.TEXT, "Company"),
-        Field("salesperson", Kind.TEXT, "Salesperson"),
+        Field("salesperson", Kind.TEXT, "Salesperson", optional=True),
     ),
 )
 
@@ -292,3 +304,20 @@ IMMIGRATION_RULINGS = Table(
         Field("immigration_order", Kind.TEXT, "Immigration Order"),
     ),
 )
+
+# Who took each of Dogwood's orders at the ``legal`` or the ``obituary`` desk.
+ORDER_TAKERS = Table(
+    "order_takers", (Field("list_name"), Field("order_number"), Field("order_taker"))
+)
+
+FEEDS = (JOB_FEED, ORDER_FEED, LINE_FEED, INVOICE_FEED)
+ORDER_LISTS = (JOB_AGENTS, STRATEGIC_ORDERS, WELCOME_BACK, IMMIGRATION_RULINGS)
+REPORT_LISTS = (
+    STRATEGIC_ACCOUNTS,
+    *ORDER_LISTS,
+    REP_ROSTER,
+    PUB_MARKETS,
+    FISCAL_CALENDAR,
+    CLASS_CATEGORIES,
+)
+TABLES = (*FEEDS, *REPORT_LISTS, STACKED_ORDER_LISTS, SUPPLIED_REPORT, ORDER_TAKERS)

@@ -1,31 +1,27 @@
-"""Reading one sheet out of any number of workbooks, in parallel."""
+"""Reading sheets out of any number of workbooks and CSV files, in parallel."""
 
 import functools
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from billfold.errors import InputError, MissingInputError
 from billfold.functions import NULL_WORDS, SEQ, col
-from billfold.sources import decoding
+from billfold.sources import decoding, workbook
 from billfold.sources.decoding import SheetSpec, read_header
 from billfold.sources.file_order import number_in_file_order
+from billfold.sources.listing import read_files
 from billfold.sources.schemas import Table
 from billfold.storage.scratch import materialize
 
 # The decoder travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(decoding)
-
-_DECODED_FIELDS = [
-    T.StructField("row_no", T.LongType()),
-    T.StructField("cells", T.ArrayType(T.StringType())),
-    T.StructField("problem", T.StringType()),
-    T.StructField("detail", T.StringType()),
-]
+cloudpickle.register_pickle_by_value(workbook)
 
 
 def sheet_spec(table: Table) -> SheetSpec:
@@ -38,15 +34,27 @@ def sheet_spec(table: Table) -> SheetSpec:
     )
 
 
-def decode_sheets(files: DataFrame, specs: Mapping[str, SheetSpec]) -> DataFrame:
-    """Replace ``file_bytes`` by the rows of the sheet that ``specs`` names for the ``publisher``.
+def decode_sheets(files: DataFrame, specs: Mapping[str, Sequence[SheetSpec]]) -> DataFrame:
+    """Replace ``file_bytes`` by the rows of the sheets that ``specs`` names for the ``publisher``.
 
-    Each data row has a ``row_no`` and its text ``cells``. Each file also gives one closing row
-    with null ``row_no``, whose ``problem`` and ``detail`` are set if the file is unusable. The
-    data rows of such a file are incomplete and must be ignored. Nothing is shuffled.
+    Each data row has its spec's place as ``part``, a ``row_no`` and its text ``cells``. Each file
+    and spec also give one closing row with null ``row_no``, whose ``problem`` and ``detail`` are
+    set if the sheet is unusable. Its data rows are then incomplete and must be ignored. A file is
+    opened once, and nothing is shuffled.
     """
-    schema = T.StructType([*files.drop("file_bytes").schema, *_DECODED_FIELDS])
-    return files.mapInArrow(functools.partial(decoding.decode_batches, specs=dict(specs)), schema)
+    decode = functools.partial(decoding.decode_batches, specs=dict(specs))
+    return files.mapInArrow(decode, _instead_of_bytes(files, decoding.DECODED))
+
+
+def explore_sheets(files: DataFrame) -> DataFrame:
+    """Replace ``file_bytes`` by the rows of all the file's sheets, with nothing declared.
+
+    Each ``sheet_no`` gives one row with its ``sheet_name`` and ``headers``, and one with the
+    ``cells`` of each data row and which of them are ``dated``. An unreadable file ends in a row
+    with its ``problem`` and ``detail``.
+    """
+    explore = functools.partial(decoding.explore_batches, null_words=frozenset(NULL_WORDS))
+    return files.mapInArrow(explore, _instead_of_bytes(files, decoding.EXPLORED))
 
 
 def cell(place: int) -> Column:
@@ -62,27 +70,38 @@ def read_workbooks(
 ) -> DataFrame:
     """One sheet of the workbook, or folder of workbooks, at ``path`` as text columns and ``seq``.
 
-    The first workbook by name gives the headers. Numbers under a header for which
-    ``holds_dates`` is true become ISO times. An unusable workbook fails the read; use
-    ``billfold.sources.landing`` to set such files aside instead.
+    A CSV file stands for any sheet. The first file by name gives the headers, and files that have
+    a ``seq`` column keep theirs. Numbers under a header for which ``holds_dates`` is true become
+    ISO times. An unusable file fails the read; use ``billfold.sources.landing`` to set such files
+    aside instead.
     """
-    files = spark.read.format("binaryFile").load(path)
-    first = files.agg(F.min("path")).first()[0]
+    files = read_files(spark, path).drop("landed_at")
+    first = files.agg(F.min("file_path")).first()[0]
     if first is None:
-        raise MissingInputError(f"no workbook at {path}")
-    files = files.selectExpr("'' AS publisher", "path AS file_name", "content AS file_bytes")
+        raise MissingInputError(f"no file at {path}")
+    files = files.withColumns({"publisher": F.lit(""), "file_name": col("file_path")})
 
     @F.arrow_udf("array<string>")
-    def header_of(names: pa.Array, contents: pa.Array) -> pa.Array:
-        pairs = zip(names.to_pylist(), contents.to_pylist())
-        return pa.array([read_header(*pair, sheet) for pair in pairs], pa.list_(pa.string()))
+    def header_of(paths: pa.Array, contents: pa.Array) -> pa.Array:
+        pairs = zip(paths.to_pylist(), contents.to_pylist())
+        headers = [read_header(at, at if data is None else data, sheet) for at, data in pairs]
+        return pa.array(headers, pa.list_(pa.string()))
 
-    header = files.where(col("file_name") == first).select(header_of("file_name", "file_bytes"))
-    headers = tuple(dict.fromkeys(filter(None, header.first()[0])))
+    header = files.where(col("file_path") == first).select(header_of("file_path", "file_bytes"))
+    headers = tuple(dict.fromkeys(filter(None, header.collect()[0][0])))
     spec = SheetSpec(sheet, headers, frozenset(filter(holds_dates, headers)), frozenset(NULL_WORDS))
 
-    decoded = materialize(decode_sheets(files, {"": spec}), "sheets")
+    decoded = materialize(decode_sheets(files, {"": [spec]}), "sheets")
     if rejected := decoded.where(col("problem").isNotNull()).first():
         raise InputError(f"{rejected.file_name}: {rejected.problem} ({rejected.detail})")
-    rows = number_in_file_order(decoded.where(col("row_no").isNotNull()), ["file_name"], "row_no")
-    return rows.select(SEQ, *[cell(place).alias(name) for place, name in enumerate(headers)])
+    if not headers:
+        raise InputError(f"{first} has no headers")
+    rows = decoded.where(col("row_no").isNotNull())
+    columns = [cell(place).alias(name) for place, name in enumerate(headers)]
+    if SEQ in headers:
+        return rows.select(*columns).withColumn(SEQ, col(SEQ).cast("bigint"))
+    return number_in_file_order(rows, ["file_path"], "row_no").select(SEQ, *columns)
+
+
+def _instead_of_bytes(files: DataFrame, added: pa.Schema) -> T.StructType:
+    return T.StructType([*files.drop("file_bytes").schema, *from_arrow_schema(added)])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billfold.functions import SEQ, col
-from billfold.sources.landing import ACCEPTED, judge_files, with_digest
+from billfold.sources.landing import ACCEPTED, judge_files, unstreamed_files, with_digest
 from billfold.sources.schemas import EXPORT_DATE
 from billfold.storage.keyed_table import KeyedTable
 from billfold.storage.publish import read_back, replace_slice
@@ -38,11 +38,14 @@ def stream_file_intake(files: DataFrame, output_dir: str, interval: str | None =
     """Validate landed files as they arrive, and keep a ``register`` of their different contents.
 
     The register has a row per publisher and digest, which describes the earliest delivery and
-    counts all of them. Rejected files are registered too, and listed in ``quarantine``.
+    counts all of them. Rejected and empty files are registered too, and listed in ``quarantine``.
     """
     register = KeyedTable(files.sparkSession, f"{output_dir}/register", ["publisher", "digest"])
+    empty_seen = KeyedTable(files.sparkSession, f"{output_dir}/empty_files", ["file_id"])
 
     def write(batch: DataFrame, number: int) -> None:
+        if (empty := unstreamed_files(files, batch.sparkSession)) is not None:
+            batch = batch.unionByName(_first_seen_in(number, empty, empty_seen))
         verdicts = materialize(judge_files(with_digest(batch)), "verdicts")
         rejected = verdicts.where(col("status") != ACCEPTED)
         replace_slice(rejected, f"{output_dir}/quarantine", "batch", number)
@@ -56,6 +59,14 @@ def stream_file_intake(files: DataFrame, output_dir: str, interval: str | None =
     return StreamJob([query], register.read)
 
 
+def _first_seen_in(batch: int, files: DataFrame, seen: KeyedTable) -> DataFrame:
+    """The files that no earlier batch has seen. A replayed batch gets the same ones again."""
+    if seen.notes.get("batch") != batch:
+        fresh = files.join(seen.matching(files), "file_id", "left_anti") if seen.exists else files
+        seen.upsert(fresh.withColumn("batch", F.lit(batch)), batch=batch)
+    return seen.matching(files).where(col("batch") == batch).drop("batch")
+
+
 def _combine_entries(entries: DataFrame) -> DataFrame:
     original = F.min(F.struct("first_landed", "file_id", "file_name", "status", "data_rows"))
     return entries.groupBy("publisher", "digest").agg(

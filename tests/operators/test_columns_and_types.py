@@ -2,7 +2,6 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import PySparkException
 
 from billfold.errors import MissingColumnsError, MistypedColumnsError
 from billfold.functions import text_key
@@ -54,8 +53,8 @@ def test_strict_typing_allows_blanks_but_fails_on_junk(spark):
         return coerce_strict(columns.small_table(spark, ad_no=cells), {"ad_no": Kind.WHOLE})
 
     assert_rows(typed("12.0", " ", None), [(12,), (None,), (None,)])
-    with pytest.raises(PySparkException, match=r"ad_no is declared whole but holds 1\.5"):
-        typed("12", "1.5").collect()
+    with pytest.raises(MistypedColumnsError, match=r"ad_no \(declared whole, holds 1\.5\)"):
+        typed("12", "1.5")
 
 
 def test_mistyped_numeric_columns_are_named(spark):

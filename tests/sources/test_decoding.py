@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from billfold.sources.decoding import Rejection, SheetSpec, data_rows
+from billfold.sources.decoding import Export, Rejection, SheetSpec
 from tests.support.files import RawCell, csv_file, workbook
 
 SPEC = SheetSpec("Raw", ("Name", "Day"), frozenset({"Day"}), frozenset({"NA"}))
@@ -15,7 +15,7 @@ INTACT = workbook({"Raw": [HEADER, ["a", "b"]], "Notes": [[123456]]})
 
 
 def rows(content: bytes, name: str = "a.xlsx", spec: SheetSpec = SPEC) -> list:
-    return list(data_rows(name, content, spec))
+    return [row for batch in Export(name, content).data_rows(spec) for row in batch.to_pylist()]
 
 
 @settings(max_examples=100)

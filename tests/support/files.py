@@ -12,6 +12,12 @@ from billfold.sources.schemas import Table
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
+# Style 0 shows an amount, and style 1 a date.
+_STYLES = (
+    '<numFmts><numFmt numFmtId="164" formatCode="[Red]0.00&quot; USD&quot;"/>'
+    '<numFmt numFmtId="165" formatCode="yyyy-mm-dd"/></numFmts>'
+    '<cellXfs><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>'
+)
 
 
 class RawCell(str):
@@ -32,7 +38,7 @@ def workbook(
         if isinstance(value, RawCell):
             return value
         if isinstance(value, datetime.date):
-            return f"><v>{(value - datetime.date(1899, 12, 30)).days}</v>"
+            return f's="1"><v>{(value - datetime.date(1899, 12, 30)).days}</v>'
         if not isinstance(value, str):
             return f"><v>{value}</v>"
         item = f"<t>{escape(value)}</t>"
@@ -51,6 +57,8 @@ def workbook(
 
     parts, tabs = {}, ""
     links = f'<Relationship Id="text" Type="{_LINKS}/sharedStrings" Target="/xl/text.xml"/>'
+    links += f'<Relationship Id="look" Type="{_LINKS}/styles" Target="look.xml"/>'
+    parts["xl/look.xml"] = f'<styleSheet xmlns="{_MAIN}">{_STYLES}</styleSheet>'
     for place, (name, rows) in enumerate(sheets.items()):
         # Parts are numbered against tab order, as they are after a sheet has been moved.
         target = f"worksheets/sheet{len(sheets) - place}.xml"
