@@ -1,6 +1,7 @@
 """The four publishers' reports, their single steps, and the month-end close that runs them all."""
 
 from billfold.plans.reports.close import month_end_close, unified_revenue_ledger
+from billfold.plans.reports.dashboards import publish_dashboard_files
 from billfold.plans.reports.invoices import invoice_report
 from billfold.plans.reports.jobs import (
     job_rep_attribution,
@@ -35,6 +36,7 @@ __all__ = [
     "line_strategic_owners",
     "month_end_close",
     "order_report",
+    "publish_dashboard_files",
     "revenue_by_market_job",
     "revenue_by_order",
     "section_override_reassign",

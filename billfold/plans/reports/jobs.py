@@ -23,7 +23,7 @@ from billfold.plans.reports.publishing import (
 )
 from billfold.publishers import ALDER, ALDER_REPS, CLOSE_DATE
 from billfold.sources.inputs import Inputs
-from billfold.sources.landing import load_files
+from billfold.sources.landing import load_sheets
 from billfold.sources.lists import Lists
 from billfold.sources.schemas import JOB_FEED, PUB_MARKETS
 from billfold.storage.publish import output_folder, publish_table, replace_slices
@@ -66,6 +66,11 @@ def rolled_up_jobs(inputs: Inputs) -> DataFrame:
     return apply_layout(jobs, _ROLLED_UP_COLUMNS)
 
 
+def stored_jobs(inputs: Inputs, *columns: str) -> DataFrame:
+    """The key and these columns of ``rolled_up_jobs``, stored so that no join redoes them."""
+    return materialize(rolled_up_jobs(inputs).select("job_number", *columns), "jobs")
+
+
 def flag_strategic_jobs(jobs: DataFrame, lists: Lists) -> DataFrame:
     """Flag jobs of live strategic accounts but for legal ads, and then all listed jobs."""
     flag = ALDER.strategic_flag
@@ -93,13 +98,14 @@ def attribute_jobs(
 ) -> DataFrame:
     """Apply all of Alder's lists to rolled-up jobs, keeping the evidence for each decision."""
     roster, job_agents = lists.roster, lists.job_agents
-    flagged = (
-        jobs.transform(flag_strategic_jobs, lists)
+    # Large lists, the rep rules and a sorted write take passes, which must not redo the roll-up.
+    return (
+        materialize(jobs, "jobs")
+        .transform(reps.attribute_reps, roster, job_agents, ALDER_REPS, within)
+        .transform(flag_strategic_jobs, lists)
         .transform(flag_returning_jobs, lists)
         .transform(date_by_calendar, lists.calendar, "period_no", as_of)
     )
-    # The rep rules and a sorted write each take a further pass, which must not redo the roll-up.
-    return reps.attribute_reps(materialize(flagged, "jobs"), roster, job_agents, ALDER_REPS, within)
 
 
 def attributed_jobs(inputs: Inputs, as_of: datetime.date = CLOSE_DATE) -> DataFrame:
@@ -157,12 +163,13 @@ def job_report_per_workbook(
 
     All workbooks go through one plan, with ``file_id`` as part of every key. Each gets its own
     slice of the table ``reports``; slices of workbooks that are not in this run stay as they are.
+    A workbook that is replaced keeps its id, and loses its report if it is now rejected.
     """
     inputs, folder = Inputs(spark, input_dir), output_folder(spark, output_dir)
     lists = Lists(inputs, ALDER.name)
     lists.require_usable(*ALDER.essential_lists)
-    files = inputs.landed_files(ALDER.name)
-    feed, markets = load_files(files, ALDER), load_files(files, ALDER, PUB_MARKETS)
+    files = inputs.landed_files(ALDER.name, by_content=False)
+    feed, markets = load_sheets(files, ALDER.name, [JOB_FEED, PUB_MARKETS])
 
     lines = JOB_FEED.typed(feed.lines.withColumnRenamed("row_no", SEQ))
     lines = lines.select("file_id", SEQ, *JOB_FEED.columns)
@@ -172,8 +179,7 @@ def job_report_per_workbook(
     without_markets = markets.rejected.join(feed.accepted, "file_id", "left_semi")
     publish_table(feed.rejected.unionByName(without_markets), f"{folder}/quarantine")
     reports = apply_layout(jobs, ["file_id", *ALDER.layout])
-    runs = markets.accepted.join(feed.accepted, "file_id", "left_semi")
-    return replace_slices(reports, f"{folder}/reports", "file_id", covering=runs)
+    return replace_slices(reports, f"{folder}/reports", "file_id", covering=feed.verdicts)
 
 
 def revenue_by_market_job(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -191,8 +197,8 @@ def job_rep_attribution(
     """Decide who sold each job and whether it is an MSP sale, by roster, agent list and desk."""
     inputs = Inputs(spark, input_dir)
     lists = Lists(inputs, rules.publisher)
-    jobs = rolled_up_jobs(inputs).select("job_number", rules.job, rules.rep, rules.section)
-    decided = reps.attribute_reps(materialize(jobs, "jobs"), lists.roster, lists.job_agents, rules)
+    jobs = stored_jobs(inputs, rules.job, rules.rep, rules.section)
+    decided = reps.attribute_reps(jobs, lists.roster, lists.job_agents, rules)
     return decided.select("job_number", rules.job, rules.rep, rules.label)
 
 
@@ -201,7 +207,8 @@ def job_strategic_flags(spark: SparkSession, input_dir: str) -> DataFrame:
     inputs = Inputs(spark, input_dir)
     lists = Lists(inputs, ALDER.name)
     lists.require_usable("strategic_accounts")
-    jobs = flag_strategic_jobs(rolled_up_jobs(inputs), lists)
+    deciding = ("job_number_plus", ALDER.account, ALDER.advertiser, ALDER.ad_date, "ad_type")
+    jobs = flag_strategic_jobs(stored_jobs(inputs, *deciding), lists)
     return jobs.select("job_number", "matched_by", "strategic_end", ALDER.strategic_flag)
 
 
@@ -210,7 +217,7 @@ def job_welcome_back(spark: SparkSession, input_dir: str) -> DataFrame:
     inputs = Inputs(spark, input_dir)
     lists = Lists(inputs, ALDER.name)
     lists.require_usable("welcome_back")
-    jobs = flag_returning_jobs(rolled_up_jobs(inputs), lists)
+    jobs = flag_returning_jobs(stored_jobs(inputs, "job_number_plus", ALDER.ad_date), lists)
     return jobs.select("job_number", ALDER.ad_date, "welcome_back_end", ALDER.welcome_back_flag)
 
 
@@ -240,7 +247,7 @@ def section_override_reassign(
         .otherwise("roster")
     )
     return (
-        rolled_up_jobs(inputs)
+        stored_jobs(inputs, rules.job, rules.rep, rules.section)
         .transform(reps.tag_roster, lists.roster, rules)
         .transform(reps.override_section, rules)
         .transform(reps.reassign_listed, lists.job_agents, rules)

@@ -9,17 +9,19 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billfold.functions import as_flag, col, mentions, strip, stripped_or_null, text_key
+from billfold.functions import as_flag, col, mentions, order_key, strip, stripped_or_null, text_key
 from billfold.operators import programmes, reps
 from billfold.operators.columns import apply_layout
-from billfold.operators.joins import join_lookup
+from billfold.operators.joins import KEY, join_lookup, look_up
+from billfold.operators.lists import key_of, last_entry, to_lookup
 from billfold.operators.purchases import absence_band, previous_purchases
 from billfold.operators.revenue_dates import date_by_calendar
-from billfold.plans.reports.jobs import rolled_up_jobs
+from billfold.plans.reports.jobs import stored_jobs
 from billfold.plans.reports.orders import rolled_up_orders
 from billfold.publishers import ALDER, ALDER_REPS, BIRCH, BIRCH_REPS, CLOSE_DATE, DOGWOOD, Publisher
 from billfold.sources.inputs import Inputs
 from billfold.sources.lists import Lists
+from billfold.sources.schemas import ORDER_TAKERS
 from billfold.storage.scratch import materialize
 
 
@@ -36,8 +38,7 @@ def commission_and_renewal_columns(spark: SparkSession, input_dir: str) -> DataF
     """
     inputs = Inputs(spark, input_dir)
     alder, birch = Lists(inputs, ALDER.name), Lists(inputs, BIRCH.name)
-    jobs = rolled_up_jobs(inputs).select(*_sale_columns(ALDER), ALDER_REPS.job, ALDER_REPS.section)
-    jobs = materialize(jobs, "jobs")
+    jobs = stored_jobs(inputs, *_sale_columns(ALDER)[1:], ALDER_REPS.job, ALDER_REPS.section)
     jobs = reps.attribute_reps(jobs, alder.roster, alder.job_agents, ALDER_REPS)
     orders = reps.tag_roster(rolled_up_orders(inputs), birch.roster, BIRCH_REPS)
     rows = materialize(_sales(jobs, ALDER).unionByName(_sales(orders, BIRCH)), "sales")
@@ -63,9 +64,10 @@ def invoice_order_taker_attribution(
     """Dogwood's report with its order takers, strategic flag and revenue date filled in.
 
     Obituaries and legal notices are taken at a desk rather than sold. ``obit_order_taker`` and
-    ``legal_order_taker`` name who took them, going by the ad vertical, or by the classification
-    where that is blank. ``employee_name`` is that person, and the sales rep on all other lines.
-    The flag and the date follow the same lists and rules as Alder's.
+    ``legal_order_taker`` name who took them: the last taker that the desk's list names for the
+    order, if there are such lists. Unlisted lines get the feed's own taker if their ad vertical, or
+    their classification where that is blank, is the desk's. ``employee_name`` is that person, and
+    the sales rep on all other lines. The flag and the date follow the same rules as Alder's.
     """
     inputs = Inputs(spark, input_dir)
     lists = Lists(inputs, DOGWOOD.name)
@@ -79,14 +81,22 @@ def invoice_order_taker_attribution(
     lines = date_by_calendar(lines, lists.calendar, "fiscal_period_no", as_of)
 
     kind = F.coalesce(stripped_or_null("ad_vertical"), "classification")
-    obit_taker = F.when(mentions(kind, "obit"), stripped_or_null("order_taker"))
-    legal_taker = F.when(mentions(kind, "legal"), stripped_or_null("order_taker"))
-    takers = {
-        "obit_order_taker": obit_taker,
-        "legal_order_taker": legal_taker,
-        "employee_name": F.coalesce(obit_taker, legal_taker, stripped_or_null(DOGWOOD.rep)),
-    }
-    return apply_layout(lines.withColumns(takers), list(DOGWOOD.layout))
+    for desk, word in {"obituary": "obit", "legal": "legal"}.items():
+        taker = F.when(mentions(kind, word), stripped_or_null("order_taker"))
+        if inputs.has(ORDER_TAKERS):
+            listed = _listed_takers(inputs.raw(ORDER_TAKERS), desk)
+            lines = look_up(lines, key_of(lines, DOGWOOD.order, order_key), listed)
+            taker = F.coalesce("listed_taker", taker)
+        lines = lines.withColumn(f"{word}_order_taker", taker).drop("listed_taker")
+    employee = F.coalesce("obit_order_taker", "legal_order_taker", stripped_or_null(DOGWOOD.rep))
+    return apply_layout(lines.withColumn("employee_name", employee), list(DOGWOOD.layout))
+
+
+def _listed_takers(entries: DataFrame, desk: str) -> DataFrame:
+    taker = stripped_or_null("order_taker")
+    named = entries.where((col("list_name") == desk) & taker.isNotNull())
+    takers = to_lookup(named, "order_number", order_key, listed_taker=last_entry(taker))
+    return takers.where(col(KEY) != "")
 
 
 def _sale_columns(publisher: Publisher) -> list[str]:

@@ -299,13 +299,19 @@ FROM placed
 """
 
 INVOICE_ORDER_TAKER_ATTRIBUTION = f"""
-WITH takers AS (
+WITH listed AS (
+    SELECT {order_key("order_number")} AS list_key,
+           arg_max(named, seq) FILTER (list_name = 'legal') AS legal_desk,
+           arg_max(named, seq) FILTER (list_name = 'obituary') AS obit_desk
+    FROM (SELECT *, {stripped("order_taker")} AS named FROM order_takers)
+    WHERE named <> '' GROUP BY list_key HAVING list_key <> ''),
+takers AS (
     SELECT seq, child_acct, nullif({stripped("sales_rep")}, '') AS seller,
            coalesce(nullif({stripped("ad_vertical")}, ''), classification) AS kind,
            nullif({stripped("order_taker")}, '') AS taker,
-           if(kind ILIKE '%legal%', taker, NULL) AS legal_order_taker,
-           if(kind ILIKE '%obit%', taker, NULL) AS obit_order_taker
-    FROM invoice_feed)
+           coalesce(legal_desk, if(kind ILIKE '%legal%', taker, NULL)) AS legal_order_taker,
+           coalesce(obit_desk, if(kind ILIKE '%obit%', taker, NULL)) AS obit_order_taker
+    FROM invoice_feed LEFT JOIN listed ON list_key = {order_key("order_no")})
 SELECT r.*, coalesce(obit_order_taker, legal_order_taker, seller) AS employee_name,
        legal_order_taker, obit_order_taker, c.revenue_date,
        {flag("issue_date < coalesce(a.end_time, n.end_time)")} AS strategic_flag

@@ -8,7 +8,7 @@ from billfold.operators.programmes import MatchKey
 from billfold.operators.reps import RepRules
 from billfold.sources.schemas import INVOICE_FEED, JOB_FEED, LINE_FEED, ORDER_FEED, Table
 
-# The as-of date of the current close. Jobs never read the clock, so reruns give the same result.
+# The as-of date of a job that is called from Python without one. The command line uses today's.
 CLOSE_DATE = datetime.date(2025, 10, 15)
 
 
@@ -149,9 +149,10 @@ CEDAR = Publisher(
     amount="insert_net_price",
     layout={
         name: name
-        for name in ("seq", *LINE_FEED.columns, "revenue_date", "strategic_flag")
+        for name in ("seq", *LINE_FEED.columns, "revenue_date")
         if name not in _CEDAR_UNREPORTED
-    },
+    }
+    | {"strategic_flag": "Strategic_Flag"},
     report_key="seq",
     report_amount="insert_net_price",
     strategic_flag="strategic_flag",

@@ -7,8 +7,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from billfold.plans import analytics, audits, identity, incremental, intake, reports
-from tests.support.frames import assert_matches_sql, physical_plan
+from tests.support.frames import assert_matches_sql
 from tests.support.messy import messy_folder
+from tests.support.plans import recorded_plans
 
 
 def _statements() -> dict:
@@ -36,13 +37,12 @@ def messy(tmp_path_factory):
 @each(STATEMENTS)
 def test_on_realistic_and_on_messy_tables(spark, sample_dir, messy, job):
     def check(input_dir) -> int:
-        result = job(spark, input_dir)
-        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
-        return assert_matches_sql(result, input_dir, STATEMENTS[job])
+        return assert_matches_sql(job(spark, input_dir), input_dir, STATEMENTS[job])
 
-    with ThreadPoolExecutor() as side_by_side:
+    with recorded_plans() as plans, ThreadPoolExecutor() as side_by_side:
         realistic_rows, _ = side_by_side.map(check, [sample_dir, messy])
     assert realistic_rows > 0
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", "".join(plans))
 
 
 @each(WHOLE_REPORTS)

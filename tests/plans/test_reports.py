@@ -17,7 +17,7 @@ from billfold.errors import (
     MistypedColumnsError,
     UnusableListError,
 )
-from billfold.plans import reports
+from billfold.plans import incremental, reports
 from billfold.sources.schemas import INVOICE_FEED, JOB_FEED, LINE_FEED, ORDER_FEED
 from tests.support.files import csv_file, landed, sheet, workbook
 from tests.support.frames import assert_rows
@@ -84,6 +84,10 @@ def test_the_job_report_applies_its_rules_in_order_and_counts_the_matches(spark,
         (reports.order_report, "order_lists"),
         (reports.line_report, "strategic_accounts"),
         (reports.line_strategic_owners, "strategic_accounts"),
+        (reports.export_ordered_report, "strategic_accounts"),
+        (reports.unified_revenue_ledger, "strategic_accounts"),
+        (reports.publish_dashboard_files, "strategic_accounts"),
+        (incremental.apply_listed_orders, "strategic_accounts"),
     ],
 )
 def test_a_list_without_usable_rows_stops_the_job(spark, folder, job, table):
@@ -258,3 +262,30 @@ def test_the_ledger_replaces_only_the_slices_of_the_chosen_publishers(spark, fol
     folder.replace(line_feed=[], invoice_feed=[{"revenue": 3.0}])
     ledger = reports.unified_revenue_ledger(spark, folder, output, ["Dogwood"])
     assert_rows(ledger, [("Cedar", 1), ("Dogwood", 3)], "publisher", "revenue")
+
+
+def test_closing_one_publisher_keeps_the_control_totals_of_the_others(spark, folder, output):
+    for name in ("Birch", "Dogwood"):
+        totals = reports.month_end_close(spark, folder, output, publishers=[name])
+        assert_rows(totals, [(name,)], "publisher")
+    stored = spark.read.parquet(f"{output}/control_totals/2025-10-15")
+    assert_rows(stored, [("Birch",), ("Dogwood",)], "publisher")
+
+
+def test_dashboard_files_have_the_original_headers_and_a_manifest(spark, folder, output):
+    notes = [None, 'say "hi",\r\n\\', "", "NA", " 歡迎😀 ", None]
+    folder.add(job_feed=[job_line(7, 5)], line_feed=[{"booking_notes": note} for note in notes])
+    manifest = reports.publish_dashboard_files(spark, folder, output).collect()
+    described = {(row.publisher, row.header): row[1:2] + row[3:] for row in manifest}
+    assert len(described) == 23 + 63 + 15
+    assert described["Alder", "Job Number"] == (1, 1, 1, 5, "East7", "East7")
+    assert described["Alder", "Sum of 'Revenue'"] == (2, 1, 1, None, None, None)
+    assert described["Cedar", "booking_notes"] == (44, 6, 3, 19, notes[1], notes[4])
+    assert described["Cedar", "Strategic_Flag"] == (63, 6, 6, None, None, None)
+    assert described["Dogwood", "Business Unit"] == (2, 0, 0, None, None, None)
+
+    rows = []
+    for part in sorted(Path(output, "Cedar").glob("*.csv")):
+        with part.open(encoding="utf-8", newline="") as text:
+            rows += csv.DictReader(text)
+    assert [row["booking_notes"] for row in rows] == [note or "" for note in notes]
