@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from billfold.functions import col
 from billfold.operators.joins import KEY, join_lookup, look_up
-from billfold.operators.kernels import local_components
+from billfold.operators.kernels import EDGES_PER_CHUNK, local_components
 from billfold.storage.scratch import materialize
 
 
@@ -22,23 +22,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The label is an arbitrary node of the component. In each pass, every task contracts the
     components of its own edges into local roots. Roots that share a node are linked, and those
     links are the next, smaller graph. Nodes are ranked by a fresh hash each time, so that no
-    numbering of a chain can slow the contraction.
+    numbering of a chain can slow the contraction. A remainder of one chunk is finished at once.
     """
     node_type = edges.schema["a"].dataType.simpleString()
-    contractions = []
+    schema, contractions = f"node {node_type}, root {node_type}", []
     for number in itertools.count():
         ranks = {f"{end}_rank": F.xxhash64(end, F.lit(number)) for end in "ab"}
         # Ranges keep the edges of a small hub in one task and split those of a huge one.
         ranked = edges.select("a", "b").repartitionByRange("b", "a").withColumns(ranks)
-        roots = ranked.mapInArrow(local_components, f"node {node_type}, root {node_type}")
-        roots = materialize(roots, "roots")
+        roots = materialize(ranked.mapInArrow(local_components, schema), "roots")
         chosen = roots.groupBy("node").agg(F.min("root").alias("component"))
         contractions.append(chosen)
         links = join_lookup(roots, chosen, ["node"]).where(col("root") != col("component"))
         edges = materialize(links.select("root", "component").distinct().toDF("a", "b"), "edges")
-        if edges.isEmpty():
+        if (remaining := edges.count()) <= EDGES_PER_CHUNK:
             break
 
+    if remaining:
+        last_roots = edges.coalesce(1).withColumns(ranks).mapInArrow(local_components, schema)
+        contractions.append(last_roots.toDF("node", "component"))
     labels = contractions.pop()
     for chosen in reversed(contractions):
         merged = look_up(chosen, col("component"), labels.toDF(KEY, "final"))

@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 # These functions travel with their tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_EDGES_PER_CHUNK = 1_000_000
+EDGES_PER_CHUNK = 1_000_000
 
 
 def local_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -22,7 +22,7 @@ def local_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         chunk.append(batch)
         size += batch.num_rows
-        if size >= _EDGES_PER_CHUNK:
+        if size >= EDGES_PER_CHUNK:
             yield _roots(pa.Table.from_batches(chunk))
             chunk, size = [], 0
     if size:

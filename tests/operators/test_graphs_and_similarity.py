@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from billfold.operators import similarity
+from billfold.operators import graphs, similarity
 from billfold.operators.columns import small_table
 from billfold.operators.graphs import connected_components, follow_parents
 from tests.support.brute_force import close_pairs, similar_pairs
@@ -33,7 +33,8 @@ def misspelt(name: str, edits: int, chance: random.Random) -> str:
     return name
 
 
-def test_components_join_a_long_chain_and_a_hub_across_tasks(spark, many_tasks):
+def test_components_join_a_long_chain_and_a_hub_across_tasks(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr(graphs, "EDGES_PER_CHUNK", 20)
     chain, star = random.Random(1).sample(range(400), 400), range(1000, 1400)
     edges = [*zip(chain, chain[1:]), *[(star[200], leaf) for leaf in star], (2000, 2000), (1, 0)]
     a, b = zip(*edges)
