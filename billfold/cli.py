@@ -5,8 +5,10 @@ A job's options are the parameters of its function, so the two cannot drift apar
 
 import argparse
 import datetime
+import functools
 import inspect
 import logging
+import os
 import sys
 from collections.abc import Callable, Sequence
 
@@ -26,7 +28,7 @@ from billfold.plans import (
 )
 from billfold.publishers import BIRCH, CEDAR, DOGWOOD
 from billfold.session import build_session
-from billfold.sources.inputs import Inputs
+from billfold.sources.inputs import InputFiles, Inputs
 from billfold.sources.landing import watch_landing_folder
 from billfold.sources.lists import Lists
 from billfold.storage.publish import publish_table
@@ -58,6 +60,8 @@ _OPTION_BY_TYPE = {
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("billfold", description="Advertising revenue jobs on Spark.")
+    # A person who names no date means today, and loses no export without asking.
+    defaults = {"as_of": datetime.date.today(), "roll_forward": False}
     commands = parser.add_subparsers(title="jobs", metavar="job", required=True)
     for job in [*BATCH_JOBS, *STREAM_JOBS]:
         description = inspect.getdoc(job).replace("``", "")
@@ -73,19 +77,40 @@ def build_parser() -> argparse.ArgumentParser:
             "--output", required=job in STREAM_JOBS, help="the folder that results are kept in"
         )
         command.add_argument("--show", type=int, default=5, help="rows to print (default: 5)")
+        _add_file_options(command)
         if job in STREAM_JOBS:
             command.add_argument("--batch-bytes", type=int, help="the most input for one batch")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name != "output_dir" and parameter.annotation in _OPTION_BY_TYPE:
                 command.add_argument(
                     f"--{parameter.name.replace('_', '-')}",
-                    default=parameter.default,
+                    default=defaults.get(parameter.name, parameter.default),
                     help="(default: %(default)s)",
                     **_OPTION_BY_TYPE[parameter.annotation],
                 )
     return parser
 
 
+def _add_file_options(command: argparse.ArgumentParser) -> None:
+    def choice(text: str) -> tuple[str, str]:
+        table, value = text.split("=", 1)
+        return table, value
+
+    def tab_choice(text: str) -> tuple[str, int]:
+        table, number = choice(text)
+        return table, int(number) - 1
+
+    add = functools.partial(command.add_argument, action="append", default=[], type=choice)
+    add("--file", dest="files", metavar="TABLE=PATH", help="the file that holds a table")
+    add("--sheet", dest="sheets", metavar="TABLE=NAME", help="a table's workbook sheet, by name")
+    add("--tab", dest="sheets", metavar="TABLE=N", type=tab_choice, help="or by place, from 1")
+    command.add_argument(
+        "--split-csv",
+        action="store_true",
+        help="read each CSV feed with many tasks; no cell may hold a line break",
+    )
+
+
 def run_batch(
     spark: SparkSession, job: Callable, input_dir: str, output_dir: str | None, **options: object
 ) -> DataFrame:
@@ -105,13 +130,13 @@ def run_stream(
     **options: object,
 ) -> DataFrame:
     """Run a streaming job on the files that appear in its feed's folder, or in ``landing``."""
-    publisher = STREAM_JOBS[job]
+    publisher, folder = STREAM_JOBS[job], os.fspath(input_dir)
     limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
     if publisher:
         feed = publisher.feed
-        stream = streaming.watch_feed(spark, f"{input_dir}/{feed.name}.parquet", feed, **limit)
+        stream = streaming.watch_feed(spark, f"{folder}/{feed.name}.parquet", feed, **limit)
     else:
-        stream = watch_landing_folder(spark, f"{input_dir}/landing", **limit)
+        stream = watch_landing_folder(spark, f"{folder}/landing", **limit)
     if "lists" in inspect.signature(job).parameters:
         options["lists"] = Lists(Inputs(spark, input_dir), publisher.name)
     return job(stream, output_dir=output_dir, **options).finish()
@@ -120,11 +145,13 @@ def run_stream(
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job that the arguments name. Returns 1 if it refuses its input."""
     options = vars(build_parser().parse_args(arguments))
-    job, input_dir, output_dir, show = map(options.pop, ("job", "input", "output", "show"))
+    job, output_dir, show = map(options.pop, ("job", "output", "show"))
+    folder, files, sheets, split_csv = map(options.pop, ("input", "files", "sheets", "split_csv"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("billfold").setLevel(logging.INFO)
     run = run_stream if job in STREAM_JOBS else run_batch
     try:
+        input_dir = InputFiles(folder, dict(files), dict(sheets), split_csv)
         result = run(build_session(), job, input_dir, output_dir, **options)
     except (InputError, CloseFailedError) as error:
         print(f"{job.__name__}: {error}", file=sys.stderr)

@@ -37,7 +37,7 @@ SELECT CASE grouping(market, fiscal_year, period_no)
        market, fiscal_year, period_no, count(*) AS line_count,
        count(DISTINCT whole_job_number) AS job_count, {total("revenue", "revenue > 0")} AS charges,
        {total("revenue", "revenue < 0")} AS credits, {total("revenue")} AS revenue
-FROM ({MARKET_LINES}) GROUP BY ROLLUP (market, fiscal_year, period_no) HAVING line_count > 0
+FROM ({MARKET_LINES}) GROUP BY ROLLUP (market, fiscal_year, period_no)
 """
 
 CATEGORY_REVENUE_BY_MONTH = f"""

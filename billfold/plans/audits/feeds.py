@@ -13,6 +13,7 @@ from billfold.operators.review import fingerprint
 from billfold.publishers import PUBLISHERS, Publisher
 from billfold.sources.inputs import Inputs
 from billfold.sources.schemas import EXPORT_DATE, LINE_FEED, ORDER_FEED
+from billfold.storage.scratch import materialize
 
 
 def profile_columns(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -24,7 +25,7 @@ def profile_columns(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def declared_type_violations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Test each Cedar export's numeric columns, to see which exports a strict load would reject."""
-    lines = Inputs(spark, input_dir).raw(LINE_FEED)
+    lines = Inputs(spark, input_dir, by_export=True).raw(LINE_FEED)
     violations = type_violations(lines, LINE_FEED.numeric_kinds, [EXPORT_DATE])
     export_junk = F.sum("junk_cells").over(Window.partitionBy(EXPORT_DATE))
     return violations.withColumn("export_rejected", export_junk > 0)
@@ -35,7 +36,7 @@ def repeated_billing_lines(spark: SparkSession, input_dir: str) -> DataFrame:
 
     An ``export_count`` above 1 suggests that a line was sent again rather than billed again.
     """
-    inputs = Inputs(spark, input_dir)
+    inputs = Inputs(spark, input_dir, by_export=True)
     lines = stack(_fingerprinted(inputs, publisher) for publisher in PUBLISHERS.values())
     sets = lines.groupBy("table_name", "fingerprint", "amount").agg(
         F.min(SEQ).alias("first_seq"),
@@ -54,8 +55,8 @@ def credit_matching(spark: SparkSession, input_dir: str) -> DataFrame:
     The nth credit takes the nth charge, in file order, so no charge is used twice. A credit that
     is left over has a null ``charge_seq``.
     """
-    lines = Inputs(spark, input_dir).typed(ORDER_FEED).where(col("net") != 0)
-    lines = lines.select(SEQ, EXPORT_DATE, "order_no", col("net").alias("amount"))
+    lines = Inputs(spark, input_dir, by_export=True).typed(ORDER_FEED).where(col("net") != 0)
+    lines = materialize(lines.select(SEQ, EXPORT_DATE, "order_no", col("net").alias("amount")))
     credits = lines.where(col("amount") < 0)
     # Few charges are ever credited. Only those that could be take part in the numbering.
     credited = credits.select("order_no", (-col("amount")).alias("amount")).distinct()

@@ -81,7 +81,7 @@ def approx_column_cardinality(spark: SparkSession, input_dir: str) -> DataFrame:
     A column that suddenly changes or goes empty points to a changed export format.
     """
     columns = LINE_FEED.columns
-    lines = Inputs(spark, input_dir).raw(LINE_FEED)
+    lines = Inputs(spark, input_dir, by_export=True).raw(LINE_FEED)
     cells = F.transform(F.array(*columns), lambda cell: F.when(~is_blank(cell), cell))
     # One wide group per export, rather than one per cell, keeps the sketches in a hash table.
     measures = [

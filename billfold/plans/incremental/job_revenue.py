@@ -24,7 +24,7 @@ def upsert_job_revenue(
     a stop loses at most one of them. The table keeps jobs that net to zero, since they may be
     billed again, and keeps each first value with its ``seq``, since an earlier line may yet come.
     """
-    inputs = Inputs(spark, input_dir)
+    inputs = Inputs(spark, input_dir, by_export=True)
     table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/jobs", ["job_number"])
     for batch in pending_batches(inputs.typed(JOB_FEED), table, batches):
         lines = qualify_job_numbers(assign_markets(batch.lines, inputs.raw(PUB_MARKETS)))
@@ -38,7 +38,7 @@ def job_revenue_restatements(spark: SparkSession, input_dir: str) -> DataFrame:
 
     The reports before and after come out of a single aggregation.
     """
-    inputs = Inputs(spark, input_dir)
+    inputs = Inputs(spark, input_dir, by_export=True)
     newest = inputs.raw(JOB_FEED).agg(F.max(EXPORT_DATE)).first()[0]
     is_old = col(EXPORT_DATE) < F.lit(newest)
     totals = job_lines(inputs).groupBy("job_number")

@@ -27,7 +27,7 @@ def advertiser_lapse_risk(
     The model is trained on the same question asked six months earlier, so nothing exported from
     the cut-off on affects ``risk``. ``lapsed`` is what then happened.
     """
-    lines = Inputs(spark, input_dir).raw(ALDER.feed)
+    lines = Inputs(spark, input_dir, by_export=True).raw(ALDER.feed)
     activity = lines.groupBy(id_key(ALDER.account).alias("account"), EXPORT_DATE).count()
     activity = materialize(activity, "activity").where(col("account").isNotNull())
     rehearsal = F.add_months(F.lit(cutoff), -_LAPSE_MONTHS)
@@ -46,7 +46,7 @@ def advertiser_segments(
     logarithmic scale. Their numbers carry no meaning.
     """
     accounts = (
-        Inputs(spark, input_dir)
+        Inputs(spark, input_dir, by_export=True)
         .typed(ALDER.feed)
         .groupBy(id_key(ALDER.account).alias("account"))
         .agg(

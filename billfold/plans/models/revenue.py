@@ -2,6 +2,7 @@
 
 import datetime
 import math
+import statistics
 
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
@@ -25,6 +26,8 @@ _SMALLEST_PRICE = 0.0001
 _PERIODS = 12
 # Past growth is carried forward at half strength, since it seldom lasts.
 _GROWTH_DAMPING = 0.5
+# In a market's level, a period counts half as much as the one a year later.
+_FADE = 0.5 ** (1 / _PERIODS)
 
 
 def expected_line_price(
@@ -39,7 +42,8 @@ def expected_line_price(
     features = {name: F.coalesce(text_key(name), F.lit("")) for name in _PRICE_TRAITS}
     for name in _PRICE_SIZES:
         features |= {f"log_{name}": F.log(name), f"no_{name}": F.log(name).isNull()}
-    charges = Inputs(spark, input_dir).typed(CEDAR.feed).where(col(CEDAR.amount) > 0)
+    feed = Inputs(spark, input_dir, by_export=True).typed(CEDAR.feed)
+    charges = feed.where(col(CEDAR.amount) > 0)
     charges = charges.select(
         SEQ,
         col(CEDAR.amount).alias("price"),
@@ -81,8 +85,8 @@ def forecast_market_revenue(
 
     The history starts two fiscal years earlier. One market's periods are noisy, so the seasons
     and the growth are learned from all markets together, and a market contributes only its
-    level: its revenue over the last twelve periods. To test the forecast, ``actual`` is filled
-    up to ``billed_periods``, and ``last_year`` is the naive forecast to beat.
+    level: its revenue over the whole history, with older periods faded. To test the forecast,
+    ``actual`` is filled up to ``billed_periods``, and ``last_year`` is the naive forecast to beat.
     """
     # ``age`` counts periods back from the last closed one, which has age 0.
     age = (fiscal_year - col("fiscal_year")) * _PERIODS + closed_periods - col("period_no")
@@ -96,12 +100,13 @@ def forecast_market_revenue(
         .where(col("period_no").between(1, _PERIODS) & (col("fiscal_year") >= fiscal_year - 2))
         .withColumn("age", age)
     )
-    totals = billed.where(age.between(0, 2 * _PERIODS - 1)).groupBy("age").agg(money_sum("revenue"))
-    shares = _shares_of_level({age: float(revenue) for age, revenue in totals.collect()})
+    totals = dict(billed.where(age >= 0).groupBy("age").agg(money_sum("revenue")).collect())
+    history = range(2 * _PERIODS + closed_periods)
+    shares = _shares_of_level([float(totals.get(periods_ago, 0)) for periods_ago in history])
 
     ahead, is_billed = col("target") - closed_periods, col("target") <= billed_periods
     targets = F.sequence(F.lit(closed_periods + 1).cast("bigint"), F.lit(_PERIODS))
-    level = money_sum("revenue", age.between(0, _PERIODS - 1)).cast("double")
+    level = F.sum(F.when(age >= 0, col("revenue") * F.pow(F.lit(_FADE), age)))
     return (
         billed.withColumn("target", F.explode(targets))
         .groupBy("market", "target")
@@ -116,15 +121,19 @@ def forecast_market_revenue(
     )
 
 
-def _shares_of_level(revenue_by_age: dict[int, float]) -> list[float]:
-    """For each of the next twelve periods, its revenue as a share of the last twelve's total."""
-    recent, older = (
-        [revenue_by_age.get(first + age, 0.0) for age in reversed(range(_PERIODS))]
-        for first in (0, _PERIODS)
-    )
-    if sum(recent) <= 0:
-        return [1 / _PERIODS] * _PERIODS
-    if min(older) <= 0:
-        return [revenue / sum(recent) for revenue in recent]
-    growth = (sum(recent) / sum(older)) ** _GROWTH_DAMPING
-    return [growth * (new + old) / (sum(recent) + sum(older)) for new, old in zip(recent, older)]
+def _shares_of_level(revenues: list[float]) -> list[float]:
+    """For each of the next twelve periods, its revenue as a share of the level of the history.
+
+    ``revenues`` go back from the last closed period. Growth compares every period with the same
+    one a year before, and each period ahead is the mean of its earlier ones, grown to the present.
+    """
+    level = sum(revenue * _FADE**age for age, revenue in enumerate(revenues))
+    if level <= 0:
+        return [1 - _FADE] * _PERIODS
+    later, earlier = revenues[:-_PERIODS], revenues[_PERIODS:]
+    if min(earlier) <= 0 or sum(later) <= 0:
+        return [revenue / level for revenue in reversed(revenues[:_PERIODS])]
+    growth = sum(later) / sum(earlier)
+    grown = [revenue * growth ** (age // _PERIODS) for age, revenue in enumerate(revenues)]
+    seasons = [statistics.fmean(grown[age::_PERIODS]) for age in reversed(range(_PERIODS))]
+    return [growth**_GROWTH_DAMPING * season / level for season in seasons]

@@ -1,9 +1,12 @@
+import re
 from datetime import date
 
 from billfold import cli
-from billfold.sources.schemas import JOB_FEED
-from tests.support.files import csv_file, sheet
+from billfold.sources.schemas import INVOICE_FEED, JOB_FEED
+from billfold.storage.keyed_table import KeyedTable
+from tests.support.files import csv_file, sheet, workbook
 from tests.support.frames import assert_rows
+from tests.support.tables import job_line
 
 
 def test_every_job_is_listed_and_takes_its_parameters_as_options():
@@ -36,3 +39,64 @@ def test_the_landing_folder_is_watched_from_the_command_line(spark, tmp_path, ou
     assert cli.main(["stream_file_intake", *places, "--batch-bytes", "1000"]) == 0
     shown = capsys.readouterr().out
     assert "may.csv" in shown and "accepted" in shown
+
+
+def test_the_as_of_date_is_today_unless_given():
+    for job in ("month_end_close", "publish_dashboard_files"):
+        assert cli.build_parser().parse_args([job, "--input", "in"]).as_of == date.today()
+
+
+def test_no_export_is_withdrawn_unasked(spark, folder, capsys):
+    assert cli.main(["replace_report_slice", "--input", str(folder.path)]) == 1
+    assert "name an export" in capsys.readouterr().err
+
+
+def test_a_list_is_read_from_the_chosen_file_and_sheet(spark, folder, output, capsys):
+    def run(*choices: str) -> int:
+        places = ["--input", str(folder.path), "--output", output]
+        return cli.main(["non_msp_review", *places, "--file", "rep_roster=staff.xlsx", *choices])
+
+    folder.add(job_feed=[job_line(1, 5, full_name_lf="Bo"), job_line(2, 5, full_name_lf="Cy")])
+    assert run() == 1 and "staff.xlsx" in capsys.readouterr().err
+    tabs = {"Notes": [["Note"]], "Agents": [["Agent Names", "System(s)"], ["bo", "Alder"]]}
+    (folder.path / "staff.xlsx").write_bytes(workbook(tabs))
+    assert run() == 1 and "agent_names" in capsys.readouterr().err
+    assert run("--sheet", "rep_roster=Reps") == 1 and "'Reps'" in capsys.readouterr().err
+    assert run("--tab", "rep_roster=2") == 0
+    assert_rows(spark.read.parquet(f"{output}/non_msp_review"), [("East2",)], "job_number")
+
+
+def test_owners_are_required_only_where_they_are_replaced(spark, folder, capsys):
+    folder.drop_column("strategic_accounts", "salesperson")
+    assert cli.main(["line_report", "--input", str(folder.path)]) == 1
+    assert "strategic_accounts lacks columns: salesperson" in capsys.readouterr().err
+    folder.drop_column("order_lists", "salesperson")
+    assert cli.main(["order_report", "--input", str(folder.path)]) == 0
+
+
+def test_a_split_csv_feed_is_merged_once_by_its_export_dates(spark, folder, output, capsys):
+    def run(*table: list) -> int:
+        (folder.path / "jobs.csv").write_bytes(csv_file(table))
+        places = ["--input", str(folder.path), "--output", output]
+        choices = ["--file", "job_feed=jobs.csv", "--split-csv"]
+        return cli.main(["upsert_job_revenue", *places, *choices])
+
+    header, line = sheet(JOB_FEED, [job_line(7, 5)])
+    assert run(header, line) == 1 and "lacks columns: export_date" in capsys.readouterr().err
+    for _ in range(2):
+        assert run([*header, "export_date"], [*line, "3/3/25"]) == 0
+    jobs = KeyedTable(spark, f"{output}/jobs", ["job_number"]).read()
+    assert_rows(jobs, [(5, date(2025, 3, 3))], "sum_of_revenue", "last_export")
+
+
+def test_junk_in_a_column_that_the_report_leaves_out_is_refused(spark, tmp_path, capsys):
+    lines = sheet(INVOICE_FEED, [{"parent_acct_no": "n/k", "revenue": 1}])
+    (tmp_path / "invoice_feed.xlsx").write_bytes(workbook({"Export": lines}))
+    assert cli.main(["invoice_report", "--input", str(tmp_path)]) == 1
+    assert "parent_acct_no (declared number, holds n/k)" in capsys.readouterr().err
+
+
+def test_any_folder_of_exports_is_profiled(spark, tmp_path, capsys):
+    (tmp_path / "new.csv").write_bytes(csv_file([["Column Inches"], ["1.5"]]))
+    assert cli.main(["profile_landed_files", "--input", str(tmp_path)]) == 0
+    assert re.search(r"Column Inches.*float", capsys.readouterr().out)
