@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from billfold.operators.sizing import StoredLookup
-
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 SPANS_TYPE = "array<struct<start: int, end: int>>"
 
@@ -21,10 +19,11 @@ def document_key() -> Column:
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Each document as the struct ``row``, with its ``key`` and the findings under that key.
 
-    Inside the struct, no column of the caller's can clash with a column of the findings.
+    Inside the struct, no column of the caller's can clash with a column of the findings. Those
+    grow with the corpus, so they are never broadcast.
     """
     rows = docs.select(document_key(), F.struct("*").alias("row"))
-    return rows.join(StoredLookup(findings).hinted(), "key", "left")
+    return rows.join(findings.hint("merge"), "key", "left")
 
 
 def quality_labels(labels: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ No machine can hold a corpus's suffix array, so the corpus is sharded by content
 3. Where different segments share an anchor, their text is fetched and sent to one task, whose
    suffix array finds the repeated strings.
 4. An anchor with too many segments for that is split by longer anchors until every part fits.
+
+Every table here grows with the corpus, so none is broadcast and the plan is the same at any size.
 """
 
 from collections.abc import Iterator
@@ -27,8 +29,8 @@ from billfold.llm.documents import (
     with_findings,
 )
 from billfold.llm.segments import cut_segments, match_segments
-from billfold.operators.joins import join_lookup
-from billfold.operators.sizing import StoredLookup, shuffle_partitions
+from billfold.operators.joins import salted_join
+from billfold.operators.sizing import shuffle_partitions
 from billfold.storage.scratch import materialize, materialize_result
 
 _SEGMENTS = f"key {KEY_TYPE}, start int, windows int, lead int, anchor bigint, digest binary"
@@ -129,16 +131,17 @@ def _repeated_ranges(
     while True:
         different = materialize(_count_copies(segments), "different")
         copied = different.where(col("copies") > 1).select("anchor", "digest")
-        copies = join_lookup(segments, copied, ["anchor", "digest"], "left_semi")
+        copies = salted_join(segments, copied, ["anchor", "digest"], "left_semi")
         yield copies.select("key", "start", end)
 
+        too_many = (col("rivals") > max_segments) & F.lit(freedom > 1)
         undecided = (
             different.groupBy("anchor")
             .agg(F.count("*").alias("rivals"), F.min("copies").alias("fewest"))
             .where((col("rivals") > 1) & (col("fewest") == 1))
-            .select("anchor", ((col("rivals") > max_segments) & F.lit(freedom > 1)).alias("crowded"))
+            .select("anchor", too_many.alias("crowded"))
         )
-        rivals = join_lookup(different.drop("digest", "copies"), undecided, ["anchor"], "inner")
+        rivals = salted_join(different.drop("digest", "copies"), undecided, ["anchor"], "inner")
         if "content" not in rivals.columns:
             rivals = _fetch_content(rivals, texts, window)
         rivals = materialize(rivals, "rivals")
@@ -161,7 +164,7 @@ def _with_shared_anchors(texts: DataFrame, window: int) -> DataFrame:
     cut = texts.mapInArrow(partial(cut_segments, window=window), _SEGMENTS)
     segments = materialize(cut, "segments")
     shared = segments.groupBy("anchor").count().where(col("count") > 1).select("anchor")
-    return join_lookup(segments, shared, ["anchor"], "left_semi")
+    return salted_join(segments, shared, ["anchor"], "left_semi")
 
 
 def _count_copies(segments: DataFrame) -> DataFrame:
@@ -188,7 +191,7 @@ def _fetch_content(segments: DataFrame, texts: DataFrame, window: int) -> DataFr
             ),
         )
 
-    visited = texts.join(StoredLookup(wanted).hinted(), "key")
+    visited = texts.join(wanted.hint("merge"), "key")
     return visited.select("key", F.inline(let(col("text").cast("binary"), filled)))
 
 
