@@ -113,6 +113,7 @@ def _render(messages: DataFrame, loss_role: str) -> DataFrame:
     in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "message")
     text_end = (F.sum(F.length("rendered")).over(in_order) - len(END)).cast("int")
     span = F.struct((col("end") - F.length("text")).alias("start"), "end")
+    masked = F.when(col("role") == loss_role, span)
     pieces = F.sort_array(F.collect_list(F.struct("end", "rendered")))["rendered"]
     return (
         rendered.withColumn("end", text_end)
@@ -120,7 +121,7 @@ def _render(messages: DataFrame, loss_role: str) -> DataFrame:
         .agg(
             F.count("*").alias("n_turns"),
             F.array_join(pieces, "").alias("text"),
-            F.sort_array(F.collect_list(F.when(col("role") == loss_role, span))).alias("loss_spans"),
+            F.sort_array(F.collect_list(masked)).alias("loss_spans"),
         )
     )
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billfold.functions import col
-from billfold.llm.batches import Ragged, Words, bytes_of, chunks, ranges, shingles, split_words
+from billfold.llm.batches import Words, bytes_of, chunks, ranges, shingles, split_words
 from billfold.llm.bloom import BloomFilter
 from billfold.llm.documents import (
     KEY_TYPE,
@@ -188,11 +188,12 @@ def _cut_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
         sizes = np.minimum(words.hashes.lengths, window)
         counts = np.where(sizes > 0, words.hashes.lengths - sizes + 1, 0)
         for items, starts in _in_batches(np.repeat(range(len(counts)), counts), ranges(0, counts)):
+            first_words = words.hashes.bounds[items] + starts
             per_window = np.maximum(sizes[items] - SHINGLE_WORDS + 1, 1)
             yield pa.record_batch(
                 {
                     "item_id": chunk["item_id"].take(items),
-                    "words": _runs(words.spellings, words.hashes.bounds[items] + starts, sizes[items]),
+                    "words": _runs(words.spellings, first_words, sizes[items]),
                     "shingles": _runs(hashes, tokens.bounds[items] + starts, per_window),
                 }
             )
@@ -203,7 +204,7 @@ def _wanted_shingles(
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The hash, text and word position of each shingle that passes the filter, by width."""
     for width in widths:
-        tokens: Ragged = shingles(words.hashes, width)
+        tokens = shingles(words.hashes, width)
         hashes = tokens.values.view(np.int64)
         places = BloomFilter(wanted.value).passing(hashes)
         owners = np.searchsorted(tokens.bounds, places, side="right") - 1

@@ -74,7 +74,8 @@ def estimate_similarity(
     """
     used = ((left | right) > 0).sum(axis=1)
     matches = ((left == right) & (left > 0)).sum(axis=1)
-    same_zeros = (_leading_zero_chances(left_sizes) * _leading_zero_chances(right_sizes)).sum(axis=1)
+    left_chances, right_chances = map(_leading_zero_chances, (left_sizes, right_sizes))
+    same_zeros = (left_chances * right_chances).sum(axis=1)
     collisions = BUCKETS * same_zeros / 2**MANTISSA_BITS
     return (matches - collisions) / np.maximum(used - collisions, 1), used
 

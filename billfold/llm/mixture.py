@@ -75,7 +75,8 @@ class Schedule(NamedTuple):
         position = begin - before
         for other in range(len(self.quanta)):
             position += self.sent(other, cycle + (other < queue))
-        return self._cut_at_windows(_join_neighbours(Pieces(document, begin - first, end - begin, position)))
+        runs = _join_neighbours(Pieces(document, begin - first, end - begin, position))
+        return self._cut_at_windows(runs)
 
     def _cut_at_windows(self, runs: Pieces) -> Pieces:
         opening = runs.position // self.window

@@ -111,7 +111,8 @@ def _plan(
     if mixture:
         named = sorted(source for source in mixture if source is not None)
     else:
-        sizes = tokenized.dropna(subset="source").groupBy("source").agg(F.sum("doc_tokens").alias("n"))
+        by_source = tokenized.dropna(subset="source").groupBy("source")
+        sizes = by_source.agg(F.sum("doc_tokens").alias("n"))
         largest = sizes.orderBy(F.desc("n"), "source").limit(max_queues)
         named = sorted(row.source for row in largest.collect())
     queue = F.zeroifnull(F.array_position(F.lit(named).cast("array<string>"), col("source")))
@@ -141,7 +142,8 @@ def _with_queue_offsets(tokenized: DataFrame) -> DataFrame:
         .agg(F.sum("doc_tokens").alias("doc_tokens"))
         .select("queue", "range", before_range.alias("range_start"))
     )
-    in_range = tokens_before(Window.partitionBy("queue", "range").orderBy("lot", "doc_id", "source"))
+    by_lot = Window.partitionBy("queue", "range").orderBy("lot", "doc_id", "source")
+    in_range = tokens_before(by_lot)
     placed = ranged.withColumn("first", in_range).join(range_starts, ["queue", "range"])
     return placed.withColumn("first", col("first") + col("range_start"))
 
@@ -167,7 +169,8 @@ def _cut_pieces(
     batches: Iterator[pa.RecordBatch], schedule: Schedule, id_type: np.dtype
 ) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "tokens"):
-        pieces = schedule.place(*(chunk[name].to_numpy() for name in ("queue", "first", "doc_tokens")))
+        queued = (chunk[name].to_numpy() for name in ("queue", "first", "doc_tokens"))
+        pieces = schedule.place(*queued)
         ids = bytes_of(chunk["tokens"]).values.view(id_type).astype("<u4")
         owners = chunk.select(["doc_id", "source", "doc_tokens"]).take(pieces.document)
         yield pa.record_batch(

@@ -113,7 +113,8 @@ def calibrate_cutoffs(
     )
     return (
         candidates.join(_allowances(histogram, risk, error_chance), "group")
-        .where((col("rank") <= col("rules")) & (col("rejects") <= col("allows")) & (col("gain") > 0))
+        .where((col("rank") <= col("rules")) & (col("rejects") <= col("allows")))
+        .where(col("gain") > 0)
         .groupBy("group", "rule", "good_labels", "allows")
         .agg(F.max(F.struct("gain", "level", "rejects")).alias("best"))
         .select(
@@ -149,30 +150,33 @@ def apply_rules(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
 def allowed_failures(trials: Column, risk: Column, error_chance: Column) -> Column:
     """The most failures that still show a failure rate under ``risk``, or -1 if not even none do.
 
-    That is the greatest ``k`` with P(Binomial(trials, risk) <= k) <= ``error_chance``, which must be
-    under one half. The exact terms are summed as logarithms, in blocks that keep arrays small.
+    That is the greatest ``k`` with P(Binomial(trials, risk) <= k) <= ``error_chance``, which must
+    be under one half. The exact terms are summed as logarithms, in blocks that keep arrays small.
     """
 
     def add_term(state: Column, _: Column) -> Column:
         failures, total = state["failures"], state["total"]
         term = state["term"] + F.log((trials - failures) / (failures + 1) * risk / (1 - risk))
         longer = F.greatest(total, term) + F.log1p(F.exp(-F.abs(total - term)))
-        advanced = F.struct((failures + 1).alias("failures"), term.alias("term"), longer.alias("total"))
+        advanced = _running_sum(failures + 1, term, longer)
         return F.when(total <= F.log(error_chance), advanced).otherwise(state)
 
     def add_block(state: Column, _: Column) -> Column:
         return F.aggregate(F.array_repeat(F.lit(0), _TERMS_PER_BLOCK), state, add_term)
 
     none_fail = trials * F.log1p(-risk)
-    start = F.struct(
-        F.lit(0).cast("bigint").alias("failures"), none_fail.alias("term"), none_fail.alias("total")
-    )
+    start = _running_sum(F.lit(0).cast("bigint"), none_fail, none_fail)
     blocks = F.sequence(F.lit(0), F.floor((trials * risk + 1) / _TERMS_PER_BLOCK))
     return F.aggregate(blocks, start, add_block)["failures"] - 1
 
 
+def _running_sum(failures: Column, term: Column, total: Column) -> Column:
+    """The logarithms of the chances of exactly, and of at most, that many failures."""
+    return F.struct(failures.alias("failures"), term.alias("term"), total.alias("total"))
+
+
 def _allowances(histogram: DataFrame, risk: float, error_chance: float) -> DataFrame:
-    """Per stratum: its ``good_labels``, its number of ``rules``, and the losses that each ``allows``."""
+    """Per stratum: its ``good_labels``, how many ``rules`` it has, and what each ``allows``."""
     strata = (
         histogram.where((col("rank") == 1) & (col("good") > 0))
         .groupBy("group")
@@ -214,13 +218,14 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def words_covered(starts: Column) -> Column:
-        fresh = F.transform(
-            starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(REPEAT_WINDOW))
-        )
+        gaps = F.transform(starts, lambda start, place: start - F.get(starts, place - 1))
+        fresh = F.transform(gaps, lambda gap: F.least(gap, F.lit(REPEAT_WINDOW)))
         return F.aggregate(fresh, F.lit(0), lambda total, count: total + count)
 
     def covered(windows: Column) -> Column:
-        placed = F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("start")))
+        placed = F.transform(
+            windows, lambda text, place: F.struct(text.alias("text"), place.alias("start"))
+        )
         # Most texts have no repeat, and hashing tells so without a sort.
         has_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
         return F.when(has_repeat, let(let(F.sort_array(placed), repeated_starts), words_covered))

@@ -35,7 +35,8 @@ def cut_segments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
         changes, anchors, places = _anchor_runs(texts.values, window)
         starts = np.union1d(changes, texts.bounds[:-1][counts > 0])
         owners = np.searchsorted(texts.bounds, starts, side="right") - 1
-        ends = np.minimum(np.append(starts[1:], len(texts.values)), (texts.bounds[:-1] + counts)[owners])
+        next_starts = np.append(starts[1:], len(texts.values))
+        ends = np.minimum(next_starts, (texts.bounds[:-1] + counts)[owners])
         inside = starts < ends
         starts, ends, owners = starts[inside], ends[inside], owners[inside]
         runs = np.searchsorted(changes, starts, side="right") - 1

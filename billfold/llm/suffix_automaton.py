@@ -9,7 +9,7 @@ PADDING = 0xFF
 
 
 class SuffixAutomaton(NamedTuple):
-    """The least automaton that follows every substring of a text, as a list of edges from state 0."""
+    """The least automaton that follows every substring of a text from state 0, as its edges."""
 
     sources: np.ndarray
     symbols: np.ndarray

@@ -30,7 +30,7 @@ _BYTE_KINDS = bytes(
 
 
 class Encoder:
-    """Encodes as ``Tokenizer.encode(text, add_special_tokens=False)``, without cutting or padding."""
+    """Encodes as ``Tokenizer.encode(text, add_special_tokens=False)``, but never cuts or pads."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
@@ -65,7 +65,8 @@ class Encoder:
         cuts = _safe_cuts(data)
         fragments = Ragged(data.values, cuts).to_binary().dictionary_encode()
         ids = self._look_up(fragments.dictionary).take(fragments.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, data.bounds)), ids.values)
+        offsets = ids.offsets.take(np.searchsorted(cuts, data.bounds))
+        return pa.ListArray.from_arrays(offsets, ids.values)
 
     def _look_up(self, fragments: pa.Array) -> pa.ListArray:
         """The ids of different fragments, of which only the unknown ones are encoded."""

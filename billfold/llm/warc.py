@@ -18,7 +18,6 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +28,7 @@ from billfold.llm import warc_format
 from billfold.llm.batches import CHUNK_BYTES, chunks
 from billfold.operators.joins import join_lookup
 from billfold.operators.sizing import shuffle_partitions
+from billfold.storage.in_tasks import locate, open_file
 from billfold.storage.scratch import materialize
 
 RESPONSE, REVISIT = "response", "revisit"
@@ -108,8 +108,8 @@ def read_archives(index: DataFrame) -> DataFrame:
     """The response and revisit records of every file that the column ``archive`` names.
 
     A row has ``page_id``, ``url``, ``record_id``, ``record_type``, the page that a revisit
-    ``refers_to``, and ``payload_bytes`` and ``payload_digest`` (SHA-256) of the full payload. Only a
-    response has the ``payload`` itself. One that does not match its stated digest fails the read.
+    ``refers_to``, and ``payload_bytes`` and ``payload_digest`` (SHA-256) of the full payload. Only
+    a response has the ``payload`` itself. One that does not match its stated digest fails the read.
     """
     files = index.select("archive").distinct().repartition(shuffle_partitions(index.sparkSession))
     return files.mapInArrow(_read_partition, from_arrow_schema(_RECORDS))
@@ -192,13 +192,6 @@ def _render(row: dict, date: str) -> bytes:
     return warc_format.record_bytes(fields, block)
 
 
-def _locate(location: str) -> tuple[FileSystem, str]:
-    """The file system of a location as Spark writes it, and the path within that."""
-    if location.startswith("file:") or "://" not in location:
-        return LocalFileSystem(), re.sub("^file:(//)?", "", location)
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
-
-
 def _write_partition(
     batches: Iterator[pa.RecordBatch],
     stem: str,
@@ -211,7 +204,7 @@ def _write_partition(
     rows = (row for chunk in chunks(batches, "payload") for row in chunk.to_pylist())
 
     def write_archive(archive: str, first_row: dict) -> Iterator[dict]:
-        files, path = _locate(archive)
+        files, path = locate(archive)
         parent, _, name = path.rpartition("/")
         draft = f"{parent}/.{name}.{task.taskAttemptId()}"
         files.create_dir(parent)
@@ -220,7 +213,8 @@ def _write_partition(
             for row in itertools.chain([first_row], rows):
                 length = out.write(compress(_render(row, date)))
                 kind = REVISIT if row["original"] else RESPONSE
-                yield dict(zip(_INDEX.names, (row["page"]["page_id"], kind, archive, offset, length)))
+                entry = (row["page"]["page_id"], kind, archive, offset, length)
+                yield dict(zip(_INDEX.names, entry))
                 offset += length
                 if offset >= settings.archive_bytes:
                     break
@@ -234,8 +228,7 @@ def _write_partition(
 def _read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for archive in batch["archive"].to_pylist():
-            files, path = _locate(archive)
-            with files.open_input_file(path) as stream:
+            with open_file(archive) as stream:
                 rows = (
                     _describe(fields, block)
                     for fields, block in warc_format.read_records(stream)
