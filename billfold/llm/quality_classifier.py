@@ -201,9 +201,11 @@ def _normal_equations(
             total += mapped.T @ np.column_stack([mapped, quality - base_rate])
         yield pa.record_batch({"row": np.arange(count), "terms": list(total)})
 
-    def add_up(parts: pa.Table) -> pa.Table:
-        terms = parts["terms"].combine_chunks().flatten().to_numpy().reshape(-1, count + 1)
-        return pa.table({"row": parts["row"][:1], "terms": [terms.sum(axis=0)]})
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(count + 1)
+        for parts in batches:
+            total += parts["terms"].flatten().to_numpy().reshape(-1, count + 1).sum(axis=0)
+        yield pa.record_batch({"row": parts["row"][:1], "terms": [total]})
 
     schema = "row bigint, terms array<double>"
     sums = examples.mapInArrow(partition_sums, schema).groupBy("row").applyInArrow(add_up, schema)
