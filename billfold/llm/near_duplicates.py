@@ -2,64 +2,35 @@
 
 1. Each document gets a HyperMinHash sketch. Documents with equal sets become one *node*.
 2. Sketches are cut into bands, and nodes that agree in a band share a *bucket*.
-3. A bucket's members are compared with one *pivot*, not with each other. A comparison first
-   estimates the similarity from the sketches, and then confirms it on the full sets.
-4. A bucket is settled once its members are all connected. In the others, members that have too
-   many shingles of their own to reach the threshold are dismissed. Further pivots are taken from
-   the rest until no bucket is left, so no bucket is ever cut short.
+3. A bucket's members are compared with its most central one, the *pivot*, not with each other. A
+   comparison first estimates the similarity from the sketches, then confirms it on the full sets.
+4. A bucket is settled if its other members end up connected. The members of the rest go through
+   the exact search of ``missing_links``, so no bucket is ever cut short.
 """
 
 import hashlib
 from collections.abc import Iterator
-from dataclasses import dataclass
-from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billfold.functions import col
-from billfold.llm import hyperminhash
-from billfold.llm.batches import Ragged, bytes_of, chunks, shingles, split_words
+from billfold.llm import hyperminhash, missing_links
+from billfold.llm.batches import bytes_of, chunks
 from billfold.llm.documents import KEY_TYPE, document_key, with_findings
+from billfold.llm.jaccard import Similarity
 from billfold.operators.graphs import connected_components
-from billfold.operators.joins import join_lookup, salted_join
-from billfold.operators.ranking import top_per_group
-from billfold.operators.sizing import StoredLookup
+from billfold.operators.joins import salted_join
 from billfold.storage.scratch import materialize, materialize_result
 
 _SKETCHES = f"key {KEY_TYPE}, size bigint, digest binary, registers binary"
-_PAIRS = "a bigint, b bigint"
 # An estimate rules a pair out only if it is this many standard errors below the threshold.
 _STANDARD_ERRORS = 5
-_PIVOT_GROWTH = 32
-_MOST_PIVOTS_PER_PASS = 1000
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """When two texts count as near copies.
-
-    Words are the runs between ASCII white space, with A to Z in lower case. A text's set is its
-    different runs of ``shingle_words`` words, or the whole text if it has fewer. Texts are linked
-    if the Jaccard similarity of their sets is at least ``threshold``. Bands are sized so that a
-    pair at exactly the threshold shares none with a chance of about ``miss_chance`` at most.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-    miss_chance: float = 1e-5
-
-    def __post_init__(self):
-        if self.shingle_words < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("shingle_words must be positive, and threshold in (0, 1]")
-
-    def reached(self, shared: int | Column, union: int | Column) -> bool | Column:
-        """Whether sets with these counts are linked, in exact arithmetic."""
-        ratio = Fraction(self.threshold).limit_denominator()
-        return shared * ratio.denominator >= union * ratio.numerator
+_FIRST_BUDGET = 64
+_BUDGET_GROWTH = 16
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -103,18 +74,17 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(document_key(), "text")
 
     def groups() -> DataFrame:
-        sketch = partial(_sketch_texts, shingle_words=similarity.shingle_words)
+        sketch = partial(_sketch_texts, similarity=similarity)
         sketches = materialize(texts.mapInArrow(sketch, _SKETCHES), "sketches")
         sets = sketches.where(col("size") > 0).groupBy("digest", "size", "registers")
         numbered = sets.agg(_first_key()).withColumn("node", F.monotonically_increasing_id())
         nodes = materialize(numbered, "nodes")
 
-        labelled = nodes.join(_connect(nodes, texts, similarity), "node", "left")
-        labelled = labelled.select("digest", "key", F.coalesce("component", "node").alias("group"))
-        labelled = materialize(labelled, "labelled")
-        keepers = labelled.groupBy("group").agg(_first_key().alias("keeper"))
-        by_digest = salted_join(labelled, keepers, ["group"], "inner").select("digest", "keeper")
-        return salted_join(sketches, by_digest, ["digest"], "left").select(
+        labelled = _labelled(nodes, _connect(nodes, texts, similarity))
+        labelled = labelled.select("node", "component", "digest", "key")
+        keepers = labelled.groupBy("component").agg(_first_key().alias("keeper"))
+        by_set = salted_join(labelled, keepers, ["component"], "inner").select("digest", "keeper")
+        return salted_join(sketches, by_set, ["digest"], "left").select(
             "key", "size", F.coalesce("keeper", "key").alias("keeper")
         )
 
@@ -126,133 +96,78 @@ def _first_key() -> Column:
     return F.min(F.struct(F.col("key.doc_id").isNull(), "key"))["key"].alias("key")
 
 
+def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Give each row the ``component`` of its ``node``, which is its own if it has no link."""
+    # Knowing that nodes are unique, Spark leaves this join out where only buckets are counted.
+    joined = rows.drop("component").join(components.dropDuplicates(["node"]), "node", "left")
+    return joined.withColumn("component", F.coalesce("component", "node"))
+
+
 def _connect(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
     members = materialize_result(nodes.sparkSession, lambda: _shared_buckets(nodes, similarity))
     wanted = nodes.join(members.select("node").distinct(), "node", "left_semi")
-    fetched = texts.join(StoredLookup(wanted).hinted(), "key").dropDuplicates(["key"])
+    fetched = texts.join(wanted.hint("merge"), "key").dropDuplicates(["key"])
     suspects = materialize(fetched.select("node", "size", "registers", "text"), "suspects")
 
-    members = members.where(col("node") != col("pivot"))
-    links = _confirm(members.select("pivot", "node").toDF("a", "b"), suspects, similarity)
-    components = StoredLookup(connected_components(links))
-    members, pivots = _unsettled(members.select("node", "bucket"), components), 1
-    if not members.isEmpty():
-        members = _with_bounds(members, suspects, similarity)
-    while not members.isEmpty():
-        pivots = min(pivots * _PIVOT_GROWTH, _MOST_PIVOTS_PER_PASS)
-        pairs, members = _next_pairs(members, pivots, similarity)
-        found = _confirm(pairs, suspects, similarity)
-        if not found.isEmpty():
-            stars = components.rows.select("component", "node").toDF("a", "b")
-            components = StoredLookup(connected_components(stars.unionByName(found)))
-        members = _unsettled(members.drop("component"), components)
-    return components.hinted()
+    followers = members.where(col("node") != col("pivot"))
+    links = _confirm(followers.select("pivot", "node").toDF("a", "b"), suspects, similarity)
+    # Edges are dealt out by their end ``b``, and those of one pivot should stay together.
+    components = materialize(connected_components(links.toDF("b", "a")), "components")
+
+    followers = _labelled(followers, components)
+    mixed = missing_links.mixed_buckets(followers)
+    unsettled = salted_join(followers, mixed, ["bucket"], "left_semi").select("node", "component")
+    suspects = materialize(suspects.join(unsettled.distinct().hint("merge"), "node"), "unsettled")
+    return components if suspects.isEmpty() else _complete(components, suspects, similarity)
+
+
+def _complete(components: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """Merge the components between whose unsettled members there are further links."""
+    entries, budget = missing_links.prefix_entries(suspects, similarity), _FIRST_BUDGET
+    while not (counted := missing_links.with_census(entries)).isEmpty():
+        pairs = missing_links.candidate_pairs(counted, budget, similarity)
+        if not (links := _confirm(pairs, suspects, similarity)).isEmpty():
+            stars = components.select("node", "component").toDF("a", "b")
+            components = materialize(connected_components(stars.unionByName(links)), "components")
+        unfinished = counted.where(col("outsiders") > budget).select(*missing_links.ENTRY)
+        if unfinished.isEmpty():
+            break
+        entries, budget = _labelled(unfinished, components), budget * _BUDGET_GROWTH
+    return components
 
 
 def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``node`` in each ``bucket`` that it shares, with the bucket's least node as ``pivot``."""
+    """Each ``node`` in each ``bucket`` that it shares, with the bucket's ``pivot``.
+
+    That is the member whose buckets are fullest. Among variants of one text it is the least
+    altered, and so the one that is linked with the most.
+    """
     width = hyperminhash.band_width(similarity.threshold, similarity.miss_chance)
     banded = nodes.select("node", "registers").mapInArrow(
         partial(_band_sketches, width=width), "node bigint, bucket bigint"
     )
     banded = materialize(banded, "bands")
-    shared = (
-        banded.groupBy("bucket")
-        .agg(F.min("node").alias("pivot"), F.count("*").alias("members"))
-        .where(col("members") > 1)
-    )
-    return join_lookup(banded, shared.drop("members"), ["bucket"], "inner")
-
-
-def _unsettled(members: DataFrame, components: StoredLookup) -> DataFrame:
-    """Give members their ``component``, and keep the buckets that hold more than one."""
-    labelled = members.join(components.hinted(), "node", "left")
-    return _in_mixed_buckets(labelled.withColumn("component", F.coalesce("component", "node")))
-
-
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    differ = F.min("component") != F.max("component")
-    mixed = members.groupBy("bucket").agg(differ.alias("mixed")).where("mixed").select("bucket")
-    return materialize(join_lookup(members, mixed, ["bucket"], "left_semi"), "members")
-
-
-def _with_bounds(members: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """Split each member's shingles into ``shared`` and ``own``, and dismiss hopeless members.
-
-    A shingle is a member's own if no unsettled member of another component has it. Two members of
-    different components have at most the lesser of their shared counts in common, and all their
-    own shingles add to their union. This is what disposes of the many documents that meet in a
-    bucket only because they quote the same passage.
-    """
-    placed = StoredLookup(members.select("node", "component").distinct())
-    postings = (
-        suspects.join(placed.hinted(), "node")
-        .select("node", "component", "text")
-        .mapInArrow(
-            partial(_list_shingles, shingle_words=similarity.shingle_words),
-            "node bigint, component bigint, size bigint, shingle bigint",
-        )
-    )
-    differ = F.min("component") != F.max("component")
-    spread = postings.groupBy("shingle").agg(differ.alias("spread")).where("spread")
-    hopeful = (
-        join_lookup(postings.drop("component"), spread.select("shingle"), ["shingle"], "left_semi")
-        .groupBy("node", "size")
-        .agg(F.count("*").alias("shared"))
-        .where(similarity.reached(col("shared"), col("size")))
-        .select("node", "shared", (col("size") - col("shared")).alias("own"))
-    )
-    return _in_mixed_buckets(members.join(StoredLookup(hopeful).hinted(), "node"))
-
-
-def _next_pairs(
-    members: DataFrame, pivots: int, similarity: Similarity
-) -> tuple[DataFrame, DataFrame]:
-    """Take up to ``pivots`` members out of each bucket. Returns their pairs and the other members.
-
-    A bucket's largest component gives no pivots, since every missing link has an end outside it.
-    Members with the fewest shingles of their own come first, as they are the likeliest to link.
-    """
-    sizes = members.groupBy("bucket", "component").count()
-    largest = sizes.groupBy("bucket").agg(
-        F.max(F.struct("count", "component"))["component"].alias("component")
-    )
-    outsiders = join_lookup(members, largest, ["bucket", "component"], "left_anti")
-    promise = [col("own") / col("shared"), col("node")]
-    chosen = top_per_group(outsiders, ["bucket"], promise, pivots, "place")
-    details = F.struct("node", "component", "shared", "own")
-    chosen = StoredLookup(chosen.select("bucket", details.alias("pivot")))
-
-    common = F.least("shared", "pivot.shared")
-    possible = similarity.reached(common, common + F.col("own") + F.col("pivot.own"))
-    pairs = (
-        join_lookup(members, chosen, ["bucket"], "inner")
-        .where((F.col("component") != F.col("pivot.component")) & possible)
-        .select(F.least("node", "pivot.node"), F.greatest("node", "pivot.node"))
-    )
-    taken = chosen.hinted().select("bucket", "pivot.node")
-    return pairs.toDF("a", "b"), members.join(taken, ["bucket", "node"], "left_anti")
+    shared = banded.groupBy("bucket").count().where(col("count") > 1)
+    company = F.sum("count").over(Window.partitionBy("node")).alias("company")
+    members = salted_join(banded, shared, ["bucket"], "inner").select("node", "bucket", company)
+    members = materialize(members, "members")
+    most_central = F.max(F.struct("company", "node"))["node"]
+    pivots = members.groupBy("bucket").agg(most_central.alias("pivot"))
+    return salted_join(members.drop("company"), pivots, ["bucket"], "inner")
 
 
 def _confirm(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of nodes (``a``, ``b``) that are linked. Texts move only for plausible pairs."""
+    """The linked ones of the pairs of nodes (``a``, ``b``), as stored.
 
-    def with_ends(rows: DataFrame, *details: str) -> DataFrame:
-        for end in "ba":
-            renamed = [col(name).alias(f"{name}_{end}") for name in details]
-            rows = salted_join(rows, suspects.select(col("node").alias(end), *renamed), [end], "left")
-        return rows
-
-    pairs = materialize(pairs.distinct(), "pairs")
-    estimate = partial(_keep_plausible, threshold=similarity.threshold)
-    plausible = materialize(with_ends(pairs, "size", "registers").mapInArrow(estimate, _PAIRS))
-    verify = partial(_keep_linked, similarity=similarity)
-    return materialize(with_ends(plausible, "text").mapInArrow(verify, _PAIRS), "links")
-
-
-def _shingle_sets(texts: pa.Array, shingle_words: int) -> Ragged:
-    return shingles(split_words(bytes_of(texts)).hashes, shingle_words).distinct()
+    Both joins are plain merge joins of two shuffles, which Spark splits where a node is crowded.
+    """
+    pairs, details = pairs.distinct(), ("size", "registers", "text")
+    for end in "ba":
+        named = suspects.select("node", *details).toDF(end, *(f"{name}_{end}" for name in details))
+        pairs = pairs.join(named.hint("merge"), end)
+    linked = pairs.mapInArrow(partial(_keep_linked, similarity=similarity), "a bigint, b bigint")
+    return materialize(linked, "links")
 
 
 def _registers(stored: pa.Array) -> np.ndarray:
@@ -260,10 +175,10 @@ def _registers(stored: pa.Array) -> np.ndarray:
 
 
 def _sketch_texts(
-    batches: Iterator[pa.RecordBatch], shingle_words: int
+    batches: Iterator[pa.RecordBatch], similarity: Similarity
 ) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        sets = _shingle_sets(chunk["text"], shingle_words)
+        sets = similarity.hashed_sets(chunk["text"])
         each_set = np.split(sets.values, sets.bounds[1:-1])
         yield pa.record_batch(
             {
@@ -282,49 +197,29 @@ def _band_sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa
         yield pa.record_batch({"node": nodes, "bucket": keys.ravel()})
 
 
-def _list_shingles(
-    batches: Iterator[pa.RecordBatch], shingle_words: int
-) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
-        sets = _shingle_sets(chunk["text"], shingle_words)
-        owners = chunk.select(["node", "component"]).append_column("size", pa.array(sets.lengths))
-        yield owners.take(sets.owners()).append_column(
-            "shingle", pa.array(sets.values.view(np.int64))
-        )
-
-
-def _keep_plausible(
-    batches: Iterator[pa.RecordBatch], threshold: float
-) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, "registers_a"):
-        estimates, buckets = hyperminhash.estimate_similarity(
-            _registers(chunk["registers_a"]),
-            _registers(chunk["registers_b"]),
-            chunk["size_a"].to_numpy(),
-            chunk["size_b"].to_numpy(),
-        )
-        errors = np.sqrt(threshold * (1 - threshold) / buckets) + 1 / (buckets * _STANDARD_ERRORS)
-        yield chunk.select(["a", "b"]).filter(estimates + _STANDARD_ERRORS * errors >= threshold)
+def _plausible(pairs: pa.RecordBatch, threshold: float) -> np.ndarray:
+    """Whether each pair's estimate, with one bucket to spare, comes near enough the threshold."""
+    estimates, buckets = hyperminhash.estimate_similarity(
+        _registers(pairs["registers_a"]),
+        _registers(pairs["registers_b"]),
+        pairs["size_a"].to_numpy(),
+        pairs["size_b"].to_numpy(),
+    )
+    errors = np.sqrt(threshold * (1 - threshold) / buckets)
+    return estimates + _STANDARD_ERRORS * errors + 1 / buckets >= threshold
 
 
 def _keep_linked(
     batches: Iterator[pa.RecordBatch], similarity: Similarity
 ) -> Iterator[pa.RecordBatch]:
-    """Compare the sets of the words themselves, so that no link rests on a hash."""
-
-    def shingle_set(text: bytes) -> set[tuple[bytes, ...]]:
-        words = text.lower().split()
-        width = min(similarity.shingle_words, len(words))
-        return set(zip(*(words[skipped:] for skipped in range(width))))
-
+    """Compare the exact sets of plausible pairs, so that no link rests on a hash."""
     pivot, pivot_set = None, set()
-    for chunk in chunks(batches, "text_b"):
-        ends = [chunk[name].cast(pa.large_binary()).to_pylist() for name in ("text_a", "text_b")]
-        linked = []
-        for first, second in zip(*ends):
-            if first != pivot:
-                pivot, pivot_set = first, shingle_set(first)
-            other_set = shingle_set(second)
+    for chunk in chunks(batches, "registers_a"):
+        pairs, linked = chunk.filter(_plausible(chunk, similarity.threshold)), []
+        for node, first, second in zip(pairs["a"].to_pylist(), pairs["text_a"], pairs["text_b"]):
+            if node != pivot:
+                pivot, pivot_set = node, similarity.exact_set(first.as_buffer().to_pybytes())
+            other_set = similarity.exact_set(second.as_buffer().to_pybytes())
             shared = len(pivot_set & other_set)
             linked.append(similarity.reached(shared, len(pivot_set) + len(other_set) - shared))
-        yield chunk.select(["a", "b"]).filter(linked)
+        yield pairs.select(["a", "b"]).filter(np.array(linked, bool))

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from billfold.functions import col
 from billfold.llm.decontamination import find_contamination
+from billfold.llm.jaccard import Similarity
 from billfold.llm.language_id import fit_languages, identify_languages
-from billfold.llm.near_duplicates import Similarity, find_near_duplicates
+from billfold.llm.near_duplicates import find_near_duplicates
 from billfold.llm.packing import pack_documents
 from billfold.llm.quality_classifier import KEEP_THRESHOLD, fit_quality_model
 from billfold.llm.quality_rules import apply_rules, calibrate_cutoffs, measure_documents
@@ -74,7 +75,7 @@ def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def contamination(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word windows of the benchmark, and of which items."""
+    """How many of each document's words lie in ten-word windows of which benchmark items."""
     docs, items = (read_table(spark, input_dir, name) for name in ("documents", "benchmark"))
     return find_contamination(docs, items).select(
         "doc_id",
@@ -95,9 +96,8 @@ def packed_pieces(spark: SparkSession, input_dir: str) -> DataFrame:
 def with_checksums(pieces: DataFrame) -> DataFrame:
     """Packed pieces with the CRC-32 of their ids."""
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source", "ids"
-    )
+    layout = ("doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, *layout, "source", "ids")
 
 
 def archived_pages(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
