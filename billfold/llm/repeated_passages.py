@@ -28,7 +28,7 @@ from billfold.llm.documents import (
     merged_spans,
     with_findings,
 )
-from billfold.llm.segments import cut_segments, match_segments
+from billfold.llm.segments import cut_segments, match_segments, merge_periods
 from billfold.operators.joins import salted_join
 from billfold.operators.sizing import shuffle_partitions
 from billfold.storage.scratch import materialize, materialize_result
@@ -161,7 +161,7 @@ def _repeated_ranges(
 
 def _with_shared_anchors(texts: DataFrame, window: int) -> DataFrame:
     """The segments whose anchor some other segment has too."""
-    cut = texts.mapInArrow(partial(cut_segments, window=window), _SEGMENTS)
+    cut = texts.mapInArrow(lambda rows: map(merge_periods, cut_segments(rows, window)), _SEGMENTS)
     segments = materialize(cut, "segments")
     shared = segments.groupBy("anchor").count().where(col("count") > 1).select("anchor")
     return salted_join(segments, shared, ["anchor"], "left_semi")

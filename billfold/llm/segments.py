@@ -1,4 +1,4 @@
-"""The two steps of the search for repeated passages that run inside tasks.
+"""The steps of the search for repeated passages that run inside tasks.
 
 A *window* is a string of the least length that counts as a passage. Its *anchor* is its substring
 of the lowest hash, so equal windows have the same anchor at the same place. A *segment* is the text
@@ -56,6 +56,19 @@ def cut_segments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
         )
 
 
+def merge_periods(segments: pa.RecordBatch) -> pa.RecordBatch:
+    """Shorten each run of equal neighbours, as periodic text gives, to two rows.
+
+    The first stays whole to stand for them all. The second takes the windows of the rest, and is
+    known by its digest to be a copy.
+    """
+    starts, windows = segments["start"].to_numpy(), segments["windows"].to_numpy()
+    opens = run_starts(segments["digest"].to_numpy(zero_copy_only=False)) | (starts == 0)
+    kept = np.flatnonzero(opens | np.roll(opens, 1))
+    merged = pa.array(np.add.reduceat(windows, kept), pa.int32())
+    return segments.take(kept).set_column(segments.column_names.index("windows"), "windows", merged)
+
+
 def _anchor_runs(data: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     """For each run of windows with one anchor: its first window, the anchor's hash and place."""
     length, runs = anchor_length(window), []
