@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from billfold.functions import col
 from billfold.llm.batches import Ragged, bytes_of, chunks
 from billfold.llm.suffix_automaton import PADDING, SuffixAutomaton
-from billfold.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
 
@@ -44,26 +43,29 @@ def fit_languages(
 ) -> list[Language]:
     """Learn each non-null ``lang`` from its documents that hold a letter.
 
-    A language's sample is bounded: about ``sample_chars`` characters, taken evenly from the
-    middles of up to ``sample_docs`` different texts, which their hashes choose. More than
+    A language's sample is bounded: at most ``sample_chars`` characters, taken evenly from the
+    middles of about ``sample_docs`` different texts, which their hashes choose. More than
     ``max_languages`` labels are refused, because every task holds all the automata.
     """
     labelled = docs.where(col("lang").isNotNull() & _has_letter(col("text")))
     labelled = labelled.select("lang", "text", F.xxhash64("text").alias("lot"))
-    lots = top_per_group(labelled.drop("text").distinct(), ["lang"], ["lot"], sample_docs, "place")
-    quotas = lots.groupBy("lang").agg(F.max("lot").alias("last_lot"), F.count("*").alias("texts"))
-    quota_rows = quotas.limit(max_languages + 1).toArrow()
-    if quota_rows.num_rows > max_languages:
+    sizes = labelled.groupBy("lang").agg(
+        F.approx_count_distinct("lot").alias("texts"), F.min("lot").alias("first_lot")
+    )
+    size_rows = sizes.limit(max_languages + 1).toArrow()
+    if size_rows.num_rows > max_languages:
         raise ValueError(f"more than {max_languages} languages are labelled")
 
-    length = F.ceil(sample_chars / col("texts")).cast("int")
+    drawn = col("lot") <= col("first_lot") + 2.0**64 * sample_docs / col("texts")
+    length = F.ceil(sample_chars / F.least("texts", F.lit(sample_docs))).cast("int")
     skipped = (F.greatest(F.length("text") - length, F.lit(0)) / 2).cast("int")
+    joined = F.array_join(F.sort_array(F.collect_set("excerpt")), " ")
     excerpts = (
-        labelled.join(F.broadcast(docs.sparkSession.createDataFrame(quota_rows)), "lang")
-        .where(col("lot") <= col("last_lot"))
+        labelled.join(F.broadcast(docs.sparkSession.createDataFrame(size_rows)), "lang")
+        .where(drawn)
         .select("lang", F.make_valid_utf8("text").substr(skipped + 1, length).alias("excerpt"))
         .groupBy("lang")
-        .agg(F.array_join(F.sort_array(F.collect_set("excerpt")), " ").alias("sample"))
+        .agg(F.substring(joined, 1, sample_chars).alias("sample"))
         .toArrow()
         .sort_by("lang")
     )
