@@ -38,12 +38,17 @@ def quality_labels(labels: DataFrame) -> DataFrame:
 
 
 def merged_spans(ranges: DataFrame) -> DataFrame:
-    """Per ``key``, the ordered, maximal ``spans`` that its ranges [``start``, ``end``) cover."""
+    """Per ``key``, the ordered, maximal ``spans`` that its ranges [``start``, ``end``) cover.
+
+    Equal ranges become one before the shuffle, so a row that is repeated often crowds no task.
+    """
+    different = ranges.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
     in_order = Window.partitionBy("key").orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opened = F.max("opens_at").over(in_order)
     return (
-        ranges.withColumn("opens_at", F.when(F.col("start") <= reach, -1).otherwise(F.col("start")))
+        different.select("key", F.inline("ranges"))
+        .withColumn("opens_at", F.when(F.col("start") <= reach, -1).otherwise(F.col("start")))
         .select("key", opened.alias("start"), "end")
         .groupBy("key", "start")
         .agg(F.max("end").alias("end"))

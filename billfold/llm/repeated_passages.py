@@ -191,7 +191,8 @@ def _fetch_content(segments: DataFrame, texts: DataFrame, window: int) -> DataFr
             ),
         )
 
-    visited = texts.join(wanted.hint("merge"), "key")
+    # Each repeat of a row would otherwise add its own copy of the segments to their anchors' tasks.
+    visited = texts.join(wanted.hint("merge"), "key").dropDuplicates(["key"])
     return visited.select("key", F.inline(let(col("text").cast("binary"), filled)))
 
 
