@@ -1,17 +1,18 @@
 """Delivering reports to the dashboard tool, which knows their columns by the original headers."""
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from billfold.functions import SEQ, quoted
 from billfold.operators.columns import stack
 from billfold.plans.reports.jobs import attribute_jobs, rolled_up_jobs
 from billfold.plans.reports.lines import decide_lines
 from billfold.plans.reports.orders import attributed_orders
-from billfold.plans.reports.publishing import export_report
+from billfold.plans.reports.publishing import deliver_report
 from billfold.publishers import (
     ALDER,
     BIRCH,
@@ -40,11 +41,23 @@ def publish_dashboard_files(
     text, their total length and the first and last of them.
     """
     inputs, folder = Inputs(spark, input_dir), output_folder(spark, output_dir)
-    reports = [(each, _report_rows(inputs, each, as_of)) for each in publishers_named(publishers)]
-    return stack(
-        _manifest(export_report(rows, publisher, f"{folder}/{publisher.name}"), publisher)
-        for publisher, rows in reports
-    )
+    chosen = publishers_named(publishers)
+    reports = _side_by_side(spark, chosen, lambda each: _report_rows(inputs, each, as_of))
+
+    def deliver(publisher: Publisher) -> DataFrame:
+        return deliver_report(reports[publisher.name], publisher, f"{folder}/{publisher.name}")
+
+    return stack(_side_by_side(spark, chosen, deliver).values())
+
+
+def _side_by_side(
+    spark: SparkSession, publishers: Sequence[Publisher], step: Callable[[Publisher], DataFrame]
+) -> dict[str, DataFrame]:
+    """Take a step for all publishers at once, so that one's last tasks leave no cores idle."""
+    in_thread = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(publishers)) as pool:
+        runs = [pool.submit(copy_context().run, in_thread(step), each) for each in publishers]
+    return {publisher.name: run.result() for publisher, run in zip(publishers, runs)}
 
 
 def _report_rows(inputs: Inputs, publisher: Publisher, as_of: datetime.date) -> DataFrame:
@@ -57,24 +70,3 @@ def _report_rows(inputs: Inputs, publisher: Publisher, as_of: datetime.date) ->
     if publisher is CEDAR:
         return decide_lines(inputs.raw(CEDAR.feed), lists)
     return inputs.typed(DOGWOOD.feed)
-
-
-def _manifest(stored: DataFrame, publisher: Publisher) -> DataFrame:
-    """One aggregation describes all columns, so that an empty report gets its rows too."""
-    columns = []
-    for ordinal, (name, kind) in enumerate(stored.drop(SEQ).dtypes, 1):
-        text = f"nullif({quoted(name)}, '')" if kind == "string" else "string(NULL)"
-        place = f"if({text} IS NULL, NULL, {SEQ})"
-        measures = F.expr(
-            f"""struct(
-                count(*) AS row_count,
-                count({text if kind == "string" else quoted(name)}) AS filled_cells,
-                sum(length({text})) AS text_length,
-                min_by({text}, {place}) AS first_text,
-                max_by({text}, {place}) AS last_text)"""
-        )
-        header = F.lit(publisher.layout[name]).alias("header")
-        columns.append(F.struct(F.lit(ordinal).alias("ordinal"), header, measures.alias("found")))
-    described = stored.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
-    name = F.lit(publisher.name).alias("publisher")
-    return described.select(name, "ordinal", "header", "found.*")

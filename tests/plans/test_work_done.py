@@ -1,5 +1,7 @@
 """How often whole jobs scan and shuffle their feed once the growing lists cannot be broadcast."""
 
+import re
+
 import pytest
 
 from billfold.operators.sizing import BROADCAST_LIMIT
@@ -39,6 +41,15 @@ def test_the_wide_lines_are_shuffled_once(spark, sample_dir):
     assert scans_of("line_feed", plans) == 2
 
 
+def test_dashboard_files_are_described_as_they_are_read(spark, folder, output):
+    folder.add(invoice_feed=[{"business_unit": "Print"}, {"business_unit": "Web"}])
+    with recorded_plans() as plans:
+        manifest = reports.publish_dashboard_files(spark, folder, output, publishers=["Dogwood"])
+        assert ("Dogwood", 2, "Business Unit", 2, 2, 8, "Print", "Web") in manifest.collect()
+    (scan,) = re.findall(r"FileScan (\w+) .*Business Unit", "\n".join(plans))
+    assert scan == "csv"
+
+
 def test_workbooks_are_decoded_once_and_their_bytes_never_shuffled(spark, folder, configure):
     configure(BROADCAST_LIMIT, -1)
     with recorded_plans() as plans:
