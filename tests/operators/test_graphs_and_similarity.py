@@ -1,6 +1,7 @@
 """The iterative operators against brute force, with their work spread over several tasks."""
 
 import random
+import re
 import string
 from collections import defaultdict
 
@@ -11,6 +12,7 @@ from billfold.operators.columns import small_table
 from billfold.operators.graphs import connected_components, follow_parents
 from tests.support.brute_force import close_pairs, similar_pairs
 from tests.support.frames import assert_rows
+from tests.support.plans import recorded_plans
 
 
 @pytest.fixture
@@ -101,3 +103,36 @@ def test_similar_names_are_found_among_many_that_share_a_suffix(spark, levels):
     assert len(reported) == len(found) >= 0.95 * len(true) > 200
     assert reported.items() <= true.items()
     assert len(levels) > 1
+
+
+def test_more_names_make_more_tasks_than_the_session_has_partitions(
+    spark, no_broadcast, configure, monkeypatch
+):
+    configure("spark.sql.shuffle.partitions", 2)
+    monkeypatch.setattr("billfold.operators.sizing.TASK_BYTES", 30_000, raising=False)
+    chance = random.Random(1)
+    firms = ["".join(chance.choices(string.ascii_lowercase, k=30)) for _ in range(100)]
+    names = [*firms, *[firm + "s" for firm in firms]]
+    with recorded_plans() as plans:
+        found = similarity.similar_names(small_table(spark, name=names), 0.8).collect()
+    assert {(a, b): score for a, b, score in found} == similar_pairs(names, 0.8)
+
+    shuffle = r"Exchange hashpartitioning\((?:block|left_no)#[^)]*, (\d+)\)"
+    assert min(map(int, re.findall(shuffle, "\n".join(plans)))) > 2
+
+
+def test_a_long_common_ending_does_not_make_candidates_of_unlike_names(spark, monkeypatch):
+    stored, materialize = {}, similarity.materialize
+
+    def recording(rows, label):
+        stored[label] = materialize(rows, label)
+        return stored[label]
+
+    monkeypatch.setattr(similarity, "materialize", recording)
+    chance = random.Random(1)
+    ending = "".join(chance.choices(string.ascii_lowercase, k=80))
+    firms = ["".join(chance.choices(string.ascii_lowercase, k=22)) + ending for _ in range(60)]
+    names = [*firms, firms[0] + "s"]
+    found = similarity.similar_names(small_table(spark, name=names), 0.8).collect()
+    assert {(a, b): score for a, b, score in found} == similar_pairs(names, 0.8)
+    assert stored["candidates"].count() == len(found) == 1
